@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.olap import cube_query as browse_cube
-from starloom.plans import retail
+from starloom.plans import flight_reports as fr
+from starloom.plans import flights, quality, retail
 from starloom.plans import retail_reports as rr
 from starloom.session import apply_recommended_conf, scratch_path
 from starloom.sources.feeds import read_named_feed
@@ -251,3 +252,329 @@ def cube_query(spark: SparkSession, feeds_dir: str) -> DataFrame:
         F.col("`calendar.year`").alias("year"), F.col("`branch.region`").alias("region"), "totals",
         "units_bought", "purchase_amount", "units_sold", "sales_amount",
     )
+
+
+# -- flights --------------------------------------------------------------------
+def _flight_feeds(spark: SparkSession, feeds_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_named_feed(spark, feeds_dir, "flight_feed"), read_named_feed(spark, feeds_dir, "ticket_feed")
+
+
+def flight_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
+    """The flight warehouse of ``feeds_dir`` for this application, loaded on first use."""
+    key = _memo_key(spark, feeds_dir, "flights")
+    if key not in _LOADED:
+        wh = fresh_warehouse(spark, "flights")
+        flights.load_flights(*_flight_feeds(spark, feeds_dir), wh)
+        _LOADED[key] = wh
+    return _LOADED[key]
+
+
+def _pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    apply_recommended_conf(spark)
+    return flights.clean_pairs(*_flight_feeds(spark, feeds_dir))
+
+
+def flight_feed_clean(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Typed staging rows of the flight feed."""
+    apply_recommended_conf(spark)
+    return flights.clean_flight_rows(_flight_feeds(spark, feeds_dir)[0])
+
+
+def ticket_feed_clean(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Typed staging rows of the ticket feed."""
+    apply_recommended_conf(spark)
+    return flights.clean_ticket_rows(_flight_feeds(spark, feeds_dir)[1])
+
+
+def flight_ticket_merge(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Tickets paired with the flight rows of their record, raw values."""
+    pairs = flights.pair_raw(*_flight_feeds(spark, feeds_dir))
+    return pairs.select("record_id", "flight_line_no", "passenger_id", "status")
+
+
+def flight_star_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """A fresh flight load; returns one stored ticket per record with natural values."""
+    wh = fresh_warehouse(spark, "flights")
+    return flights.load_flights(*_flight_feeds(spark, feeds_dir), wh).loaded
+
+
+def flight_fact_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Pairs a fresh flight load did not store, with reasons."""
+    wh = fresh_warehouse(spark, "flights")
+    return flights.load_flights(*_flight_feeds(spark, feeds_dir), wh).rejects
+
+
+def _flight_dim(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
+    return flights.table(flight_warehouse(spark, feeds_dir), name)
+
+
+def passenger_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Passengers, first pair winning on conflicting attributes."""
+    return _flight_dim(spark, feeds_dir, "passenger").select(
+        "passenger_id", "passenger_key", "passenger_gender", "passenger_age", "passenger_nationality"
+    )
+
+
+def airline_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Airlines with the first-seen raw name."""
+    return _flight_dim(spark, feeds_dir, "airline").select("airline_code", "airline_key", "airline_name")
+
+
+def airport_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Airports of both roles."""
+    return _flight_dim(spark, feeds_dir, "airport").select("airport_code", "airport_key")
+
+
+def flight_datetime_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Distinct booking, departure and arrival times with their parts."""
+    return _flight_dim(spark, feeds_dir, "datetime").select("dt", "datetime_key", "year", "month", "day", "hour", "minute")
+
+
+def flight_code_dimensions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The five single-code dimensions, stacked."""
+    wh = flight_warehouse(spark, feeds_dir)
+    parts = [
+        flights.table(wh, name).select(
+            F.lit(name).alias("dimension"), F.col(col).alias("member_value"), F.col(key).alias("member_key")
+        )
+        for name, (col, key) in flights.CODE_DIMENSIONS.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def flight_missing_key_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Pairs whose booking, passenger, airline or airport cannot resolve."""
+    return fr.missing_key_counts(_pairs(spark, feeds_dir))
+
+
+def flight_unresolved_airports(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The first ten pairs missing an airport, with the total."""
+    return fr.unresolved_airports(_pairs(spark, feeds_dir))
+
+
+def flight_record_duplicates(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Flight records delivered more than once, and how many versions."""
+    return fr.record_duplicates(_flight_feeds(spark, feeds_dir)[0])
+
+
+def passenger_attribute_conflicts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Passengers whose tickets disagree on gender, age or nationality."""
+    return fr.passenger_conflicts(_pairs(spark, feeds_dir))
+
+
+def top_destinations(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The five destinations with most tickets."""
+    return fr.top_destinations(flight_warehouse(spark, feeds_dir))
+
+
+def top_routes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The five directed routes with most tickets."""
+    return fr.top_routes(flight_warehouse(spark, feeds_dir))
+
+
+def tickets_by_gender(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Tickets per passenger gender."""
+    return fr.tickets_by_gender(flight_warehouse(spark, feeds_dir))
+
+
+def top_airlines_by_delay(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten airline names with the highest mean delay."""
+    return fr.top_airlines_by_delay(flight_warehouse(spark, feeds_dir))
+
+
+def top_airlines_by_duration(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The ten airline names with the longest mean duration."""
+    return fr.top_airlines_by_duration(flight_warehouse(spark, feeds_dir))
+
+
+def tickets_by_status(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Tickets per flight status."""
+    return fr.tickets_by_status(flight_warehouse(spark, feeds_dir))
+
+
+def revenue_by_channel(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """US-dollar revenue per sales channel."""
+    return fr.revenue_by_channel(flight_warehouse(spark, feeds_dir))
+
+
+def revenue_by_payment(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """US-dollar revenue per payment method."""
+    return fr.revenue_by_payment(flight_warehouse(spark, feeds_dir))
+
+
+def tickets_by_booking_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Tickets per booking year and month."""
+    return fr.tickets_by_booking_month(flight_warehouse(spark, feeds_dir))
+
+
+def avg_bags_by_cabin(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Mean bags per ticket per cabin."""
+    return fr.avg_bags_by_cabin(flight_warehouse(spark, feeds_dir))
+
+
+def flight_scorecard(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The one-row dashboard card."""
+    return fr.flight_scorecard(flight_warehouse(spark, feeds_dir))
+
+
+#: The dashboard's example slice: premium cabins booked in the summer months.
+SUMMER_PREMIUM_SLICE = {"cabin_class": ["BUSINESS", "FIRST"], "booking_month": [6, 7, 8]}
+#: The trend line's example slice: the two online channels.
+ONLINE_CHANNEL_SLICE = {"sales_channel": ["WEB", "APP"]}
+
+
+def flight_scorecard_sliced(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The dashboard card under a slice on cabin and booking month."""
+    return fr.flight_scorecard(flight_warehouse(spark, feeds_dir), SUMMER_PREMIUM_SLICE)
+
+
+def revenue_kpi(spark: SparkSession, feeds_dir: str, target: str = "100000000.00") -> DataFrame:
+    """Revenue against a goal."""
+    return fr.revenue_kpi(flight_warehouse(spark, feeds_dir), target)
+
+
+def delay_kpi(spark: SparkSession, feeds_dir: str, target: float = 15.0) -> DataFrame:
+    """Mean delay against a 15-minute target."""
+    return fr.delay_kpi(flight_warehouse(spark, feeds_dir), target)
+
+
+def monthly_ticket_trend(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Tickets per booking month under the online-channel slice."""
+    return fr.tickets_by_booking_month(flight_warehouse(spark, feeds_dir), ONLINE_CHANNEL_SLICE)
+
+
+def revenue_by_airline(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Revenue and tickets per airline name."""
+    return fr.revenue_by_airline(flight_warehouse(spark, feeds_dir))
+
+
+def airline_revenue_waterfall(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each airline's step towards total revenue."""
+    return fr.airline_revenue_waterfall(flight_warehouse(spark, feeds_dir))
+
+
+def gender_share(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each gender's share of tickets."""
+    return fr.gender_share(flight_warehouse(spark, feeds_dir))
+
+
+def rollup_flight_time(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Tickets and revenue over booking year > month > day."""
+    return fr.rollup_flight_time(flight_warehouse(spark, feeds_dir))
+
+
+def rollup_airline(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Tickets and revenue over airline name > code."""
+    return fr.rollup_airline(flight_warehouse(spark, feeds_dir))
+
+
+def rollup_demographics(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Tickets over nationality > gender."""
+    return fr.rollup_demographics(flight_warehouse(spark, feeds_dir))
+
+
+def flight_time_drill_down(spark: SparkSession, feeds_dir: str, year: int = 2024, month: int = 3) -> DataFrame:
+    """Tickets and revenue per day of one booking month (March 2024 by default)."""
+    return fr.flight_time_drill_down(flight_warehouse(spark, feeds_dir), year, month)
+
+
+def approx_distinct_passengers_by_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Estimated distinct passengers per booking month."""
+    return fr.approx_distinct_passengers_by_month(flight_warehouse(spark, feeds_dir))
+
+
+# -- load lifecycle ---------------------------------------------------------------
+def _snapshot(wh: Warehouse, names: list[str], schemas: dict, label: str) -> None:
+    for name in names:
+        wh.overwrite(wh.read(name, schemas[name]), f"_{label}/{name}")
+
+
+def flight_load_rerun(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load twice on the same feeds; report counts and changed rows per table."""
+    wh = fresh_warehouse(spark, "flights-rerun")
+    feeds = _flight_feeds(spark, feeds_dir)
+    flights.load_flights(*feeds, wh)
+    names = list(flights.FLIGHT_TABLES)
+    _snapshot(wh, names, flights.FLIGHT_TABLES, "first")
+    flights.load_flights(*feeds, wh)
+    rows = []
+    for name in names:
+        first = wh.read(f"_first/{name}", flights.FLIGHT_TABLES[name])
+        second = flights.table(wh, name)
+        label = "ticket_fact" if name == "ticket_fact" else name
+        rows.append((label, first.count(), second.count(), first.exceptAll(second).count()))
+    return spark.createDataFrame(rows, "table_name string, rows_after_first bigint, rows_after_second bigint, changed_rows bigint")
+
+
+def flight_load_restart(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stop a load after its dimensions, run it again, and return the final fact."""
+    wh = fresh_warehouse(spark, "flights-restart")
+    feeds = _flight_feeds(spark, feeds_dir)
+    try:
+        flights.load_flights(*feeds, wh, stop_after="dimensions")
+    except flights.LoadStopped:
+        pass
+    flights.load_flights(*feeds, wh)
+    return flights.fact_with_codes(wh).select(
+        "record_id", "passenger_id", "airline_code", "origin_airport", "destination_airport",
+        "booking_datetime", "status", "ticket_price_usd_est", "delay_min",
+    )
+
+
+def flight_incremental_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load tickets of the first half of the ticket feed, then the rest; return passengers and their batch."""
+    wh = fresh_warehouse(spark, "flights-incremental")
+    flight_rows, ticket_rows = _flight_feeds(spark, feeds_dir)
+    half = (ticket_rows.agg(F.max("line_no")).first()[0] or 0) // 2
+    first_tickets = ticket_rows.where(F.col("line_no") <= half)
+    first_flights = flight_rows.join(first_tickets.select(F.col("line_no").alias("record_id")), "record_id", "left_semi")
+    flights.load_flights(first_flights, first_tickets, wh, load_id="batch1")
+    top = flights.table(wh, "passenger").agg(F.max("passenger_key")).first()[0] or 0
+    flights.load_flights(
+        flight_rows.join(first_flights.select("line_no"), "line_no", "left_anti"),
+        ticket_rows.where(F.col("line_no") > half), wh, load_id="batch2",
+    )
+    members = flights.table(wh, "passenger")
+    return members.select(
+        "passenger_id", "passenger_key", F.when(F.col("passenger_key") <= top, 1).otherwise(2).cast("int").alias("first_batch")
+    )
+
+
+def warehouse_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Row count of every table of both warehouses after all loads."""
+    fwh, rwh = flight_warehouse(spark, feeds_dir), retail_warehouse(spark, feeds_dir)
+    rows = [("flights", name, flights.table(fwh, name).count()) for name in flights.FLIGHT_TABLES]
+    rows += [("retail", name, retail.table(rwh, name).count()) for name in retail.RETAIL_TABLES]
+    return spark.createDataFrame(rows, "warehouse string, table_name string, row_count bigint")
+
+
+def retail_full_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load, empty everything but the calendar, reload; counts and smallest keys."""
+    wh = fresh_warehouse(spark, "retail-refresh")
+    load_retail(spark, feeds_dir, wh)
+    retail.full_refresh(wh)
+    load_retail(spark, feeds_dir, wh)
+    rows = []
+    for name, (_, key) in retail.RETAIL_TABLES.items():
+        t = retail.table(wh, name)
+        agg = t.agg(F.count(F.lit(1)).alias("n"), (F.min(key) if key else F.lit(None).cast("bigint")).alias("k")).first()
+        rows.append((name, agg["n"], agg["k"]))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, min_key bigint")
+
+
+def sales_orphan_codes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sales codes with no dimension member, per relationship."""
+    return quality.orphan_codes(
+        read_named_feed(spark, feeds_dir, "sales_feed"),
+        retail_warehouse(spark, feeds_dir),
+    )
+
+
+def retail_dimension_conflicts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Retail codes whose lines disagree on attributes."""
+    return quality.retail_conflicts(
+        read_named_feed(spark, feeds_dir, "purchase_feed"), read_named_feed(spark, feeds_dir, "sales_feed")
+    )
