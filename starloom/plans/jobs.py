@@ -40,12 +40,22 @@ def load_retail(spark: SparkSession, feeds_dir: str, wh: Warehouse) -> tuple[ret
     return bought, sold
 
 
+def purchases_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
+    """The retail warehouse of ``feeds_dir`` with purchases loaded, once per application."""
+    key = _memo_key(spark, feeds_dir, "purchases")
+    if key not in _LOADED:
+        wh = fresh_warehouse(spark, "retail")
+        retail.load_purchases(read_named_feed(spark, feeds_dir, "purchase_feed"), wh)
+        _LOADED[key] = wh
+    return _LOADED[key]
+
+
 def retail_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
-    """The retail warehouse of ``feeds_dir`` for this application, loaded on first use."""
+    """The retail warehouse of ``feeds_dir`` with purchases and sales loaded, once per application."""
     key = _memo_key(spark, feeds_dir, "retail")
     if key not in _LOADED:
-        wh = fresh_warehouse(spark, "retail")
-        load_retail(spark, feeds_dir, wh)
+        wh = purchases_warehouse(spark, feeds_dir)
+        retail.load_sales(read_named_feed(spark, feeds_dir, "sales_feed"), wh)
         _LOADED[key] = wh
     return _LOADED[key]
 
@@ -66,7 +76,8 @@ def sales_feed_clean(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def _retail_dim(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
-    wh = retail_warehouse(spark, feeds_dir)
+    built_from_purchases = name in ("product", "branch", "supplier")
+    wh = purchases_warehouse(spark, feeds_dir) if built_from_purchases else retail_warehouse(spark, feeds_dir)
     schema = retail.RETAIL_TABLES[name][0]
     return retail.table(wh, name).select(schema.fieldNames())
 
@@ -128,7 +139,7 @@ def sales_by_year_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def purchases_by_supplier(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Purchase amount per supplier name."""
-    return rr.purchases_by_supplier(retail_warehouse(spark, feeds_dir))
+    return rr.purchases_by_supplier(purchases_warehouse(spark, feeds_dir))
 
 
 def sales_by_region_branch(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -163,12 +174,12 @@ def units_sold_by_product(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def units_bought_by_product_quarter(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Units bought per product, year and quarter."""
-    return rr.units_bought_by_product_quarter(retail_warehouse(spark, feeds_dir))
+    return rr.units_bought_by_product_quarter(purchases_warehouse(spark, feeds_dir))
 
 
 def units_bought_by_brand(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Units bought per brand."""
-    return rr.units_bought_by_brand(retail_warehouse(spark, feeds_dir))
+    return rr.units_bought_by_brand(purchases_warehouse(spark, feeds_dir))
 
 
 def units_sold_by_seller_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -238,7 +249,7 @@ def catalog_drill_down(spark: SparkSession, feeds_dir: str, categoria: str = "La
 
 def purchases_by_branch_supplier_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Purchase units and amount per branch, supplier and year."""
-    return rr.purchases_by_branch_supplier_year(retail_warehouse(spark, feeds_dir))
+    return rr.purchases_by_branch_supplier_year(purchases_warehouse(spark, feeds_dir))
 
 
 def cube_query(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -569,7 +580,7 @@ def sales_orphan_codes(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Sales codes with no dimension member, per relationship."""
     return quality.orphan_codes(
         read_named_feed(spark, feeds_dir, "sales_feed"),
-        retail_warehouse(spark, feeds_dir),
+        purchases_warehouse(spark, feeds_dir),
     )
 
 

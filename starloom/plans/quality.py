@@ -15,12 +15,17 @@ def orphan_codes(sales_feed: DataFrame, wh: Warehouse) -> DataFrame:
     """Raw sales codes equal to no member code, per relationship, with line counts.
 
     Products and branches are the members built from purchases; customers and
-    sellers those built from sales (NULL codes are never members).
+    sellers are the non-NULL codes of the sales lines themselves, so only a
+    NULL code can miss them.  Needs only the purchases load.
     """
-    checks = [
-        ("product", "cod_producto"), ("branch", "cod_sucursal"), ("customer", "cod_cliente"), ("seller", "cod_vendedor"),
-    ]
-    parts = [unmatched_codes(sales_feed, code, retail.table(wh, name), code, name) for name, code in checks]
+    members = {
+        "product": retail.table(wh, "product"),
+        "branch": retail.table(wh, "branch"),
+        "customer": sales_feed.select("cod_cliente"),
+        "seller": sales_feed.select("cod_vendedor"),
+    }
+    codes = {"product": "cod_producto", "branch": "cod_sucursal", "customer": "cod_cliente", "seller": "cod_vendedor"}
+    parts = [unmatched_codes(sales_feed, code, members[name], code, name) for name, code in codes.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

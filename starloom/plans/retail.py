@@ -107,7 +107,11 @@ def _dated(feed: DataFrame) -> DataFrame:
 
 
 def _fail_on_bad_dates(staged: DataFrame) -> None:
-    bad = staged.where(F.col("date_key").isNull()).select("line_no", "fecha").limit(5).collect()
+    """Fail on date text that does not parse; a missing date (NULL or blank) is not text
+    to parse, so it only leaves ``date_key`` NULL and the loads reject the line."""
+    text = F.trim(F.col("fecha"))
+    broken = F.col("date_key").isNull() & text.isNotNull() & (text != F.lit(""))
+    bad = staged.where(broken).select("line_no", "fecha").limit(5).collect()
     if bad:
         raise BadDateError(f"unparseable dates (line_no, text): {[tuple(r) for r in bad]}")
 
@@ -276,7 +280,7 @@ def load_sales(feed: DataFrame, wh: Warehouse) -> RetailLoad:
     try:
         keyed = lookup_strict(lines, product, {"cod_producto": "cod_producto"}, "product_key")
     except RuntimeError as err:
-        raise UnknownProductError(str(err)) from err
+        raise UnknownProductError(f"sales lines name products no purchase defines; nothing was written ({err})") from err
     calendar = ensure_calendar(wh)
     branch = wh.read("branch", BRANCH_SCHEMA)
     customer = _store_dimension(wh, "customer", customer_members(lines), "cod_cliente")
