@@ -60,7 +60,7 @@ def timestamp_members(df: DataFrame, role_columns: Sequence[str], name: str = "d
 
 
 def extend_dimension(
-    stored: DataFrame,
+    stored: DataFrame | None,
     candidates: DataFrame,
     natural_key: Sequence[str],
     key: str,
@@ -70,8 +70,11 @@ def extend_dimension(
 
     Insert-only: a stored member keeps its key and attributes even when the
     candidates disagree.  New members are numbered in ``order`` (the natural
-    key by default) from ``max(stored key) + 1``.
+    key by default) from ``max(stored key) + 1``.  ``stored=None`` means the
+    dimension has never been written: every candidate is new and keys start at 1.
     """
+    if stored is None:
+        return surrogate_keys(candidates, list(order or natural_key), key, start=1)
     fresh = candidates.join(stored.select(*natural_key), list(natural_key), "left_anti")
     start = next_key(stored, key)
     return surrogate_keys(fresh, list(order or natural_key), key, start=start)

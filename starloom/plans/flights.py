@@ -23,6 +23,7 @@ from starloom.functions.text import clean_code, map_categories
 from starloom.operators.dimensions import distinct_members, extend_dimension, first_per_key, shared_members, timestamp_members
 from starloom.operators.lookups import lookup_keep, pair_by_position
 from starloom.sources.warehouse import Warehouse
+from starloom.session import run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -192,17 +193,25 @@ def dimension_members(pairs: DataFrame) -> dict[str, DataFrame]:
     return members
 
 
+def _store_dimension(wh: Warehouse, name: str, members: DataFrame) -> None:
+    schema = FLIGHT_TABLES[name]
+    natural = NATURAL_KEYS[name]
+    stored = table(wh, name) if wh.exists(name) else None
+    if name == "datetime":
+        fresh = members if stored is None else members.join(stored.select(natural), natural, "left_anti")
+    else:
+        fresh = extend_dimension(stored, members, [natural], KEY_COLUMNS[name])
+    wh.append(fresh.select(schema.fieldNames()), name)
+
+
 def store_dimensions(wh: Warehouse, pairs: DataFrame) -> None:
-    """Extend all nine dimensions insert-only: stored members keep key and attributes."""
-    for name, members in dimension_members(pairs).items():
-        schema = FLIGHT_TABLES[name]
-        natural = NATURAL_KEYS[name]
-        stored = table(wh, name)
-        if name == "datetime":
-            fresh = members.join(stored.select(natural), natural, "left_anti")
-        else:
-            fresh = extend_dimension(stored, members, [natural], KEY_COLUMNS[name])
-        wh.append(fresh.select(schema.fieldNames()), name)
+    """Extend all nine dimensions insert-only: stored members keep key and attributes.
+
+    The dimensions are independent, so their jobs are submitted concurrently
+    and share the cluster instead of queueing one after another.
+    """
+    members = dimension_members(pairs)
+    run_concurrently([lambda n=name, m=frame: _store_dimension(wh, n, m) for name, frame in members.items()])
 
 
 # -- checks ------------------------------------------------------------------

@@ -29,6 +29,7 @@ from starloom.sources.feeds import (
     FeedFormatError,
     check_layout,
 )
+from starloom.session import run_concurrently
 from starloom.sources.warehouse import Warehouse
 
 #: Days the calendar dimension covers; a line dated outside is rejected.
@@ -207,7 +208,7 @@ def ensure_calendar(wh: Warehouse, start: _dt.date = CALENDAR_START, end: _dt.da
 
 def _store_dimension(wh: Warehouse, name: str, members: DataFrame, natural_key: str) -> DataFrame:
     schema, key = RETAIL_TABLES[name]
-    stored = wh.read(name, schema)
+    stored = wh.read(name, schema) if wh.exists(name) else None
     fresh = extend_dimension(stored, members, [natural_key], key)
     wh.append(fresh.select(schema.fieldNames()), name)
     return wh.read(name, schema)
@@ -241,10 +242,12 @@ def load_purchases(feed: DataFrame, wh: Warehouse) -> RetailLoad:
     """
     check_layout(feed, PURCHASE_FIELD_WIDTHS, PURCHASE_NUMBER_FIELDS)
     lines = _stage(wh, clean_purchase_lines(feed), "purchase_staging")
-    calendar = ensure_calendar(wh)
-    product = _store_dimension(wh, "product", product_members(lines), "cod_producto")
-    branch = _store_dimension(wh, "branch", branch_members(lines), "cod_sucursal")
-    supplier = _store_dimension(wh, "supplier", supplier_members(lines), "cod_proveedor")
+    calendar, product, branch, supplier = run_concurrently([
+        lambda: ensure_calendar(wh),
+        lambda: _store_dimension(wh, "product", product_members(lines), "cod_producto"),
+        lambda: _store_dimension(wh, "branch", branch_members(lines), "cod_sucursal"),
+        lambda: _store_dimension(wh, "supplier", supplier_members(lines), "cod_proveedor"),
+    ])
     keyed = lookup_keep(lines, product, {"cod_producto": "cod_producto"}, "product_key")
     keyed = lookup_keep(keyed, branch, {"cod_sucursal": "cod_sucursal"}, "branch_key")
     keyed = lookup_keep(keyed, supplier, {"cod_proveedor": "cod_proveedor"}, "supplier_key")
@@ -281,10 +284,12 @@ def load_sales(feed: DataFrame, wh: Warehouse) -> RetailLoad:
         keyed = lookup_strict(lines, product, {"cod_producto": "cod_producto"}, "product_key")
     except RuntimeError as err:
         raise UnknownProductError(f"sales lines name products no purchase defines; nothing was written ({err})") from err
-    calendar = ensure_calendar(wh)
     branch = wh.read("branch", BRANCH_SCHEMA)
-    customer = _store_dimension(wh, "customer", customer_members(lines), "cod_cliente")
-    seller = _store_dimension(wh, "seller", seller_members(lines), "cod_vendedor")
+    calendar, customer, seller = run_concurrently([
+        lambda: ensure_calendar(wh),
+        lambda: _store_dimension(wh, "customer", customer_members(lines), "cod_cliente"),
+        lambda: _store_dimension(wh, "seller", seller_members(lines), "cod_vendedor"),
+    ])
     keyed = lookup_keep(keyed, branch, {"cod_sucursal": "cod_sucursal"}, "branch_key")
     keyed = lookup_keep(keyed, customer, {"cod_cliente": "cod_cliente"}, "customer_key")
     keyed = lookup_keep(keyed, seller, {"cod_vendedor": "cod_vendedor"}, "seller_key")

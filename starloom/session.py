@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +49,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique path below the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/starloom-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(steps: Sequence[Callable[[], object]], max_workers: int = 8) -> list[object]:
+    """Run independent steps that each submit Spark jobs, from parallel threads.
+
+    Spark schedules jobs from several threads of one application side by
+    side, so small independent jobs overlap instead of waiting in line.  The
+    first failure is raised after all steps finish.
+    """
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]

@@ -75,6 +75,8 @@ class Warehouse:
 
     def stages(self, load_id: str) -> set[str]:
         """Stages of ``load_id`` already recorded (a handful of rows)."""
+        if not self.exists("_journal"):
+            return set()
         journal = self.read("_journal", JOURNAL_SCHEMA)
         rows = journal.where(F.col("load_id") == load_id).select("stage").distinct().collect()
         return {r.stage for r in rows}
