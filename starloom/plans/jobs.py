@@ -17,7 +17,8 @@ from starloom.plans import flight_reports as fr
 from starloom.plans import flights, quality, retail
 from starloom.plans import retail_reports as rr
 from starloom.session import apply_recommended_conf, scratch_path
-from starloom.sources.feeds import read_named_feed
+from starloom.sources.feeds import FLIGHT_FEED_SCHEMA, SALES_FEED_SCHEMA, TICKET_FEED_SCHEMA, read_named_feed
+from starloom.streaming import loads
 from starloom.sources.warehouse import Warehouse
 
 _LOADED: dict[tuple[str, str, str], Warehouse] = {}
@@ -589,3 +590,50 @@ def retail_dimension_conflicts(spark: SparkSession, feeds_dir: str) -> DataFrame
     return quality.retail_conflicts(
         read_named_feed(spark, feeds_dir, "purchase_feed"), read_named_feed(spark, feeds_dir, "sales_feed")
     )
+
+
+# -- streams ------------------------------------------------------------------------
+def _sales_streamed(spark: SparkSession, feeds_dir: str) -> Warehouse:
+    wh = fresh_warehouse(spark, "sales-stream")
+    retail.load_purchases(read_named_feed(spark, feeds_dir, "purchase_feed"), wh)
+    lines = loads.read_feed_stream(spark, feeds_dir, SALES_FEED_SCHEMA, "sales_feed.parquet")
+    loads.run_to_end(loads.sales_stream_load(lines, wh, wh.path("_streams/sales_load")))
+    return wh
+
+
+def sales_stream_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sales lines loaded from a stream; returns the stored fact with natural codes."""
+    return retail.sales_fact_with_codes(_sales_streamed(spark, feeds_dir))
+
+
+def streaming_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Daily sales totals kept by a stateful stream over the streamed sales fact."""
+    wh = _sales_streamed(spark, feeds_dir)
+    loads.run_to_end(loads.daily_sales_totals(spark, wh, wh.path("_streams/daily_sales")))
+    return wh.read("daily_sales").select("date_key", "units_sold", "sales_amount", "lines")
+
+
+def _flights_streamed(spark: SparkSession, feeds_dir: str) -> Warehouse:
+    wh = fresh_warehouse(spark, "flights-stream")
+    base = feeds_dir.rstrip("/")
+    feeds = loads.feed_union(
+        loads.read_feed_stream(spark, base, FLIGHT_FEED_SCHEMA, "flight_feed.parquet"),
+        loads.read_feed_stream(spark, base, TICKET_FEED_SCHEMA, "ticket_feed.parquet"),
+    )
+    loads.run_to_end(loads.flight_stream_load(feeds, wh, wh.path("_streams/flight_load")))
+    return wh
+
+
+def flight_stream_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Both flight feeds loaded from streams; returns the stored tickets with natural values."""
+    return flights.fact_with_codes(_flights_streamed(spark, feeds_dir)).select(
+        "record_id", "passenger_id", "airline_code", "origin_airport", "destination_airport",
+        "booking_datetime", "status", "ticket_price_usd_est", "delay_min",
+    )
+
+
+def streaming_monthly_tickets(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Tickets per booking month kept by a stateful stream over the streamed ticket fact."""
+    wh = _flights_streamed(spark, feeds_dir)
+    loads.run_to_end(loads.monthly_ticket_totals(spark, wh, wh.path("_streams/monthly_tickets")))
+    return wh.read("monthly_tickets").select("year", "month", "tickets")

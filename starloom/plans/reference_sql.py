@@ -600,4 +600,8 @@ REFERENCE_SQL = {
     "rollup_airline": ROLLUP_AIRLINE_SQL,
     "rollup_demographics": ROLLUP_DEMOGRAPHICS_SQL,
     "flight_time_drill_down": FLIGHT_TIME_DRILL_DOWN_SQL,
+    "flight_stream_load": FLIGHT_STREAM_LOAD_SQL,
+    "streaming_monthly_tickets": STREAMING_MONTHLY_TICKETS_SQL,
+    "sales_stream_load": SALES_STREAM_LOAD_SQL,
+    "streaming_daily_sales": STREAMING_DAILY_SALES_SQL,
 }

@@ -268,7 +268,7 @@ def load_purchases(feed: DataFrame, wh: Warehouse) -> RetailLoad:
     return RetailLoad(loaded, rejects)
 
 
-def load_sales(feed: DataFrame, wh: Warehouse) -> RetailLoad:
+def load_sales(feed: DataFrame, wh: Warehouse, staging: str = "sales_staging") -> RetailLoad:
     """Load customer and seller, then the sales fact, reusing product, branch and calendar.
 
     Any line whose product is not a member fails the load before anything is
@@ -278,7 +278,7 @@ def load_sales(feed: DataFrame, wh: Warehouse) -> RetailLoad:
     if not wh.exists("product") or not wh.exists("branch"):
         raise RuntimeError("load purchases first: products and branches come from purchase lines")
     check_layout(feed, SALES_FIELD_WIDTHS, SALES_NUMBER_FIELDS)
-    lines = _stage(wh, clean_sales_lines(feed), "sales_staging")
+    lines = _stage(wh, clean_sales_lines(feed), staging)
     product = wh.read("product", PRODUCT_SCHEMA)
     try:
         keyed = lookup_strict(lines, product, {"cod_producto": "cod_producto"}, "product_key")
@@ -336,3 +336,14 @@ def purchases(wh: Warehouse) -> DataFrame:
 def calendar(wh: Warehouse) -> DataFrame:
     """The calendar; its size is fixed by its date range, so it is broadcast."""
     return F.broadcast(table(wh, "calendar"))
+
+
+def sales_fact_with_codes(wh: Warehouse) -> DataFrame:
+    """The stored sales fact with natural codes joined back from its dimensions."""
+    fact = table(wh, "sales_fact")
+    for name, code in (("product", "cod_producto"), ("branch", "cod_sucursal"), ("customer", "cod_cliente"), ("seller", "cod_vendedor")):
+        key = RETAIL_TABLES[name][1]
+        fact = fact.join(table(wh, name).select(key, code), key)
+    return fact.select(
+        "line_no", "date_key", "cod_producto", "cod_sucursal", "cod_cliente", "cod_vendedor", "units", "unit_price", "amount"
+    )
