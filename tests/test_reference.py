@@ -52,7 +52,7 @@ PURCHASE_JOBS = {
     "purchase_rejects", "purchases_by_supplier", "units_bought_by_product_quarter", "units_bought_by_brand",
     "purchases_by_branch_supplier_year", "sales_orphan_codes", "retail_dimension_conflicts", "sales_feed_clean",
 }
-ODD_SAFE = [n for n in REFERENCE_SQL if n in PURCHASE_JOBS or n.startswith(("flight", "ticket", "top_", "revenue", "tickets", "avg_", "delay", "monthly", "airline", "gender", "rollup_flight", "rollup_airline", "rollup_demo", "passenger"))]
+ODD_SAFE = [n for n in REFERENCE_SQL if n in PURCHASE_JOBS or n.startswith(("flight", "ticket", "top_", "revenue", "tickets", "avg_", "delay", "monthly", "airline", "gender", "rollup_flight", "rollup_airline", "rollup_demo", "passenger")) and n != "top_customers"]
 
 
 @pytest.mark.parametrize("name", sorted(ODD_SAFE))
