@@ -107,6 +107,21 @@ def _dated(feed: DataFrame) -> DataFrame:
     return feed.withColumn("_date", parsed).withColumn("date_key", date_key("_date").cast("int"))
 
 
+def _broken_date() -> F.Column:
+    """True for date text that does not parse even after repair (NULL or blank is not text)."""
+    text = F.trim(F.col("fecha"))
+    parsed = F.try_to_date(repair_characters("fecha", "Z", "2"), FEED_DATE_FORMAT)
+    return parsed.isNull() & text.isNotNull() & (text != F.lit(""))
+
+
+def _checked(feed: DataFrame, widths: dict, numbers: tuple[str, ...]) -> None:
+    """Widths, numbers and dates in one pass over the feed; fail before anything is written."""
+    counts = check_layout(feed, widths, numbers, extra={"bad_dates": F.count_if(_broken_date())})
+    if counts["bad_dates"]:
+        bad = feed.where(_broken_date()).select("line_no", "fecha").limit(5).collect()
+        raise BadDateError(f"unparseable dates (line_no, text): {[tuple(r) for r in bad]}")
+
+
 def _fail_on_bad_dates(staged: DataFrame) -> None:
     """Fail on date text that does not parse; a missing date (NULL or blank) is not text
     to parse, so it only leaves ``date_key`` NULL and the loads reject the line."""
@@ -240,8 +255,8 @@ def load_purchases(feed: DataFrame, wh: Warehouse) -> RetailLoad:
     supplier codes are members and its date is in the calendar; otherwise it
     is rejected with the first failing check in that order.
     """
-    check_layout(feed, PURCHASE_FIELD_WIDTHS, PURCHASE_NUMBER_FIELDS)
-    lines = _stage(wh, clean_purchase_lines(feed), "purchase_staging")
+    _checked(feed, PURCHASE_FIELD_WIDTHS, PURCHASE_NUMBER_FIELDS)
+    lines = _stage(wh, clean_purchase_lines(feed, check_dates=False), "purchase_staging")
     calendar, product, branch, supplier = run_concurrently([
         lambda: ensure_calendar(wh),
         lambda: _store_dimension(wh, "product", product_members(lines), "cod_producto"),
@@ -277,8 +292,8 @@ def load_sales(feed: DataFrame, wh: Warehouse, staging: str = "sales_staging") -
     """
     if not wh.exists("product") or not wh.exists("branch"):
         raise RuntimeError("load purchases first: products and branches come from purchase lines")
-    check_layout(feed, SALES_FIELD_WIDTHS, SALES_NUMBER_FIELDS)
-    lines = _stage(wh, clean_sales_lines(feed), staging)
+    _checked(feed, SALES_FIELD_WIDTHS, SALES_NUMBER_FIELDS)
+    lines = _stage(wh, clean_sales_lines(feed, check_dates=False), staging)
     product = wh.read("product", PRODUCT_SCHEMA)
     try:
         keyed = lookup_strict(lines, product, {"cod_producto": "cod_producto"}, "product_key")

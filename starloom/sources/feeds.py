@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,16 +170,29 @@ def file_row_number(df: DataFrame, name: str = "line_no") -> DataFrame:
     return numbered.drop("_file", "_block", "_mid", "_first", "_before")
 
 
-def check_layout(df: DataFrame, widths: Mapping[str, int], numbers: tuple[str, ...]) -> None:
-    """Fail when a field is wider than declared or a number field holds junk."""
+def layout_violations(widths: Mapping[str, int], numbers: tuple[str, ...]) -> list[Column]:
+    """Counting expressions for over-wide fields and non-numeric number fields."""
     aggs = [F.count_if(F.length(F.col(c)) > F.lit(w)).alias(f"wide_{c}") for c, w in widths.items()]
     for c in numbers:
         col = F.col(c)
         bad = col.isNotNull() & (col != F.lit("")) & col.try_cast("decimal(38,10)").isNull()
         aggs.append(F.count_if(bad).alias(f"nan_{c}"))
+    return aggs
+
+
+def check_layout(
+    df: DataFrame, widths: Mapping[str, int], numbers: tuple[str, ...], extra: Mapping[str, Column] | None = None
+) -> dict[str, int]:
+    """Fail when a field is wider than declared or a number field holds junk.
+
+    ``extra`` adds named counting expressions to the same single pass; their
+    counts are returned for the caller to act on.
+    """
+    aggs = layout_violations(widths, numbers) + [col.alias(name) for name, col in (extra or {}).items()]
     if not aggs:
-        return
+        return {}
     row = df.agg(*aggs).first().asDict()
-    problems = {k: v for k, v in row.items() if v}
+    problems = {k: v for k, v in row.items() if v and k not in (extra or {})}
     if problems:
         raise FeedFormatError(f"feed breaks its layout (counts per check): {problems}")
+    return {k: row[k] for k in (extra or {})}
