@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, language, mixing, quality, token_counts, token_files
+from starloom.llm import decontamination, language, mixing, near_duplicates, quality, scoring, token_counts, token_files
 from starloom.llm.storage import written
 from starloom.session import scratch_path
 
@@ -98,3 +98,25 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_duplicates.group_documents(_table(spark, tables_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a language model of four fifths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(_fold("doc_id", 5) == 1, F.lit(False))
+    model, counts = scoring.fit(docs.where(~held_out))
+    found = scoring.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model, counts)
+    return found.select(
+        "doc_id",
+        "held_out",
+        F.col("lm.n_tokens").alias("n_tokens"),
+        F.col("lm.n_known").alias("n_known"),
+        F.lit(model.n).cast("bigint").alias("train_tokens"),
+        F.col("lm.base").alias("base_score"),
+        F.col("lm.score").alias("score"),
+    )

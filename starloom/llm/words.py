@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
+#: Document numbers within a block fit 16 bits.
+BLOCK_DOCS = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _U = np.uint64
 
@@ -97,7 +99,7 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     first = 0
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1
-        last = min(max(last, first + 1), n)
+        last = min(max(last, first + 1), first + BLOCK_DOCS, n)
         yield Block(first, last - first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 
