@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, language, mixing, near_duplicates, quality, scoring, token_counts, token_files
+from starloom.llm import decontamination, language, licences, mixing, near_duplicates, quality, scoring, token_counts, token_files, warc
 from starloom.llm.storage import written
 from starloom.session import scratch_path
 
@@ -120,3 +120,16 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("lm.base").alias("base_score"),
         F.col("lm.score").alias("score"),
     )
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and list the records read back from them."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), path)
+    return warc.read_archives(spark, path).drop("url")
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    docs = _table(spark, tables_dir, "documents")
+    return licences.find_licences(docs, licences.fit(spark, docs))
