@@ -12,7 +12,7 @@ from starloom.llm.storage import written
 from starloom.session import scratch_path
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -28,7 +28,7 @@ def _fold(doc_id: str, folds: int) -> Column:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by rules whose thresholds adapt to its language and source."""
-    docs = _table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents")
     measured = written(docs.select("doc_id", "lang", "source", quality.measure(F.col("text")).alias("measures")), "quality")
     judged = quality.apply_rules(measured, quality.thresholds(measured, "measures", "lang", "source"))
     return judged.select(
@@ -42,7 +42,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and which ones exceed a context of 4,096."""
-    docs = _table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents")
     counted = docs.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
@@ -53,7 +53,7 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled ones."""
-    docs = _table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(_fold("doc_id", 3) == 1, F.lit(False))
     model = language.fit(docs.where(~held_out).select("text", "lang"))
     found = docs.select("doc_id", held_out.alias("held_out"), language.predict(F.col("text"), model).alias("_l"))
@@ -62,8 +62,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document stands verbatim in benchmark items, and which items those are."""
-    test = decontamination.read_test_items(_table(spark, tables_dir, "benchmark"))
-    docs = _table(spark, tables_dir, "documents")
+    test = decontamination.read_test_items(read_table(spark, tables_dir, "benchmark"))
+    docs = read_table(spark, tables_dir, "documents")
     found = docs.select("doc_id", decontamination.find_matches(F.col("text"), test).alias("_m"))
     items = F.array_sort(F.array_distinct("_m.items"))
     return found.select(
@@ -85,7 +85,7 @@ MIX_POWERS = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sample of the documents whose tokens meet flattened shares of sources, languages and topics."""
-    docs = _table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents")
     sized = docs.select("doc_id", "source", "lang", mixing.topic_of(F.col("text")).alias("topic"), mixing.word_count(F.col("text")).alias("n_words"), F.xxhash64("text").alias("text_hash"))
     cells = written(sized, "mixing")
     targets = mixing.flattened_targets(cells, MIX_POWERS, F.col("n_words"))
@@ -96,18 +96,18 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the ids of all documents as token files and read back where each document's ids stand."""
     path = scratch_path(spark, "token-files")
-    token_files.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
-    return near_duplicates.group_documents(_table(spark, tables_dir, "documents"))
+    return near_duplicates.group_documents(read_table(spark, tables_dir, "documents"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under a language model of four fifths of them."""
-    docs = _table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(_fold("doc_id", 5) == 1, F.lit(False))
     model, counts = scoring.fit(docs.where(~held_out))
     found = scoring.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model, counts)
@@ -125,11 +125,11 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages as WARC archives and list the records read back from them."""
     path = scratch_path(spark, "archives")
-    warc.write_archives(_table(spark, tables_dir, "pages"), path)
+    warc.write_archives(read_table(spark, tables_dir, "pages"), path)
     return warc.read_archives(spark, path).drop("url")
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
-    docs = _table(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents")
     return licences.find_licences(docs, licences.fit(spark, docs))
