@@ -17,7 +17,7 @@ no link:
 How rare a shingle is comes from a fixed-size table of counts over all
 documents; it steers the work and never the result.
 
-A document without words, or without text, links with nothing.  One of fewer
+Rows that share an id are taken as one document.  A document without words, or without text, links with nothing.  One of fewer
 than three words is a single shingle.  Repeated rows are equal texts.
 """
 
@@ -172,19 +172,20 @@ def linked(left: Column, right: Column) -> Column:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """The pairs ``a``, ``b`` of text numbers that link; only texts that occur in pairs are read and moved."""
-    ends = pairs.select(F.col("a").alias("text_id")).unionByName(pairs.select(F.col("b").alias("text_id"))).distinct()
-    wanted = written(texts.join(ends, "text_id").select("text_id", F.col("document").alias("_document")), "wanted")
-    slot = F.pmod(F.xxhash64("_document"), F.lit(SLOTS))
-    table = slot_counts(wanted.select(slot), lambda batch: iter([batch.column(0).to_numpy()])) > 0
-    is_wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
-    maybe = F.arrow_udf(lambda slots: pa.array(np.unpackbits(is_wanted.value).astype(bool)[slots.to_numpy()]), "boolean")
-    read = docs.select(F.col(doc_id).alias("_document"), F.col(text).alias("words"))
-    read = read.where(F.col("_document").isNotNull() & maybe(slot)).join(wanted, "_document").select("text_id", "words")
-    left = read.select(F.col("text_id").alias("a"), F.col("words").alias("words_a"))
-    right = read.select(F.col("text_id").alias("b"), F.col("words").alias("words_b"))
-    compared = pairs.select("a", "b").join(left, "a").join(right, "b")
-    return compared.where(linked(F.col("words_a"), F.col("words_b"))).select("a", "b").distinct()
+    """The pairs ``a``, ``b`` of text numbers that link; only documents that stand for a text in a pair are read and moved."""
+    placed = pairs.select("a", "b")
+    for side in ("a", "b"):
+        placed = placed.join(texts.select(F.col("text_id").alias(side), F.col("document").alias(f"document_{side}")), side)
+    placed = written(placed, "placed")
+    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(SLOTS))
+    ends = placed.select(F.explode(F.array(slot("document_a"), slot("document_b"))))
+    table = slot_counts(ends, lambda batch: iter([batch.column(0).to_numpy()])) > 0
+    is_placed = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
+    maybe = F.arrow_udf(lambda slots: pa.array(np.unpackbits(is_placed.value).astype(bool)[slots.to_numpy()]), "boolean")
+    read = docs.where(F.col(doc_id).isNotNull() & maybe(slot(doc_id)))
+    for side in ("a", "b"):
+        placed = placed.join(read.select(F.col(doc_id).alias(f"document_{side}"), F.col(text).alias(f"words_{side}")), f"document_{side}")
+    return placed.where(linked(F.col("words_a"), F.col("words_b"))).select("a", "b").distinct()
 
 
 def _sizes_match(a: Column, b: Column) -> Column:
@@ -219,11 +220,10 @@ def _candidates(docs: DataFrame, texts: DataFrame, groups: DataFrame, levels, do
     postings = early.select("text_id", "n", "root", "members", F.posexplode("order0").alias("place", "shingle"))
     postings = postings.select("shingle", "text_id", "n", "root", "members", (F.col("n") - F.col("place")).alias("left"))
     # A shingle whose texts are all in one group has nothing left to find.
-    open_ = postings.groupBy("shingle").agg(
-        F.min("root").alias("least"), F.max("root").alias("most"), F.max(F.struct("members", "root")).alias("largest")
-    )
-    open_ = open_.where(F.col("least") != F.col("most")).select("shingle", F.col("largest.root").alias("largest"))
-    shared = written(postings.join(open_, "shingle"), "shared")
+    open_ = postings.groupBy("shingle").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    shared = written(postings.join(open_.select("shingle"), "shingle"), "shared")
+    largest = shared.groupBy("shingle").agg(F.max(F.struct("members", "root")).alias("largest"))
+    shared = shared.join(largest.select("shingle", F.col("largest.root").alias("largest")), "shingle")
     # Texts outside a shingle's largest group are paired with all others, so that no group is paired with itself.
     few = shared.where(F.col("root") != F.col("largest")).select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("text_id", "n", "root", "left")])
     every = shared.select("shingle", "largest", *[F.col(c).alias(f"{c}_b") for c in ("text_id", "n", "root", "left")])
