@@ -6,6 +6,7 @@ functions, so cleaning stays inside whole-stage code generation.
 
 from starloom.functions.parse import (
     coerce_integer,
+    truncate_number,
     coerce_numeric,
     date_key,
     date_parts,
@@ -29,6 +30,7 @@ __all__ = [
     "NULL_TOKENS",
     "clean_code",
     "coerce_integer",
+    "truncate_number",
     "coerce_numeric",
     "date_key",
     "date_parts",

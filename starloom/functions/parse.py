@@ -77,6 +77,11 @@ def coerce_integer(c: str | Column) -> Column:
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 
+def truncate_number(c: str | Column) -> Column:
+    """Whole part of a number in text (``'12.5'`` -> 12); junk becomes NULL."""
+    return _col(c).try_cast("decimal(38,6)").try_cast("int")
+
+
 def date_key(d: str | Column) -> Column:
     """Integer ``yyyymmdd`` of a date."""
     day = _col(d)

@@ -23,35 +23,14 @@ def _order_columns(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-#: Member counts up to this bound are keyed by one ordered window on a single
-#: task; larger sets use range partitions.  The bound is checked, not assumed.
-SMALL_MEMBER_LIMIT = 200_000
-
-
 def surrogate_keys(
-    df: DataFrame,
-    order: Sequence[str | Column],
-    key: str,
-    start: int = 1,
-    partitions: int | None = None,
-    small_limit: int = SMALL_MEMBER_LIMIT,
+    df: DataFrame, order: Sequence[str | Column], key: str, start: int = 1, partitions: int | None = None
 ) -> DataFrame:
     """Add ``key``: consecutive integers from ``start`` in ``order``.
 
-    ``order`` must identify rows uniquely for the keys to be repeatable.  A
-    bounded count first decides the path: at most ``small_limit`` rows are
-    numbered by ``row_number`` over one ordered window (a fixed catalog such as
-    cabins or airports); anything larger goes through range partitions with
-    per-partition offsets, so no task ever holds more than its range.
+    ``order`` must identify rows uniquely for the keys to be repeatable.
     """
     cols = _order_columns(order)
-    if small_limit and df.limit(small_limit + 1).count() <= small_limit:
-        ranked = df.withColumn(key, (F.lit(start - 1) + F.row_number().over(Window.orderBy(*cols))).cast("bigint"))
-        return ranked
-    return _range_keys(df, cols, key, start, partitions)
-
-
-def _range_keys(df: DataFrame, cols: list[Column], key: str, start: int, partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

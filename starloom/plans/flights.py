@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.parse import coerce_integer, coerce_numeric, datetime_key, parse_decimal_comma, parse_timestamp, truncate_to_second
+from starloom.functions.parse import coerce_integer, coerce_numeric, datetime_key, parse_decimal_comma, parse_timestamp, truncate_number, truncate_to_second
 from starloom.functions.text import clean_code, map_categories
 from starloom.operators.dimensions import distinct_members, extend_dimension, first_per_key, shared_members, timestamp_members
 from starloom.operators.lookups import lookup_keep, pair_by_position
@@ -38,7 +38,7 @@ UNKNOWN_GENDER = "U"
 
 #: Cleaned columns a ticket needs to be stored, in the order reasons list them.
 MANDATORY = (
-    "airline_code", "aircraft_type", "booking_datetime", "cabin_class", "currency",
+    "aircraft_type", "airline_code", "booking_datetime", "cabin_class", "currency",
     "destination_airport", "origin_airport", "passenger_id", "payment_method", "sales_channel",
 )
 
@@ -62,8 +62,8 @@ def flight_cleaning() -> dict[str, Column]:
         "destination_airport": clean_code("destination_airport"),
         "departure_datetime": parse_timestamp("departure_datetime"),
         "arrival_datetime": parse_timestamp("arrival_datetime"),
-        "duration_min": coerce_integer("duration_min"),
-        "delay_min": F.coalesce(coerce_integer("delay_min"), F.lit(0)),
+        "duration_min": truncate_number("duration_min"),
+        "delay_min": F.coalesce(truncate_number("delay_min"), F.lit(0)),
         "aircraft_type": clean_code("aircraft_type"),
         "status": clean_code("status"),
         "cabin_class": clean_code("cabin_class"),

@@ -9,6 +9,8 @@ team queries the warehouse its nightly load produced.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,15 @@ _LOADED: dict[tuple[str, str, str], Warehouse] = {}
 
 
 def _memo_key(spark: SparkSession, feeds_dir: str, kind: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, feeds_dir.rstrip("/"), kind)
+    """Changes with the folder's feeds: a replaced file is loaded anew."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(feeds_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    state = []
+    for table in files.listStatus(folder):
+        if table.getPath().getName().endswith("_feed.parquet"):
+            parts = files.listStatus(table.getPath()) if table.isDirectory() else [table]
+            state += [f"{p.getPath()} {p.getLen()} {p.getModificationTime()}" for p in parts]
+    return (spark.sparkContext.applicationId, "\n".join(sorted(state)) or feeds_dir, kind)
 
 
 def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -77,12 +87,17 @@ def sales_feed_clean(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def _retail_dim(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
-    built_from_purchases = name in ("product", "branch", "supplier")
-    wh = purchases_warehouse(spark, feeds_dir) if built_from_purchases else retail_warehouse(spark, feeds_dir)
+    wh = purchases_warehouse(spark, feeds_dir)
     schema = retail.RETAIL_TABLES[name][0]
     return retail.table(wh, name).select(schema.fieldNames())
 
 
+def _sales_dim(spark: SparkSession, feeds_dir: str, name: str, members: Callable[[DataFrame], DataFrame], code: str) -> DataFrame:
+    """A dimension that sales lines alone define; it needs no product or branch."""
+    wh = fresh_warehouse(spark, name)
+    return retail.store_dimension(wh, name, members(read_named_feed(spark, feeds_dir, "sales_feed")), code)
+
+
 def product_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Products from purchase lines, keyed in code order."""
     return _retail_dim(spark, feeds_dir, "product")
@@ -100,12 +115,12 @@ def supplier_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def customer_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Customers from sales lines, keyed in code order."""
-    return _retail_dim(spark, feeds_dir, "customer")
+    return _sales_dim(spark, feeds_dir, "customer", retail.customer_members, "cod_cliente")
 
 
 def seller_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Sellers from sales lines, keyed in code order."""
-    return _retail_dim(spark, feeds_dir, "seller")
+    return _sales_dim(spark, feeds_dir, "seller", retail.seller_members, "cod_vendedor")
 
 
 def purchases_load(spark: SparkSession, feeds_dir: str) -> DataFrame:

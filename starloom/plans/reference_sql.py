@@ -42,7 +42,7 @@ _GENDER = (
 )
 
 _MANDATORY = (
-    "airline_code", "aircraft_type", "booking_datetime", "cabin_class", "currency",
+    "aircraft_type", "airline_code", "booking_datetime", "cabin_class", "currency",
     "destination_airport", "origin_airport", "passenger_id", "payment_method", "sales_channel",
 )
 _VALID = " AND ".join(f"{c} IS NOT NULL" for c in _MANDATORY)

@@ -108,13 +108,13 @@ def _dated(feed: DataFrame) -> DataFrame:
 
 
 def _broken_date() -> F.Column:
-    """True for date text that does not parse even after repair (NULL or blank is not text)."""
-    text = F.trim(F.col("fecha"))
+    """True for date text, blanks included, that does not parse even after repair; NULL or empty is no text."""
+    text = F.col("fecha")
     parsed = F.try_to_date(repair_characters("fecha", "Z", "2"), FEED_DATE_FORMAT)
     return parsed.isNull() & text.isNotNull() & (text != F.lit(""))
 
 
-def _checked(feed: DataFrame, widths: dict, numbers: tuple[str, ...]) -> None:
+def _checked(feed: DataFrame, widths: dict, numbers: dict[str, str]) -> None:
     """Widths, numbers and dates in one pass over the feed; fail before anything is written."""
     counts = check_layout(feed, widths, numbers, extra={"bad_dates": F.count_if(_broken_date())})
     if counts["bad_dates"]:
@@ -122,21 +122,11 @@ def _checked(feed: DataFrame, widths: dict, numbers: tuple[str, ...]) -> None:
         raise BadDateError(f"unparseable dates (line_no, text): {[tuple(r) for r in bad]}")
 
 
-def _fail_on_bad_dates(staged: DataFrame) -> None:
-    """Fail on date text that does not parse; a missing date (NULL or blank) is not text
-    to parse, so it only leaves ``date_key`` NULL and the loads reject the line."""
-    text = F.trim(F.col("fecha"))
-    broken = F.col("date_key").isNull() & text.isNotNull() & (text != F.lit(""))
-    bad = staged.where(broken).select("line_no", "fecha").limit(5).collect()
-    if bad:
-        raise BadDateError(f"unparseable dates (line_no, text): {[tuple(r) for r in bad]}")
-
-
-def clean_purchase_lines(feed: DataFrame, check_dates: bool = True) -> DataFrame:
+def clean_purchase_lines(feed: DataFrame, check: bool = True) -> DataFrame:
     """Purchase lines with repaired dates, defaulted supplier codes and measures.
 
     ``Z`` in a date is read as ``2``; a date that still does not parse fails
-    the job.  Units and unit cost lose their sign (a negative entry is an
+    the job, as do numbers that do not fit their column.  Units and unit cost lose their sign (a negative entry is an
     error, not a return) and ``amount = units * unit_cost``.  Product, branch
     and name columns are kept as they are for the dimensions.
     """
@@ -149,12 +139,12 @@ def clean_purchase_lines(feed: DataFrame, check_dates: bool = True) -> DataFrame
         _measure("unidades", "decimal(38,2)").cast("int").alias("units"),
         _measure("costo_unitario", "decimal(10,2)").alias("unit_cost"),
     ).withColumn("amount", (F.col("units") * F.col("unit_cost")).cast("decimal(14,2)"))
-    if check_dates:
-        _fail_on_bad_dates(staged)
+    if check:
+        _checked(feed, {}, PURCHASE_NUMBER_FIELDS)
     return staged
 
 
-def clean_sales_lines(feed: DataFrame, check_dates: bool = True) -> DataFrame:
+def clean_sales_lines(feed: DataFrame, check: bool = True) -> DataFrame:
     """Sales lines with repaired dates and measures; codes pass unchanged."""
     staged = _dated(feed).select(
         "line_no", "date_key", "fecha",
@@ -164,8 +154,8 @@ def clean_sales_lines(feed: DataFrame, check_dates: bool = True) -> DataFrame:
         _measure("unidades", "decimal(38,2)").cast("int").alias("units"),
         _measure("precio_unitario", "decimal(10,2)").alias("unit_price"),
     ).withColumn("amount", (F.col("units") * F.col("unit_price")).cast("decimal(14,2)"))
-    if check_dates:
-        _fail_on_bad_dates(staged)
+    if check:
+        _checked(feed, {}, SALES_NUMBER_FIELDS)
     return staged
 
 
@@ -221,7 +211,7 @@ def ensure_calendar(wh: Warehouse, start: _dt.date = CALENDAR_START, end: _dt.da
     return wh.read("calendar", CALENDAR_SCHEMA)
 
 
-def _store_dimension(wh: Warehouse, name: str, members: DataFrame, natural_key: str) -> DataFrame:
+def store_dimension(wh: Warehouse, name: str, members: DataFrame, natural_key: str) -> DataFrame:
     schema, key = RETAIL_TABLES[name]
     stored = wh.read(name, schema) if wh.exists(name) else None
     fresh = extend_dimension(stored, members, [natural_key], key)
@@ -256,12 +246,12 @@ def load_purchases(feed: DataFrame, wh: Warehouse) -> RetailLoad:
     is rejected with the first failing check in that order.
     """
     _checked(feed, PURCHASE_FIELD_WIDTHS, PURCHASE_NUMBER_FIELDS)
-    lines = _stage(wh, clean_purchase_lines(feed, check_dates=False), "purchase_staging")
+    lines = _stage(wh, clean_purchase_lines(feed, check=False), "purchase_staging")
     calendar, product, branch, supplier = run_concurrently([
         lambda: ensure_calendar(wh),
-        lambda: _store_dimension(wh, "product", product_members(lines), "cod_producto"),
-        lambda: _store_dimension(wh, "branch", branch_members(lines), "cod_sucursal"),
-        lambda: _store_dimension(wh, "supplier", supplier_members(lines), "cod_proveedor"),
+        lambda: store_dimension(wh, "product", product_members(lines), "cod_producto"),
+        lambda: store_dimension(wh, "branch", branch_members(lines), "cod_sucursal"),
+        lambda: store_dimension(wh, "supplier", supplier_members(lines), "cod_proveedor"),
     ])
     keyed = lookup_keep(lines, product, {"cod_producto": "cod_producto"}, "product_key")
     keyed = lookup_keep(keyed, branch, {"cod_sucursal": "cod_sucursal"}, "branch_key")
@@ -293,7 +283,7 @@ def load_sales(feed: DataFrame, wh: Warehouse, staging: str = "sales_staging") -
     if not wh.exists("product") or not wh.exists("branch"):
         raise RuntimeError("load purchases first: products and branches come from purchase lines")
     _checked(feed, SALES_FIELD_WIDTHS, SALES_NUMBER_FIELDS)
-    lines = _stage(wh, clean_sales_lines(feed, check_dates=False), staging)
+    lines = _stage(wh, clean_sales_lines(feed, check=False), staging)
     product = wh.read("product", PRODUCT_SCHEMA)
     try:
         keyed = lookup_strict(lines, product, {"cod_producto": "cod_producto"}, "product_key")
@@ -302,8 +292,8 @@ def load_sales(feed: DataFrame, wh: Warehouse, staging: str = "sales_staging") -
     branch = wh.read("branch", BRANCH_SCHEMA)
     calendar, customer, seller = run_concurrently([
         lambda: ensure_calendar(wh),
-        lambda: _store_dimension(wh, "customer", customer_members(lines), "cod_cliente"),
-        lambda: _store_dimension(wh, "seller", seller_members(lines), "cod_vendedor"),
+        lambda: store_dimension(wh, "customer", customer_members(lines), "cod_cliente"),
+        lambda: store_dimension(wh, "seller", seller_members(lines), "cod_vendedor"),
     ])
     keyed = lookup_keep(keyed, branch, {"cod_sucursal": "cod_sucursal"}, "branch_key")
     keyed = lookup_keep(keyed, customer, {"cod_cliente": "cod_cliente"}, "customer_key")

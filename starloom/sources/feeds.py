@@ -72,8 +72,8 @@ SALES_FIELD_WIDTHS = {
 
 #: Numeric text fields of the retail feeds; a non-empty value that does not
 #: parse as a number fails the load.
-PURCHASE_NUMBER_FIELDS = ("unidades", "costo_unitario")
-SALES_NUMBER_FIELDS = ("unidades", "precio_unitario")
+PURCHASE_NUMBER_FIELDS = {"unidades": "decimal(11,2)", "costo_unitario": "decimal(10,2)"}
+SALES_NUMBER_FIELDS = {"unidades": "decimal(11,2)", "precio_unitario": "decimal(10,2)"}
 
 FEED_SCHEMAS = {
     "flight_feed": FLIGHT_FEED_SCHEMA,
@@ -170,20 +170,20 @@ def file_row_number(df: DataFrame, name: str = "line_no") -> DataFrame:
     return numbered.drop("_file", "_block", "_mid", "_first", "_before")
 
 
-def layout_violations(widths: Mapping[str, int], numbers: tuple[str, ...]) -> list[Column]:
-    """Counting expressions for over-wide fields and non-numeric number fields."""
+def layout_violations(widths: Mapping[str, int], numbers: Mapping[str, str]) -> list[Column]:
+    """Counting expressions for over-wide fields and for number fields that their stored type cannot hold."""
     aggs = [F.count_if(F.length(F.col(c)) > F.lit(w)).alias(f"wide_{c}") for c, w in widths.items()]
-    for c in numbers:
+    for c, kind in numbers.items():
         col = F.col(c)
-        bad = col.isNotNull() & (col != F.lit("")) & col.try_cast("decimal(38,10)").isNull()
+        bad = col.isNotNull() & (col != F.lit("")) & col.try_cast(kind).isNull()
         aggs.append(F.count_if(bad).alias(f"nan_{c}"))
     return aggs
 
 
 def check_layout(
-    df: DataFrame, widths: Mapping[str, int], numbers: tuple[str, ...], extra: Mapping[str, Column] | None = None
+    df: DataFrame, widths: Mapping[str, int], numbers: Mapping[str, str], extra: Mapping[str, Column] | None = None
 ) -> dict[str, int]:
-    """Fail when a field is wider than declared or a number field holds junk.
+    """Fail when a field is wider than declared or a number does not fit its stored type.
 
     ``extra`` adds named counting expressions to the same single pass; their
     counts are returned for the caller to act on.

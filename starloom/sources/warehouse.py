@@ -37,7 +37,11 @@ class Warehouse:
         jvm = self.spark._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")))
+        if not fs.exists(hpath):
+            return False
+        # A write that stopped after moving files, but before its marker, has left rows that count.
+        names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+        return any(n == "_SUCCESS" or n[0] not in "_." for n in names)
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table; a table never written reads as empty when ``schema`` is given."""

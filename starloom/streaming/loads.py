@@ -115,13 +115,12 @@ def flight_stream_load(feeds: DataFrame, wh: Warehouse, checkpoint: str, availab
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        new_flights = conform(batch.where(F.col(FEED_KIND) == "flight"), FLIGHT_FEED_SCHEMA)
-        new_tickets = conform(batch.where(F.col(FEED_KIND) == "ticket"), TICKET_FEED_SCHEMA)
-        new_flights = _new_rows(wh, new_flights, "_received_flights")
-        new_tickets = _new_rows(wh, new_tickets, "_received_tickets")
-        wh.append(new_flights, "_received_flights")
-        wh.append(new_tickets, "_received_tickets")
-        touched = new_flights.select("record_id").unionByName(new_tickets.select(F.col("line_no").alias("record_id"))).distinct()
+        batch_flights = conform(batch.where(F.col(FEED_KIND) == "flight"), FLIGHT_FEED_SCHEMA)
+        batch_tickets = conform(batch.where(F.col(FEED_KIND) == "ticket"), TICKET_FEED_SCHEMA)
+        wh.append(_new_rows(wh, batch_flights, "_received_flights"), "_received_flights")
+        wh.append(_new_rows(wh, batch_tickets, "_received_tickets"), "_received_tickets")
+        # The whole batch, stored before or not: a replay after a stop must still load what it stored.
+        touched = batch_flights.select("record_id").unionByName(batch_tickets.select(F.col("line_no").alias("record_id"))).distinct()
         all_flights = wh.read("_received_flights", FLIGHT_FEED_SCHEMA)
         all_tickets = wh.read("_received_tickets", TICKET_FEED_SCHEMA)
         flights.load_flights(
