@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.olap import kpi_vs_target, rollup_levels, running_contribution, share_of_total, top_k
-from starloom.plans.flights import table
+from starloom.plans.flights import CODE_DIMENSIONS, table
 from starloom.sources.warehouse import Warehouse
 
 REVENUE = "decimal(28,2)"
@@ -43,27 +43,34 @@ def _resum(name: str, dtype: str) -> Column:
     return F.sum(name).cast(dtype).alias(name)
 
 
+#: Slicer attribute -> (dimension, its key, the fact's key).
+SLICER_DIMENSIONS = {
+    **{attr: (name, key, key) for name, (attr, key) in CODE_DIMENSIONS.items()},
+    "airline_code": ("airline", "airline_key", "airline_key"),
+    "airline_name": ("airline", "airline_key", "airline_key"),
+    "passenger_gender": ("passenger", "passenger_key", "passenger_key"),
+    "passenger_nationality": ("passenger", "passenger_key", "passenger_key"),
+    "origin_airport": ("airport", "airport_key", "origin_airport_key"),
+    "destination_airport": ("airport", "airport_key", "destination_airport_key"),
+}
+
+
 def sliced(wh: Warehouse, slicers: Mapping[str, Sequence[object]] | None) -> DataFrame:
     """The fact restricted to a slice: OR within an attribute, AND across.
 
-    Attributes: ``cabin_class``, ``sales_channel``, ``payment_method``,
-    ``currency``, ``aircraft_type`` (filtered on their small dimension and
-    semi-joined) and ``booking_year``, ``booking_month``, ``booking_day``
-    (from the booking key), ``status`` (on the fact).
+    Attributes: those of :data:`SLICER_DIMENSIONS` (filtered on their
+    dimension and semi-joined), ``booking_year``, ``booking_month`` and
+    ``booking_day`` (from the booking key), and ``status`` (on the fact).
     """
     out = fact(wh)
-    dims = {
-        "cabin_class": ("cabin", "cabin_key"), "sales_channel": ("sales_channel", "sales_channel_key"),
-        "payment_method": ("payment_method", "payment_method_key"), "currency": ("currency", "currency_key"),
-        "aircraft_type": ("aircraft", "aircraft_key"),
-    }
     for attr, values in (slicers or {}).items():
         values = list(values)
-        if attr in dims:
-            name, key = dims[attr]
-            members = table(wh, name).where(F.col(attr).isin(values)).select(key)
-            out = out.join(members, key, "left_semi")
-        elif attr.startswith("booking_"):
+        if attr in SLICER_DIMENSIONS:
+            name, key, fact_key = SLICER_DIMENSIONS[attr]
+            column = "airport_code" if name == "airport" else attr
+            members = table(wh, name).where(F.col(column).isin(values)).select(F.col(key).alias(fact_key))
+            out = out.join(members, fact_key, "left_semi")
+        elif attr in ("booking_year", "booking_month", "booking_day"):
             out = out.where(_booking(attr.removeprefix("booking_")).isin(values))
         elif attr == "status":
             out = out.where(F.col("status").isin(values))
@@ -162,6 +169,100 @@ def flight_scorecard(wh: Warehouse, slicers: Mapping[str, Sequence[object]] | No
     )
 
 
+#: Slicers of the scorecard cube: attribute -> (dimension, key); ``status`` stands on the fact.
+CARD_SLICERS = {
+    "sales_channel": ("sales_channel", "sales_channel_key"),
+    "payment_method": ("payment_method", "payment_method_key"),
+    "currency": ("currency", "currency_key"),
+}
+
+
+def _card_sums() -> list[Column]:
+    """Additive parts of the scorecard over fact rows."""
+    return [
+        _tickets(), _revenue(), F.sum("delay_min").alias("delay_min_total"), F.count("delay_min").alias("delays"),
+        F.count_if(F.col("status") == F.lit("CANCELLED")).alias("cancelled"),
+    ]
+
+
+def _card_resums() -> list[Column]:
+    """The same parts, summed again over coarser groups."""
+    return [_resum("revenue_usd", REVENUE), *[_resum(c, "bigint") for c in ("tickets", "delay_min_total", "delays", "cancelled")]]
+
+
+def _card_measures() -> list[Column]:
+    """The scorecard's mean and fraction from its additive parts."""
+    return [
+        F.try_divide(F.col("delay_min_total").cast("double"), F.col("delays").cast("double")).alias("avg_delay_min"),
+        F.coalesce(F.try_divide(F.col("cancelled").cast("double"), F.col("tickets").cast("double")), F.lit(0.0)).alias("cancelled_fraction"),
+    ]
+
+
+def scorecard_cube(wh: Warehouse) -> DataFrame:
+    """The scorecard for every combination of channel, payment, currency and status, each one value or all.
+
+    ``totals`` is a bit mask of the slicers set to all (8 channel, 4 payment, 2 currency, 1 status), which tells "all"
+    from a NULL status.  The fact is summed once per combination of its keys; the 16 groupings run over those few sums.
+    """
+    slicers = [*CARD_SLICERS, "status"]
+    sums = fact(wh).groupBy(*[key for _, key in CARD_SLICERS.values()], "status").agg(*_card_sums())
+    for attr, (dim, key) in CARD_SLICERS.items():
+        sums = sums.join(table(wh, dim).select(key, attr), key)
+    cube = sums.cube(*slicers).agg(F.grouping_id().cast("int").alias("totals"), *_card_resums())
+    return cube.select("totals", *slicers, "tickets", "revenue_usd", *_card_measures(), "delay_min_total", "cancelled")
+
+
+def _month_text() -> Column:
+    return F.format_string("%04d-%02d", F.col("booking_year"), F.col("booking_month"))
+
+
+def ticket_attributes(wh: Warehouse) -> DataFrame:
+    """Fact measures with every attribute that a dashboard can slice by."""
+    rows = fact(wh).withColumns({"booking_year": _booking("year"), "booking_month": _booking("month")})
+    rows = rows.join(table(wh, "passenger").select("passenger_key", "passenger_nationality", "passenger_gender"), "passenger_key")
+    rows = rows.join(table(wh, "airline").select("airline_key", "airline_code", "airline_name"), "airline_key")
+    for role in ("origin_airport", "destination_airport"):
+        airports = table(wh, "airport").select(F.col("airport_key").alias(f"{role}_key"), F.col("airport_code").alias(role))
+        rows = rows.join(airports, f"{role}_key")
+    for name, (attr, key) in CODE_DIMENSIONS.items():
+        rows = rows.join(table(wh, name).select(key, attr), key)
+    return rows
+
+
+#: Attributes that the dashboard refresh slices by.
+DASHBOARD_SLICERS = (
+    "airline_name", "airline_code", "origin_airport", "destination_airport", "passenger_nationality", "passenger_gender",
+    "aircraft_type", "cabin_class", "sales_channel", "payment_method", "currency", "status", "booking_month",
+)
+
+
+def dashboard_refresh(wh: Warehouse, slicers: Sequence[str] = DASHBOARD_SLICERS) -> DataFrame:
+    """The data of every chart (card, month, airline, gender) for each value of every slicer.
+
+    Slicer ``none`` is the unsliced dashboard.  Each ticket is first summed per slicer value, month, airline and gender,
+    inside its partition as far as possible; the charts are coarser sums of that result.
+    """
+    def choice(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("slicer"), value.cast("string").alias("slicer_value"))
+
+    choices = F.array(choice("none", F.lit(None)), *[choice(s, F.col(s)) for s in slicers])
+    charted = {"_month": _month_text(), "_airline": F.col("airline_name"), "_gender": F.col("passenger_gender")}
+    rows = ticket_attributes(wh).select(
+        "ticket_price_usd_est", "delay_min", "status", *[c.alias(n) for n, c in charted.items()], F.inline(choices)
+    )
+    fine = rows.groupBy("slicer", "slicer_value", *charted).agg(*_card_sums())
+    charts = F.array(*[
+        F.struct(F.lit(chart).alias("chart"), item.cast("string").alias("item"))
+        for chart, item in (
+            ("card", F.lit(None)), ("month", F.col("_month")), ("airline", F.col("_airline")), ("gender", F.col("_gender")),
+        )
+    ])
+    parts = ("tickets", "revenue_usd", "delay_min_total", "delays", "cancelled")
+    per_chart = fine.select("slicer", "slicer_value", *parts, F.inline(charts))
+    keys = ["slicer", "slicer_value", "chart", "item"]
+    return per_chart.groupBy(*keys).agg(*_card_resums()).select(*keys, "tickets", "revenue_usd", *_card_measures())
+
+
 def revenue_kpi(wh: Warehouse, target: str) -> DataFrame:
     """Total revenue against ``target`` (a decimal text such as ``'100000000.00'``), higher is better."""
     total = F.sum("ticket_price_usd_est").cast("decimal(38,2)")

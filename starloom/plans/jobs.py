@@ -243,6 +243,11 @@ def retail_summary_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return rr.write_summary_table(retail_warehouse(spark, feeds_dir))
 
 
+def inventory_by_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stock of every product at every branch after each month with purchases or sales."""
+    return rr.inventory_by_month(retail_warehouse(spark, feeds_dir))
+
+
 def product_sales_all_members(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every product with its sales, unsold ones included."""
     return rr.product_sales_all_members(retail_warehouse(spark, feeds_dir))
@@ -458,6 +463,16 @@ def flight_scorecard_sliced(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return fr.flight_scorecard(flight_warehouse(spark, feeds_dir), SUMMER_PREMIUM_SLICE)
 
 
+def flight_dashboard_slices(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The scorecard for every combination of channel, payment, currency and status."""
+    return fr.scorecard_cube(flight_warehouse(spark, feeds_dir))
+
+
+def flight_dashboard_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The data of every dashboard chart for each value of every slicer."""
+    return fr.dashboard_refresh(flight_warehouse(spark, feeds_dir))
+
+
 def revenue_kpi(spark: SparkSession, feeds_dir: str, target: str = "100000000.00") -> DataFrame:
     """Revenue against a goal."""
     return fr.revenue_kpi(flight_warehouse(spark, feeds_dir), target)

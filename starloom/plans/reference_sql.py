@@ -523,6 +523,50 @@ FLIGHT_TIME_DRILL_DOWN_SQL = FLIGHT_BASE + f"""
 SELECT CAST(day(booking_datetime) AS INTEGER) AS day, CAST(count(*) AS BIGINT) AS tickets, {_REV} AS revenue_usd
 FROM ft WHERE year(booking_datetime) = 2024 AND month(booking_datetime) = 3 GROUP BY 1"""
 
+_CARD = f"""CAST(count(*) AS BIGINT) AS tickets, {_REV} AS revenue_usd, avg(delay_min) AS avg_delay_min,
+       count(*) FILTER (status = 'CANCELLED') / count(*) AS cancelled_fraction"""
+
+FLIGHT_DASHBOARD_SLICES_SQL = FLIGHT_BASE + f"""
+SELECT CAST(grouping(sales_channel, payment_method, currency, status) AS INTEGER) AS totals,
+       sales_channel, payment_method, currency, status, {_CARD},
+       CAST(sum(delay_min) AS BIGINT) AS delay_min_total, count(*) FILTER (status = 'CANCELLED') AS cancelled
+FROM ft GROUP BY CUBE (sales_channel, payment_method, currency, status)"""
+
+_SLICED_TICKETS = " UNION ALL ".join(
+    f"SELECT '{name}' AS slicer, CAST({value} AS VARCHAR) AS slicer_value, * FROM tickets"
+    for name, value in (
+        ("none", "NULL"), ("airline_name", "name"), ("airline_code", "airline_code"), ("origin_airport", "origin_airport"),
+        ("destination_airport", "destination_airport"), ("passenger_nationality", "nationality"), ("passenger_gender", "gender"),
+        ("aircraft_type", "aircraft_type"), ("cabin_class", "cabin_class"), ("sales_channel", "sales_channel"),
+        ("payment_method", "payment_method"), ("currency", "currency"), ("status", "status"), ("booking_month", "month(booking_datetime)"),
+    )
+)
+_CHARTED_TICKETS = " UNION ALL ".join(
+    f"SELECT slicer, slicer_value, '{chart}' AS chart, {item} AS item, {_CARD} FROM sliced GROUP BY ALL"
+    for chart, item in (
+        ("card", "CAST(NULL AS VARCHAR)"), ("month", "strftime(booking_datetime, '%Y-%m')"), ("airline", "name"), ("gender", "gender"),
+    )
+)
+FLIGHT_DASHBOARD_REFRESH_SQL = FLIGHT_BASE + f"""
+, tickets AS (
+  SELECT ft.*, al.airline_name AS name, pax.passenger_gender AS gender, pax.passenger_nationality AS nationality
+  FROM ft JOIN al USING (airline_code) JOIN pax USING (passenger_id)
+), sliced AS ({_SLICED_TICKETS})
+{_CHARTED_TICKETS}"""
+
+INVENTORY_BY_MONTH_SQL = RETAIL_BASE + """
+, moves AS (
+  SELECT cod_producto, cod_sucursal, d, units AS bought, 0 AS sold FROM pl
+  UNION ALL SELECT cod_producto, cod_sucursal, d, 0, units FROM sl
+), months AS (
+  SELECT cod_producto, cod_sucursal, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+         CAST(sum(bought) AS BIGINT) AS units_bought, CAST(sum(sold) AS BIGINT) AS units_sold
+  FROM moves GROUP BY ALL
+)
+SELECT *, CAST(sum(units_bought - units_sold) OVER (PARTITION BY cod_producto, cod_sucursal ORDER BY year, month) AS BIGINT)
+            AS closing_stock
+FROM months"""
+
 STREAMING_MONTHLY_TICKETS_SQL = TICKETS_BY_BOOKING_MONTH_SQL
 FLIGHT_STREAM_LOAD_SQL = FLIGHT_LOAD_RESTART_SQL
 SALES_STREAM_LOAD_SQL = SALES_LOAD_SQL
@@ -604,4 +648,7 @@ REFERENCE_SQL = {
     "streaming_monthly_tickets": STREAMING_MONTHLY_TICKETS_SQL,
     "sales_stream_load": SALES_STREAM_LOAD_SQL,
     "streaming_daily_sales": STREAMING_DAILY_SALES_SQL,
+    "flight_dashboard_slices": FLIGHT_DASHBOARD_SLICES_SQL,
+    "flight_dashboard_refresh": FLIGHT_DASHBOARD_REFRESH_SQL,
+    "inventory_by_month": INVENTORY_BY_MONTH_SQL,
 }

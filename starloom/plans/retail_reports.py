@@ -7,7 +7,7 @@ needs and regroups by their attributes.  Money sums stay exact decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.olap import (
@@ -242,6 +242,31 @@ def summary_by_month_product_branch(wh: Warehouse) -> DataFrame:
     return per_key.select("year", "month", "cod_producto", "cod_sucursal", "units_sold", "sales_amount", "lines")
 
 
+def inventory_by_month(wh: Warehouse) -> DataFrame:
+    """Units bought, units sold and the stock left per product, branch and month with movement.
+
+    Stock starts at 0, so it may turn negative where goods were held before the first purchase.  Both facts are summed per
+    month first; a window then holds one product at one branch, at most one row for each month of the calendar.
+    """
+    month = (F.col("date_key") / 100).cast("int").alias("_month")
+
+    def moved(fact: DataFrame, bought: F.Column, sold: F.Column) -> DataFrame:
+        return fact.select("product_key", "branch_key", month, bought.cast("bigint").alias("bought"), sold.cast("bigint").alias("sold"))
+
+    moves = moved(purchases(wh), F.col("units"), F.lit(0)).unionByName(moved(sales(wh), F.lit(0), F.col("units")))
+    months = moves.groupBy("product_key", "branch_key", "_month").agg(
+        F.sum("bought").alias("units_bought"), F.sum("sold").alias("units_sold")
+    )
+    so_far = Window.partitionBy("product_key", "branch_key").orderBy("_month").rowsBetween(Window.unboundedPreceding, 0)
+    stock = months.withColumn("closing_stock", F.sum(F.col("units_bought") - F.col("units_sold")).over(so_far))
+    stock = stock.join(table(wh, "product").select("product_key", "cod_producto"), "product_key")
+    stock = stock.join(table(wh, "branch").select("branch_key", "cod_sucursal"), "branch_key")
+    return stock.select(
+        "cod_producto", "cod_sucursal", (F.col("_month") / 100).cast("int").alias("year"),
+        (F.col("_month") % 100).alias("month"), "units_bought", "units_sold", "closing_stock",
+    )
+
+
 def write_summary_table(wh: Warehouse, name: str = "sales_summary_month") -> DataFrame:
     """Store the monthly summary partitioned by year and read it back.
 
