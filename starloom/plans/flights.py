@@ -12,6 +12,7 @@ stopped part-way resumes without duplicates or key changes.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -108,10 +109,14 @@ def pair_raw(flights: DataFrame, tickets: DataFrame) -> DataFrame:
 
 def clean_pairs(flights: DataFrame, tickets: DataFrame) -> DataFrame:
     """Cleaned pairs; ``passenger_id`` is lower-cased so case variants are one passenger."""
-    pairs = pair_raw(flights, tickets)
+    return clean_raw_pairs(pair_raw(flights, tickets), ["record_id", "flight_line_no"])
+
+
+def clean_raw_pairs(pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Raw pairs with every value cleaned; the columns in ``keep`` pass unchanged."""
     cleaned = {**flight_cleaning(), **ticket_cleaning()}
     cleaned["passenger_id"] = F.lower(F.col("passenger_id"))
-    return pairs.select("record_id", "flight_line_no", *[e.alias(c) for c, e in cleaned.items()])
+    return pairs.select(*keep, *[e.alias(c) for c, e in cleaned.items()])
 
 
 # -- warehouse tables ------------------------------------------------------
@@ -178,13 +183,13 @@ def table(wh: Warehouse, name: str) -> DataFrame:
 
 
 # -- dimension members -------------------------------------------------------
-def dimension_members(pairs: DataFrame) -> dict[str, DataFrame]:
-    """Candidate members of every flight dimension, from all pairs (rejected ones included)."""
+def dimension_members(pairs: DataFrame, order: str | Column = "flight_line_no") -> dict[str, DataFrame]:
+    """Candidate members of every flight dimension, from all pairs (rejected ones included); the first in ``order`` counts."""
     members = {
         "passenger": first_per_key(
-            pairs, ["passenger_id"], "flight_line_no", ["passenger_gender", "passenger_age", "passenger_nationality"]
+            pairs, ["passenger_id"], order, ["passenger_gender", "passenger_age", "passenger_nationality"]
         ),
-        "airline": first_per_key(pairs, ["airline_code"], "flight_line_no", ["airline_name"]),
+        "airline": first_per_key(pairs, ["airline_code"], order, ["airline_name"]),
         "airport": shared_members(pairs, ["origin_airport", "destination_airport"], "airport_code"),
         "datetime": timestamp_members(pairs, ["booking_datetime", "departure_datetime", "arrival_datetime"]),
     }
@@ -204,13 +209,13 @@ def _store_dimension(wh: Warehouse, name: str, members: DataFrame) -> None:
     wh.append(fresh.select(schema.fieldNames()), name)
 
 
-def store_dimensions(wh: Warehouse, pairs: DataFrame) -> None:
+def store_dimensions(wh: Warehouse, pairs: DataFrame, order: str | Column = "flight_line_no") -> None:
     """Extend all nine dimensions insert-only: stored members keep key and attributes.
 
     The dimensions are independent, so their jobs are submitted concurrently
     and share the cluster instead of queueing one after another.
     """
-    members = dimension_members(pairs)
+    members = dimension_members(pairs, order)
     run_concurrently([lambda n=name, m=frame: _store_dimension(wh, n, m) for name, frame in members.items()])
 
 
@@ -234,22 +239,23 @@ def valid(pairs: DataFrame) -> Column:
     return cond
 
 
-def chosen_pairs(pairs: DataFrame) -> DataFrame:
+def chosen_pairs(pairs: DataFrame, record: Sequence[str] = ("record_id",)) -> DataFrame:
     """One pair per record: the first valid pair by flight line (an aggregation, not a window)."""
-    others = [c for c in pairs.columns if c != "record_id"]
-    return first_per_key(pairs.where(valid(pairs)), ["record_id"], "flight_line_no", others)
+    others = [c for c in pairs.columns if c not in record]
+    return first_per_key(pairs.where(valid(pairs)), list(record), "flight_line_no", others)
 
 
-def reject_reasons(pairs: DataFrame, chosen: DataFrame) -> DataFrame:
+def reject_reasons(pairs: DataFrame, chosen: DataFrame, file: Sequence[str] = ()) -> DataFrame:
     """Pairs not stored, with the NULL mandatory columns (alphabetical) as reasons.
 
     A complete pair that lost to an earlier flight line of its record gets
-    ``['duplicate_record_id']``.
+    ``['duplicate_record_id']``.  ``file`` names the columns that tell files apart whose lines are numbered alike.
     """
-    rest = pairs.join(chosen.select("flight_line_no"), "flight_line_no", "left_anti")
+    line = [*file, "flight_line_no"]
+    rest = pairs.join(chosen.select(line), line, "left_anti")
     missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in MANDATORY]))
     reasons = F.when(F.size(missing) > 0, missing).otherwise(F.array(F.lit("duplicate_record_id")))
-    return rest.select("record_id", "flight_line_no", reasons.alias("reasons"))
+    return rest.select(*file, "record_id", "flight_line_no", reasons.alias("reasons"))
 
 
 # -- the load ------------------------------------------------------------------
@@ -266,7 +272,7 @@ class FlightLoad:
     rejects: DataFrame
 
 
-def resolve_keys(wh: Warehouse, chosen: DataFrame) -> DataFrame:
+def resolve_keys(wh: Warehouse, chosen: DataFrame, columns: Sequence[str] = tuple(FACT_SCHEMA.fieldNames())) -> DataFrame:
     """Replace natural values by surrogate keys; time roles get smart keys without a join."""
     keyed = lookup_keep(chosen, table(wh, "passenger"), {"passenger_id": "passenger_id"}, "passenger_key")
     keyed = lookup_keep(keyed, table(wh, "airline"), {"airline_code": "airline_code"}, "airline_key")
@@ -277,7 +283,7 @@ def resolve_keys(wh: Warehouse, chosen: DataFrame) -> DataFrame:
         keyed = lookup_keep(keyed, table(wh, name), {col: col}, key)
     for role in ("booking", "departure", "arrival"):
         keyed = keyed.withColumn(f"{role}_datetime_key", datetime_key(truncate_to_second(f"{role}_datetime")))
-    return keyed.select(FACT_SCHEMA.fieldNames())
+    return keyed.select(*columns)
 
 
 def load_flights(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.olap import cube_query as browse_cube
 from starloom.plans import flight_reports as fr
-from starloom.plans import flights, quality, retail
+from starloom.plans import flight_deliveries, flights, quality, retail, retail_deliveries
 from starloom.plans import retail_reports as rr
 from starloom.session import apply_recommended_conf, scratch_path
 from starloom.sources.feeds import FLIGHT_FEED_SCHEMA, SALES_FEED_SCHEMA, TICKET_FEED_SCHEMA, read_named_feed
@@ -147,6 +147,22 @@ def sales_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return load_retail(spark, feeds_dir, wh)[1].rejects.select("line_no", "reason")
 
 
+def _deliveries(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{feeds_dir.rstrip('/')}/{name}.parquet")
+
+
+def retail_delivery_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load all deliveries of purchases and sales files; returns what each file added."""
+    wh = fresh_warehouse(spark, "retail-deliveries")
+    return retail_deliveries.load_retail_deliveries(_deliveries(spark, feeds_dir, "retail_deliveries"), wh).report
+
+
+def flight_delivery_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load all deliveries of flight and ticket files; returns the stored tickets."""
+    wh = fresh_warehouse(spark, "flight-deliveries")
+    return flight_deliveries.load_flight_deliveries(_deliveries(spark, feeds_dir, "flight_deliveries"), wh).loaded
+
+
 # -- retail reports ------------------------------------------------------
 def sales_by_year_category(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Sales amount per year and product category."""

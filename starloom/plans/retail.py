@@ -11,6 +11,7 @@ the first check it failed.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,7 +108,7 @@ def _dated(feed: DataFrame) -> DataFrame:
     return feed.withColumn("_date", parsed).withColumn("date_key", date_key("_date").cast("int"))
 
 
-def _broken_date() -> F.Column:
+def broken_date() -> F.Column:
     """True for date text, blanks included, that does not parse even after repair; NULL or empty is no text."""
     text = F.col("fecha")
     parsed = F.try_to_date(repair_characters("fecha", "Z", "2"), FEED_DATE_FORMAT)
@@ -116,22 +117,22 @@ def _broken_date() -> F.Column:
 
 def _checked(feed: DataFrame, widths: dict, numbers: dict[str, str]) -> None:
     """Widths, numbers and dates in one pass over the feed; fail before anything is written."""
-    counts = check_layout(feed, widths, numbers, extra={"bad_dates": F.count_if(_broken_date())})
+    counts = check_layout(feed, widths, numbers, extra={"bad_dates": F.count_if(broken_date())})
     if counts["bad_dates"]:
-        bad = feed.where(_broken_date()).select("line_no", "fecha").limit(5).collect()
+        bad = feed.where(broken_date()).select("line_no", "fecha").limit(5).collect()
         raise BadDateError(f"unparseable dates (line_no, text): {[tuple(r) for r in bad]}")
 
 
-def clean_purchase_lines(feed: DataFrame, check: bool = True) -> DataFrame:
+def clean_purchase_lines(feed: DataFrame, check: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Purchase lines with repaired dates, defaulted supplier codes and measures.
 
     ``Z`` in a date is read as ``2``; a date that still does not parse fails
     the job, as do numbers that do not fit their column.  Units and unit cost lose their sign (a negative entry is an
     error, not a return) and ``amount = units * unit_cost``.  Product, branch
-    and name columns are kept as they are for the dimensions.
+    and name columns are kept as they are for the dimensions, as are those in ``keep``.
     """
     staged = _dated(feed).select(
-        "line_no", "date_key", "fecha",
+        *keep, "line_no", "date_key", "fecha",
         default_blank_code("cod_proveedor", BLANK_SUPPLIER_CODE).alias("cod_proveedor"),
         (F.col("cod_proveedor").isNull() | (F.col("cod_proveedor") == F.lit(""))).alias("supplier_blank"),
         "nombre_proveedor", "cod_producto", "nombre_producto", "marca_producto", "categoria",
@@ -144,10 +145,10 @@ def clean_purchase_lines(feed: DataFrame, check: bool = True) -> DataFrame:
     return staged
 
 
-def clean_sales_lines(feed: DataFrame, check: bool = True) -> DataFrame:
-    """Sales lines with repaired dates and measures; codes pass unchanged."""
+def clean_sales_lines(feed: DataFrame, check: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Sales lines with repaired dates and measures; codes and the columns in ``keep`` pass unchanged."""
     staged = _dated(feed).select(
-        "line_no", "date_key", "fecha",
+        *keep, "line_no", "date_key", "fecha",
         "cod_cliente", "nombre_cliente", "tipo_cliente", "cod_vendedor", "nombre_vendedor",
         "cod_producto", "nombre_producto", "marca_producto", "categoria",
         "cod_sucursal", "nombre_sucursal", "region", "departamento",
@@ -166,33 +167,33 @@ SALES_CLEAN_COLUMNS = [
 
 
 # -- dimensions -----------------------------------------------------------
-def product_members(lines: DataFrame) -> DataFrame:
-    return first_per_key(lines, ["cod_producto"], "line_no", ["nombre_producto", "marca_producto", "categoria"])
+def product_members(lines: DataFrame, order: str | F.Column = "line_no") -> DataFrame:
+    return first_per_key(lines, ["cod_producto"], order, ["nombre_producto", "marca_producto", "categoria"])
 
 
-def branch_members(lines: DataFrame) -> DataFrame:
-    return first_per_key(lines, ["cod_sucursal"], "line_no", ["nombre_sucursal", "departamento", "region"])
+def branch_members(lines: DataFrame, order: str | F.Column = "line_no") -> DataFrame:
+    return first_per_key(lines, ["cod_sucursal"], order, ["nombre_sucursal", "departamento", "region"])
 
 
-def supplier_members(lines: DataFrame) -> DataFrame:
+def supplier_members(lines: DataFrame, order: str | F.Column = "line_no") -> DataFrame:
     """Suppliers by defaulted code.
 
     The blank-code member takes the name of the first line that carries
     ``P0000`` literally, and is named ``UNKNOWN`` when no line does.
     """
-    literal = first_per_key(lines.where(~F.col("supplier_blank")), ["cod_proveedor"], "line_no", ["nombre_proveedor"])
+    literal = first_per_key(lines.where(~F.col("supplier_blank")), ["cod_proveedor"], order, ["nombre_proveedor"])
     codes = lines.select("cod_proveedor").distinct()
     blank = F.col("cod_proveedor") == F.lit(BLANK_SUPPLIER_CODE)
     name = F.when(blank, F.coalesce(F.col("nombre_proveedor"), F.lit(BLANK_SUPPLIER_NAME))).otherwise(F.col("nombre_proveedor"))
     return codes.join(literal, "cod_proveedor", "left").select("cod_proveedor", name.alias("nombre_proveedor"))
 
 
-def customer_members(lines: DataFrame) -> DataFrame:
-    return first_per_key(lines, ["cod_cliente"], "line_no", ["nombre_cliente", "tipo_cliente"])
+def customer_members(lines: DataFrame, order: str | F.Column = "line_no") -> DataFrame:
+    return first_per_key(lines, ["cod_cliente"], order, ["nombre_cliente", "tipo_cliente"])
 
 
-def seller_members(lines: DataFrame) -> DataFrame:
-    return first_per_key(lines, ["cod_vendedor"], "line_no", ["nombre_vendedor"])
+def seller_members(lines: DataFrame, order: str | F.Column = "line_no") -> DataFrame:
+    return first_per_key(lines, ["cod_vendedor"], order, ["nombre_vendedor"])
 
 
 # -- loads ----------------------------------------------------------------
@@ -219,7 +220,7 @@ def store_dimension(wh: Warehouse, name: str, members: DataFrame, natural_key: s
     return wh.read(name, schema)
 
 
-def _calendar_flag(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+def flag_calendar_days(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     days = F.broadcast(calendar.select("date_key", F.lit(True).alias("_in_calendar")))
     return lines.join(days, "date_key", "left")
 
@@ -256,7 +257,7 @@ def load_purchases(feed: DataFrame, wh: Warehouse) -> RetailLoad:
     keyed = lookup_keep(lines, product, {"cod_producto": "cod_producto"}, "product_key")
     keyed = lookup_keep(keyed, branch, {"cod_sucursal": "cod_sucursal"}, "branch_key")
     keyed = lookup_keep(keyed, supplier, {"cod_proveedor": "cod_proveedor"}, "supplier_key")
-    keyed = _calendar_flag(keyed, calendar)
+    keyed = flag_calendar_days(keyed, calendar)
     reason = (
         F.when(F.col("product_key").isNull(), F.lit("unknown_product"))
         .when(F.col("branch_key").isNull(), F.lit("unknown_branch"))
@@ -298,7 +299,7 @@ def load_sales(feed: DataFrame, wh: Warehouse, staging: str = "sales_staging") -
     keyed = lookup_keep(keyed, branch, {"cod_sucursal": "cod_sucursal"}, "branch_key")
     keyed = lookup_keep(keyed, customer, {"cod_cliente": "cod_cliente"}, "customer_key")
     keyed = lookup_keep(keyed, seller, {"cod_vendedor": "cod_vendedor"}, "seller_key")
-    keyed = _calendar_flag(keyed, calendar)
+    keyed = flag_calendar_days(keyed, calendar)
     reason = (
         F.when(F.col("branch_key").isNull(), F.lit("unknown_branch"))
         .when(F.col("customer_key").isNull(), F.lit("unknown_customer"))

@@ -55,16 +55,18 @@ class Warehouse:
         return reader.parquet(self.path(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        self._write(df, name, "overwrite", partition_by)
 
     def append(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        self._write(df, name, "append", partition_by)
+
+    def _write(self, df: DataFrame, name: str, mode: str, partition_by: tuple[str, ...]) -> None:
+        if not partition_by:
+            df.write.mode(mode).parquet(self.path(name))
+            return
+        # Rows of one folder meet before the write, or every task would add a small file to every folder; adaptive
+        # execution splits folders that are too large for one task.
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(self.path(name))
 
     def truncate(self, name: str, schema: T.StructType) -> None:
         """Empty a table while keeping it readable with its schema."""
