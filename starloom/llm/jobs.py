@@ -43,11 +43,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and which ones exceed a context of 4,096."""
     docs = read_table(spark, tables_dir, "documents")
-    counted = docs.select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-        token_counts.token_count(F.col("text"), tokenizer_file("piece_bpe_32k.model")).alias("n_tokens"),
-    )
+    sized = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
+    counted = token_counts.count_tokens(sized, "text", tokenizer_file("piece_bpe_32k.model"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
 
 

@@ -196,13 +196,20 @@ def test_archives_give_back_every_page_and_repeat_exactly(spark):
 
 
 @needs_tokenizers
-def test_pieces_are_counted_as_the_library_encodes_them(rows):
+@pytest.mark.parametrize("frequent_share", [2.0**-20, 0.002, 1.0])
+def test_pieces_are_counted_as_the_library_encodes_them(spark, rows, frequent_share):
     import sentencepiece
 
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     library, rng = sentencepiece.SentencePieceProcessor(model_file=model), random.Random(2)
     texts = [t for _, t in rows] + ["".join(rng.choices(" \n\tabcé▁.<s>", k=rng.randint(0, 30))) for _ in range(2000)]
-    assert token_counts.count_batch(pa.array(texts), model).to_pylist() == [len(library.encode(t or "")) for t in texts]
+    table = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)] + [(None, 1, "ab"), (None, 1, "ab")], "id long, row long, text string")
+    got = token_counts.count_tokens(table, "text", model, frequent_share)
+    assert got.columns == ["id", "row", "n_tokens"]
+    counts = [(r.id, r.n_tokens) for r in got.collect()]
+    assert sorted(c for c in counts if c[0] is not None) == [(i, len(library.encode(t or ""))) for i, t in enumerate(texts)]
+    assert [n for i, n in counts if i is None] == [len(library.encode("ab"))] * 2
+    assert token_counts.count_tokens(table.limit(0), "text", model, frequent_share).count() == 0
 
 
 @needs_tokenizers
