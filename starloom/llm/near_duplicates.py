@@ -14,6 +14,10 @@ no link:
    order, with enough left after the shared shingle to reach the overlap, are
    checked against the other orders, and what remains is compared in full.
 
+Before two texts are compared in full, their shingles' counts in a few bins are.
+These differ by no more than the sets do, so the check saves moving texts that
+cannot link and drops no link.
+
 How rare a shingle is comes from a fixed-size table of counts over all
 documents; it steers the work and never the result.
 
@@ -42,6 +46,8 @@ LEAST = 90
 MEETINGS = 4
 #: Global orders that the second step intersects.
 ORDERS = 3
+#: Bins in which a text's shingles are counted, modulo 256.
+BINS = 128
 
 _VALUES = byte_values(SPACES, lower=True)
 _TOKEN_BITS = np.uint64(48)
@@ -91,14 +97,18 @@ def _ordered(docs: np.ndarray, tokens: np.ndarray, levels: np.ndarray | None, se
     return np.argsort((docs.astype(np.uint64) << _TOKEN_BITS) | rank)
 
 
-SUMMARY = "struct<n:bigint,text_id:bigint,typical:double," + ",".join(f"meet{k}:bigint" for k in range(MEETINGS)) + ">"
+SUMMARY = "struct<n:bigint,text_id:bigint,typical:double," + ",".join(f"meet{k}:bigint" for k in range(MEETINGS)) + ",bins:binary>"
 
 
 def summarise(text: Column, levels) -> Column:
-    """Per text: the size of its set, a number for the set, how frequent its shingles are, and where it meets others."""
+    """Per text: the size of its set, a number for the set, how frequent its shingles are, where it meets others, and its bins."""
+
+    def binned(docs: np.ndarray, tokens: np.ndarray, n: int) -> np.ndarray:
+        places = docs * BINS + (_shuffled(tokens, 200) >> np.uint64(40)).astype(np.int64) % BINS
+        return np.bincount(places, minlength=n * BINS).astype(np.uint8)
 
     def batch(texts: pa.Array) -> pa.Array:
-        columns = [[] for _ in range(3 + MEETINGS)]
+        columns, bins = [[] for _ in range(3 + MEETINGS)], [np.zeros(0, np.uint8)]
         for block in blocks(texts):
             docs, tokens = shingle_sets(block)
             n = np.bincount(docs, minlength=block.n)
@@ -113,22 +123,36 @@ def summarise(text: Column, levels) -> Column:
                     ids[1 + k][full] = np.minimum.reduceat(shuffled, starts)
             for column, values in zip(columns, [n.astype(np.int64), ids[0].view(np.int64), typical, *(x.view(np.int64) for x in ids[1:])]):
                 column.append(values)
+            bins.append(binned(docs, tokens, block.n))
         kinds = [np.int64, np.int64, np.float64, *[np.int64] * MEETINGS]
         names = ["n", "text_id", "typical", *(f"meet{k}" for k in range(MEETINGS))]
-        return pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, k), *c])) for k, c in zip(kinds, columns)], names)
+        arrays = [pa.array(np.concatenate([np.zeros(0, k), *c])) for k, c in zip(kinds, columns)]
+        bins = pa.FixedSizeBinaryArray.from_buffers(pa.binary(BINS), len(texts), [None, pa.py_buffer(np.concatenate(bins))])
+        return pa.StructArray.from_arrays([*arrays, bins.cast(pa.binary())], [*names, "bins"])
 
     return F.arrow_udf(batch, SUMMARY).asNondeterministic()(text)
 
 
-def prefixes(text: Column, levels) -> Column:
-    """The first shingles of each text under every global order: whole numbers for the first order, half for the others."""
+def may_link(bins_a: Column, bins_b: Column, n_a: Column, n_b: Column) -> Column:
+    """Whether two sets, by their counts in bins, can overlap enough; never false for sets that do."""
+
+    def apart(a: pa.Array, b: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, BINS) for x in (a, b))
+        # Counts are kept modulo 256, so the shorter way round is the least that they can differ by.
+        return pa.array(np.minimum(a - b, b - a).sum(axis=1, dtype=np.int64))
+
+    return (100 + LEAST) * F.arrow_udf(apart, "bigint")(bins_a, bins_b) <= (100 - LEAST) * (n_a + n_b)
+
+
+def prefixes(text: Column, levels, orders: range) -> Column:
+    """The first shingles of each text under some of the global orders: whole numbers for the first order, half for the others."""
 
     def lists(values: list[np.ndarray], counts: np.ndarray, kind: pa.DataType) -> pa.Array:
         offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values), kind))
 
     def batch(texts: pa.Array) -> pa.Array:
-        found, counts = [[np.zeros(0, np.int64 if k == 0 else np.int32)] for k in range(ORDERS)], [np.zeros(0, np.int64)]
+        found, counts = [[np.zeros(0, np.int64 if k == 0 else np.int32)] for k in orders], [np.zeros(0, np.int64)]
         for block in blocks(texts):
             docs, tokens = shingle_sets(block)
             n = np.bincount(docs, minlength=block.n)
@@ -136,15 +160,15 @@ def prefixes(text: Column, levels) -> Column:
             nth = np.arange(len(docs)) - np.repeat(np.cumsum(n) - n, n)
             early = nth < np.repeat(first, n)
             counts.append(first)
-            for k in range(ORDERS):
+            for k, lists_k in zip(orders, found):
                 chosen = tokens[_ordered(docs, tokens, levels.value, k)[early]]
-                found[k].append(chosen.astype(np.int64) if k == 0 else (chosen & np.uint64(0x7FFFFFFF)).astype(np.int32))
+                lists_k.append(chosen.astype(np.int64) if k == 0 else (chosen & np.uint64(0x7FFFFFFF)).astype(np.int32))
         n = np.concatenate(counts)
         return pa.StructArray.from_arrays(
-            [lists(v, n, pa.int64() if k == 0 else pa.int32()) for k, v in enumerate(found)], [f"order{k}" for k in range(ORDERS)]
+            [lists(v, n, pa.int64() if k == 0 else pa.int32()) for k, v in zip(orders, found)], [f"order{k}" for k in orders]
         )
 
-    kind = "struct<" + ",".join(f"order{k}:array<{'bigint' if k == 0 else 'int'}>" for k in range(ORDERS)) + ">"
+    kind = "struct<" + ",".join(f"order{k}:array<{'bigint' if k == 0 else 'int'}>" for k in orders) + ">"
     return F.arrow_udf(batch, kind).asNondeterministic()(text)
 
 
@@ -171,18 +195,30 @@ def linked(left: Column, right: Column) -> Column:
     return F.arrow_udf(batch, "boolean").asNondeterministic()(left, right)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """The pairs ``a``, ``b`` of text numbers that link; only documents that stand for a text in a pair are read and moved."""
-    placed = pairs.select("a", "b")
+def _placed(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of text numbers that may link, with the documents that stand for both texts."""
     for side in ("a", "b"):
-        placed = placed.join(texts.select(F.col("text_id").alias(side), F.col("document").alias(f"document_{side}")), side)
-    placed = written(placed, "placed")
+        pairs = pairs.join(texts.select(F.col("text_id").alias(side), F.col("document").alias(f"document_{side}")), side)
+    for side in ("a", "b"):
+        binned = members.select(F.col("document").alias(f"document_{side}"), F.col("n").alias(f"n_{side}"), F.col("bins").alias(f"bins_{side}"))
+        pairs = pairs.join(binned, f"document_{side}")
+    possible = may_link(F.col("bins_a"), F.col("bins_b"), F.col("n_a"), F.col("n_b"))
+    return written(pairs.where(possible).select("a", "b", "document_a", "document_b"), "placed")
+
+
+def _only_placed(docs: DataFrame, placed: DataFrame, doc_id: str) -> DataFrame:
+    """``docs`` without most of those that are in no pair, told by a table of fixed size."""
     slot = lambda column: F.pmod(F.xxhash64(column), F.lit(SLOTS))
     ends = placed.select(F.explode(F.array(slot("document_a"), slot("document_b"))))
     table = slot_counts(ends, lambda batch: iter([batch.column(0).to_numpy()])) > 0
     is_placed = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
     maybe = F.arrow_udf(lambda slots: pa.array(np.unpackbits(is_placed.value).astype(bool)[slots.to_numpy()]), "boolean")
-    read = docs.where(F.col(doc_id).isNotNull() & maybe(slot(doc_id)))
+    return docs.where(F.col(doc_id).isNotNull() & maybe(slot(doc_id)))
+
+
+def _verified(placed: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The pairs that link; only documents that stand for a text in a pair are read and moved."""
+    read = _only_placed(docs, placed, doc_id)
     for side in ("a", "b"):
         placed = placed.join(read.select(F.col(doc_id).alias(f"document_{side}"), F.col(text).alias(f"words_{side}")), f"document_{side}")
     return placed.where(linked(F.col("words_a"), F.col("words_b"))).select("a", "b").distinct()
@@ -204,8 +240,8 @@ def _meetings(texts: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(docs: DataFrame, texts: DataFrame, groups: DataFrame, levels, doc_id: str, text: str) -> DataFrame:
-    """Pairs from different groups that share an early shingle under every order."""
+def _candidates(docs: DataFrame, texts: DataFrame, members: DataFrame, groups: DataFrame, levels, doc_id: str, text: str) -> DataFrame:
+    """Pairs from different groups, placed, that share an early shingle under every order."""
     sized = groups.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
     placed = (
         texts.select("text_id", "n", F.col("document").alias("_document"))
@@ -214,7 +250,7 @@ def _candidates(docs: DataFrame, texts: DataFrame, groups: DataFrame, levels, do
         .join(sized, "root", "left")
         .withColumn("members", F.coalesce("members", F.lit(0)))
     )
-    early = docs.select(F.col(doc_id).alias("_document"), prefixes(F.col(text), levels).alias("early"))
+    early = docs.select(F.col(doc_id).alias("_document"), prefixes(F.col(text), levels, range(1)).alias("early"))
     early = written(early.join(placed, "_document").select("text_id", "n", "root", "members", "early.*"), "early")
 
     postings = early.select("text_id", "n", "root", "members", F.posexplode("order0").alias("place", "shingle"))
@@ -230,14 +266,16 @@ def _candidates(docs: DataFrame, texts: DataFrame, groups: DataFrame, levels, do
     enough = (100 + LEAST) * F.least("left_a", "left_b") >= LEAST * (F.col("n_a") + F.col("n_b"))
     once = (F.col("root_b") == F.col("largest")) | (F.col("text_id_a") < F.col("text_id_b"))
     pairs = few.join(every, "shingle").where((F.col("root_a") != F.col("root_b")) & once & _sizes_match(F.col("n_a"), F.col("n_b")) & enough)
-    pairs = written(pairs.select(F.col("text_id_a").alias("a"), F.col("text_id_b").alias("b")).distinct(), "pairs")
+    pairs = _placed(written(pairs.select(F.col("text_id_a").alias("a"), F.col("text_id_b").alias("b")).distinct(), "pairs"), texts, members)
 
-    others = [f"order{k}" for k in range(1, ORDERS)]
+    others = range(1, ORDERS)
+    lists = _only_placed(docs, pairs, doc_id).select(F.col(doc_id).alias("_document"), prefixes(F.col(text), levels, others).alias("early"))
+    lists = written(lists, "orders")
     for side in ("a", "b"):
-        pairs = pairs.join(early.select(F.col("text_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in others]), side)
-    for c in others:
-        pairs = pairs.where(F.arrays_overlap(f"{c}_a", f"{c}_b"))
-    return written(pairs.select("a", "b"), "pairs")
+        pairs = pairs.join(lists.select(F.col("_document").alias(f"document_{side}"), F.col("early").alias(f"early_{side}")), f"document_{side}")
+    for k in others:
+        pairs = pairs.where(F.arrays_overlap(f"early_a.order{k}", f"early_b.order{k}"))
+    return written(pairs.select("a", "b", "document_a", "document_b").distinct(), "pairs")
 
 
 def group_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -246,11 +284,11 @@ def group_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, text))
     members = written(docs.select(doc_id, summarise(F.col(text), levels).alias("s")).select(F.col(doc_id).alias("document"), "s.*"), "members")
     texts = written(
-        members.where(F.col("n") > 0).groupBy("text_id").agg(*[F.min(c).alias(c) for c in members.columns if c != "text_id"]), "texts"
+        members.where(F.col("n") > 0).groupBy("text_id").agg(*[F.min(c).alias(c) for c in members.columns if c not in ("text_id", "bins")]), "texts"
     )
-    links = written(_verified(written(_meetings(texts), "pairs"), docs, texts, doc_id, text), "links")
+    links = written(_verified(_placed(written(_meetings(texts), "pairs"), texts, members), docs, doc_id, text), "links")
     groups = components(links)
-    more = _verified(_candidates(docs, texts, groups, levels, doc_id, text), docs, texts, doc_id, text)
+    more = _verified(_candidates(docs, texts, members, groups, levels, doc_id, text), docs, doc_id, text)
     groups = components(written(links.unionByName(more), "links"))
 
     roots = texts.select("text_id", "document").join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
