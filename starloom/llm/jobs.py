@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import decontamination, language, licences, mixing, near_duplicates, quality, scoring, token_counts, token_files, warc
-from starloom.llm.storage import written
+from starloom.llm.storage import bound_batches, written
 from starloom.session import scratch_path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

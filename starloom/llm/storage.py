@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import scratch_path
 
 
+#: Bytes of texts that a Python worker gets at once.  Spark limits rows alone by default, and texts can be very long.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in small batches for the rest of the session, so that their memory does not depend on text length."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
     Later steps then read files instead of repeating the work, also after an
     executor is lost.
     """
+    bound_batches(df.sparkSession)
     path = scratch_path(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

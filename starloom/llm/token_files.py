@@ -29,7 +29,7 @@ PAGE_BYTES = 256 << 10
 LETTER, NUMBER, OTHER, SPACE, UNSEEN = range(5)
 #: English endings that the pre-tokenizer cuts off together with their apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
-_MAX_CACHED_IDS = 1 << 23
+_MAX_CACHED_IDS = 1 << 22
 
 
 def byte_alphabet() -> np.ndarray:
@@ -50,7 +50,7 @@ class BlockEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kinds = np.full(0x110000, UNSEEN, np.uint8)
-        self.memo = Memo(1 << 22)
+        self.memo = Memo(1 << 20)
         self.alphabet = byte_alphabet()
         self._forget()
 

@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays.
 
 A task reads its documents in Arrow batches.  ``blocks`` cuts a batch into runs
-of whole documents of about a megabyte, and ``Words`` finds every word of such a
+of whole documents of about half a megabyte, and ``Words`` finds every word of such a
 run with array operations: where it starts and ends, which document it is in,
 and a 64-bit hash that equal words share.  Hashes of runs of words, lines or
 shingles are built from these without making a string per word.
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 #: Document numbers within a block fit 16 bits.
 BLOCK_DOCS = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
