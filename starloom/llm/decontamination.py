@@ -82,18 +82,17 @@ class SuffixArray:
         group = np.cumsum(new)
         sorted_words = 2
         while sorted_words < depth:
-            # Only suffixes that still tie, and go on, are sorted further: by the rank of what follows.
+            # Only suffixes that still tie are sorted further: by the rank of what follows, those that end here first.
             tied = np.flatnonzero(~(new & np.append(new[1:], True)))
-            tied = tied[self.order[tied] + sorted_words < self.ends[self.order[tied]]]
             if not len(tied):
                 break
             rank = np.empty(n, np.int64)
             rank[self.order] = group
             at = self.order[tied]
-            key = (group[tied] << 32) | rank[at + sorted_words]
+            after = at + sorted_words
+            key = (group[tied] << 32) | np.where(after < self.ends[at], rank[np.minimum(after, n - 1)], 0)
             again = np.argsort(key)
             self.order[tied], key = at[again], key[again]
-            # Suffixes that ended keep the front of their group, where the end of a text sorts.
             starts = np.append(True, key[1:] != key[:-1])
             new[tied[starts]] = True
             group = np.maximum.accumulate(np.where(new, np.arange(1, n + 1), 0))

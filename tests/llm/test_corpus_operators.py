@@ -112,6 +112,16 @@ def test_benchmark_passages_are_found_verbatim(spark, docs, rows, nothing):
     assert nothing.select(decontamination.find_matches(F.col("text"), test)).collect() == []
 
 
+def test_benchmark_passages_are_found_among_texts_that_break_off():
+    passage = [f"w{k}" for k in range(30)]
+    cuts = [(a, b) for a in range(0, 18, 2) for b in range(a + 1, 31)] * 3
+    random.Random(7).shuffle(cuts)
+    test = decontamination.TestItems.of(["1"], pa.array([" ".join(passage)]))
+    found = decontamination.match_batch(pa.array([" ".join(passage[a:b]) for a, b in cuts]), [test]).to_pylist()
+    expected = [b - a if b - a >= 13 else 0 for a, b in cuts]
+    assert [(r["n_hit"], r["longest"]) for r in found] == [(n, n) for n in expected]
+
+
 def test_language_is_told_on_held_out_texts(spark, nothing):
     rng = random.Random(9)
     syllables = {"aa": ["ka", "ro", "mi"], "bb": ["sch", "ung", "ei"], "cc": ["tion", "ou", "é"]}
