@@ -207,13 +207,10 @@ def _placed(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame
 
 
 def _only_placed(docs: DataFrame, placed: DataFrame, doc_id: str) -> DataFrame:
-    """``docs`` without most of those that are in no pair, told by a table of fixed size."""
+    """``docs`` without most of those that are in no pair; what is broadcast has at most ``SLOTS`` numbers."""
     slot = lambda column: F.pmod(F.xxhash64(column), F.lit(SLOTS))
-    ends = placed.select(F.explode(F.array(slot("document_a"), slot("document_b"))))
-    table = slot_counts(ends, lambda batch: iter([batch.column(0).to_numpy()])) > 0
-    is_placed = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
-    maybe = F.arrow_udf(lambda slots: pa.array(np.unpackbits(is_placed.value).astype(bool)[slots.to_numpy()]), "boolean")
-    return docs.where(F.col(doc_id).isNotNull() & maybe(slot(doc_id)))
+    slots = placed.select(F.explode(F.array(slot("document_a"), slot("document_b"))).alias("_slot")).distinct()
+    return docs.where(F.col(doc_id).isNotNull()).join(F.broadcast(slots), slot(doc_id) == F.col("_slot"), "left_semi")
 
 
 def _verified(placed: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
