@@ -1,19 +1,22 @@
-"""Score texts with a language model held in a log-frequency Bloom filter.
+"""Score texts with a language model whose frequent pairs are held in a log-frequency Bloom filter.
 
 The model gives each token a probability after the token before it.  Pairs of
 words seen often enough have one of their own, from their count; what is left
 after a word is shared out among all other tokens by how frequent they are, so
 that the probabilities after each word add up to one, but for rounding.
 
-Every training text is counted.  Pair counts are rounded down to powers of the
+Every training text is counted, and every pair seen at least ``LEAST_PAIR_COUNT``
+times has a probability of its own, however large the corpus is.  Pair counts are rounded down to powers of the
 square root of two, and a pair of level q is put into the filter q times, once
 with each level up to q.  A worker finds the level again by asking for one level
 after the other until one is missing.
 
 What is sent to the workers has a fixed bound for any corpus: only words above
-``WORD_SHARE`` of all tokens are listed, and only pairs above ``PAIR_SHARE`` are
-in the filter, so there are at most one million words and eight million pairs.
-Counts of all other words are joined to the texts that hold them.
+``WORD_SHARE`` of all tokens are listed, and only pairs of them above
+``PAIR_SHARE`` are in the filter, so there are at most one million words and
+eight million pairs.  All other words and pairs stand in a table that grows with
+the corpus, and are joined to the texts that hold them.  None of them is frequent,
+so the join spreads evenly.
 
 A null text is an empty one: its only token is the end.  With no training text
 every token is unknown and has a probability of 1.  Repeated rows are counted
@@ -75,10 +78,44 @@ def _count(docs: DataFrame, keys_of) -> DataFrame:
     return docs.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def pair_hashes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + after)
+
+
+def _before(hashes: np.ndarray) -> np.ndarray:
+    """The token before each one; texts begin after an end."""
+    return np.append(END, hashes)[:-1]
+
+
+def _count_pairs(docs: DataFrame) -> DataFrame:
+    """Total number of each pair of neighbouring tokens in the only column of ``docs``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[np.ndarray] = []
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                kept.append(tokens(block)[0])
+                if sum(map(len, kept)) > 1 << 22:
+                    yield row(kept)
+                    kept = []
+        yield row(kept)
+
+    def row(kept: list[np.ndarray]) -> pa.RecordBatch:
+        after = np.concatenate([np.zeros(0, np.uint64), *kept])
+        before = _before(after)
+        _, first, n = np.unique(pair_hashes(before, after), return_index=True, return_counts=True)
+        columns = [pa.array(x, pa.int64()) for x in (before[first].view(np.int64), after[first].view(np.int64), n)]
+        return pa.RecordBatch.from_arrays(columns, ["before", "after", "n"])
+
+    found = docs.mapInArrow(count, "before bigint, after bigint, n bigint")
+    return found.groupBy("before", "after").agg(F.sum("n").alias("n"))
+
+
 class PairFilter:
-    """A Bloom filter of (pair, level) entries."""
+    """A Bloom filter of (pair, level) entries; no pair in it has a level below ``least``."""
 
-    def __init__(self, entries: int):
+    def __init__(self, entries: int, least: int = 1):
+        self.least = least
         self.size = 1 << max(10, math.ceil(math.log2(max(entries, 1) * BITS_PER_ENTRY)))
         self.bits = np.zeros(self.size // 8, np.uint8)
 
@@ -103,7 +140,7 @@ class PairFilter:
                 held &= (self.bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
             on = on[held]
             found[on] = level
-        return found
+        return np.where(found < self.least, 0, found)
 
 
 @dataclass
@@ -137,48 +174,88 @@ def count_of(level: np.ndarray) -> np.ndarray:
     return 2.0 ** ((level - 1) / 2)
 
 
+def _with_value(pairs: DataFrame, side: str, out: str, values: DataFrame, model: PairModel, listed: np.ndarray) -> DataFrame:
+    """Add the value of each pair's word ``side``: from ``listed`` for listed words, which can be in very many pairs, else by a join."""
+    shared = pairs.sparkSession.sparkContext.broadcast((model, listed))
+
+    def look_up(keys: pa.Array) -> pa.Array:
+        model, listed = shared.value
+        at = model.listed(keys.to_numpy(zero_copy_only=False).view(np.uint64))
+        return pa.array(np.append(listed, 0.0)[at], pa.float64(), mask=at < 0)
+
+    found = pairs.withColumn(out, F.arrow_udf(look_up, "double").asNondeterministic()(side))
+    joined = found.where(F.col(out).isNull()).drop(out).join(values.select(F.col("key").alias(side), F.col("value").alias(out)), side)
+    return found.where(F.col(out).isNotNull()).unionByName(joined)
+
+
+def _numbered(model: PairModel) -> Column:
+    """The number of a pair of listed words in the filter; null for other pairs."""
+
+    def batch(before: pa.Array, after: pa.Array) -> pa.Array:
+        a, b = (model.listed(x.to_numpy(zero_copy_only=False).view(np.uint64)) for x in (before, after))
+        return pa.array((a << 32) | b, pa.int64(), mask=(a < 0) | (b < 0))
+
+    return F.arrow_udf(batch, "bigint").asNondeterministic()("before", "after")
+
+
+def _hashed(before: pa.Array, after: pa.Array) -> pa.Array:
+    a, b = (x.to_numpy(zero_copy_only=False).view(np.uint64) for x in (before, after))
+    return pa.array(pair_hashes(a, b).view(np.int64))
+
+
 def fit(docs: DataFrame, text: str = "text") -> tuple[PairModel, DataFrame]:
-    """Learn from all ``docs``; returns the model and the table of all word counts, ``key`` and ``n``."""
+    """Learn from all ``docs``; returns the model and a table of the words and pairs that are not in it.
+
+    The table holds what each ``key`` adds to a text's ``known`` tokens, ``base`` and ``gain``.
+    """
     texts = docs.select(text)
     counts = written(_count(texts, lambda block: tokens(block)[0].view(np.int64)), "words")
     n, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("n")).first())
-    listed = counts.where(F.col("n") >= WORD_SHARE * n).toArrow()
+    is_listed = F.col("n") >= WORD_SHARE * n
+    listed = counts.where(is_listed).toArrow()
     words, word_counts = listed.column(0).to_numpy().view(np.uint64), listed.column(1).to_numpy()
     order = np.argsort(words)
     model = PairModel(words[order], word_counts[order], np.ones(len(words)), PairFilter(0), n, distinct)
     if not n:
-        return model, counts
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+        return model, counts.select("key", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.lit(0.0).alias("gain"))
 
-    def pairs(block: Block) -> np.ndarray:
-        before, after = _pairs(shared.value, *tokens(block))
-        both = (before >= 0) & (after >= 0)
-        return (before[both] << 32) | after[both]
+    pairs = written(_count_pairs(texts).where(F.col("n") >= LEAST_PAIR_COUNT), "pairs")
+    share = (F.col("n") + 0.5) / F.lit(n + 0.5 * (distinct + 1))
+    own = F.pow(F.lit(2.0), F.floor(2 * F.log2("n") + 1e-9) / 2) - 0.5
+    bare, shares = model, counts.select("key", share.alias("value"))
 
-    frequent = _count(texts, pairs).where(F.col("n") >= max(LEAST_PAIR_COUNT, PAIR_SHARE * n)).toArrow()
-    keys, levels = frequent.column(0).to_numpy(), level_of(frequent.column(1).to_numpy())
-    before, after = keys >> 32, keys & 0xFFFFFFFF
-    own = np.bincount(before, (count_of(levels) - 0.5) / model.counts[before], minlength=len(words))
-    general = np.bincount(before, 10 ** model.general(model.counts[after]), minlength=len(words))
-    model.left = np.maximum(1 - own, 1e-9) / np.maximum(1 - general, 1e-9)
-    model.pairs = PairFilter(int(levels.sum()))
-    model.pairs.add(keys.astype(np.uint64), levels)
-    return model, counts
+    def with_general(pairs: DataFrame) -> DataFrame:
+        return _with_value(pairs, "after", "general", shares, bare, 10 ** bare.general(bare.counts))
 
+    sums = with_general(pairs).groupBy(F.col("before").alias("key")).agg(F.sum(own).alias("own"), F.sum("general").alias("general"))
+    left = F.greatest(1 - F.col("own") / F.col("n"), F.lit(1e-9)) / F.greatest(1 - F.col("general"), F.lit(1e-9))
+    known = written(counts.join(sums, "key", "left").select("key", "n", F.coalesce(left, F.lit(1.0)).alias("left")), "known")
+    listed = known.where(is_listed).select("key", "left").toArrow()
+    lefts = listed.column(1).to_numpy()[np.argsort(listed.column(0).to_numpy().view(np.uint64))]
 
-def _pairs(model: PairModel, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Listed numbers of every token and of the one before it; texts begin after an end."""
-    after = model.listed(hashes)
-    before = np.append(-1, after[:-1])
-    before[np.cumsum(counts) - counts] = model.listed(np.array([END]))[0]
-    return before, after
+    least = math.ceil(max(LEAST_PAIR_COUNT, PAIR_SHARE * n))
+    frequent = pairs.where(F.col("n") >= least).select(_numbered(bare).alias("key"), "n").where("key is not null").toArrow()
+    keys, levels = frequent.column(0).to_numpy(), level_of(frequent.column(1).to_numpy())
+    held = PairFilter(int(levels.sum()), int(level_of(np.array(least))))
+    held.add(keys.astype(np.uint64), levels)
+    model = PairModel(bare.words, bare.counts, lefts, held, n, distinct)
+
+    others = pairs.withColumn("key", _numbered(bare)).where(F.col("key").isNull() | (F.col("n") < least)).drop("key")
+    after_word = known.select("key", F.log10(F.col("n") * F.col("left")).alias("value"))
+    others = _with_value(with_general(others), "before", "before_word", after_word, bare, np.log10(bare.counts * lefts))
+    gain = F.log10(own) - F.col("before_word") - F.log10("general")
+    others = others.select(F.arrow_udf(_hashed, "bigint")("before", "after").alias("key"), F.lit(0).alias("known"), F.lit(0.0).alias("base"), gain.alias("gain"))
+    rare = known.where(~is_listed).select(
+        "key", F.lit(1).alias("known"), (F.log10(share) - F.lit(float(model.general(np.zeros(1))[0]))).alias("base"), F.log10("left").alias("gain")
+    )
+    return model, written(rare.unionByName(others), "unlisted")
 
 
-SCORE = "struct<n_tokens:bigint,n_known:bigint,base:double,gain:double,rare:array<bigint>>"
+SCORE = "struct<n_tokens:bigint,n_known:bigint,base:double,gain:double,others:array<bigint>>"
 
 
 def _score(text: Column, model) -> Column:
-    """Per text: what the listed words and pairs give, and the words whose counts are still to be joined."""
+    """Per text: what the listed words and pairs give, and the other words and pairs, which are still to be joined."""
 
     def batch(texts: pa.Array) -> pa.Array:
         m: PairModel = model.value
@@ -186,9 +263,11 @@ def _score(text: Column, model) -> Column:
         for block in blocks(texts):
             hashes, counts = tokens(block)
             docs = np.repeat(np.arange(block.n), counts)
-            before, after = _pairs(m, hashes, counts)
+            after = m.listed(hashes)
+            before = np.append(m.listed(np.array([END])), after)[:-1]
             known = after >= 0
-            base = np.zeros(len(hashes))
+            # A word that the table does not know either stays at this.
+            base = np.full(len(hashes), m.general(np.zeros(1))[0])
             base[known] = m.general(m.counts[after[known]]) if known.any() else 0
             gain = np.zeros(len(hashes))
             on = np.flatnonzero(before >= 0)
@@ -197,41 +276,44 @@ def _score(text: Column, model) -> Column:
             levels = m.pairs.levels(((before[on] << 32) | after[on]).astype(np.uint64))
             on, levels = on[levels > 0], levels[levels > 0]
             gain[on] = np.log10((count_of(levels) - 0.5) / m.counts[before[on]]) - base[on]
-            rare = np.bincount(docs[~known], minlength=block.n)
+            apart = np.ones(len(hashes), bool)
+            apart[on] = False
+            others = np.concatenate([hashes[~known], pair_hashes(_before(hashes)[apart], hashes[apart])])
+            other_docs = np.concatenate([docs[~known], docs[apart]])
+            n_known, n_others = (np.bincount(x, minlength=block.n) for x in (docs[known], other_docs))
             sums = (np.bincount(docs, x, minlength=block.n) for x in (base, gain))
-            for part, values in zip(parts, (counts, counts - rare, *sums, rare, hashes[~known].view(np.int64))):
+            others = others[np.argsort(other_docs, kind="stable")].view(np.int64)
+            for part, values in zip(parts, (counts, n_known, *sums, n_others, others)):
                 part.append(values)
-        n, known, base, gain, rare, hashes = (np.concatenate(p) for p in parts)
-        offsets = pa.array(np.concatenate([[0], np.cumsum(rare)]).astype(np.int32))
+        n, known, base, gain, sizes, others = (np.concatenate(p) for p in parts)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
         return pa.StructArray.from_arrays(
-            [pa.array(n), pa.array(known), pa.array(base), pa.array(gain), pa.ListArray.from_arrays(offsets, pa.array(hashes))],
-            ["n_tokens", "n_known", "base", "gain", "rare"],
+            [pa.array(n), pa.array(known), pa.array(base), pa.array(gain), pa.ListArray.from_arrays(offsets, pa.array(others))],
+            ["n_tokens", "n_known", "base", "gain", "others"],
         )
 
     return F.arrow_udf(batch, SCORE).asNondeterministic()(text)
 
 
-def score(docs: DataFrame, model: PairModel, counts: DataFrame, text: str = "text", out: str = "lm") -> DataFrame:
+def score(docs: DataFrame, model: PairModel, unlisted: DataFrame, text: str = "text", out: str = "lm") -> DataFrame:
     """Replace ``text`` by a struct ``out``: tokens, known tokens, log10 probability by word counts alone, and by the model."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scored = docs.select(*[c for c in docs.columns if c not in (text, out)], _score(F.col(text), shared).alias(out))
     scored = written(scored.withColumn("_row", F.monotonically_increasing_id()), "scored")
-    unlisted = scored.select("_row", F.explode(f"{out}.rare").alias("key")).join(counts, "key", "left")
-    size = F.lit(model.n + 0.5 * (model.distinct + 1))
-    added = unlisted.groupBy("_row").agg(
-        F.count("n").alias("_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / size)).alias("_base")
-    )
-    base = F.col(f"{out}.base") + F.coalesce("_base", F.lit(0.0))
+    added = scored.select("_row", F.explode(f"{out}.others").alias("key")).join(unlisted, "key").groupBy("_row")
+    added = added.agg(*[F.sum(c).alias(f"_{c}") for c in ("known", "base", "gain")])
+    whole = lambda c: F.coalesce(f"_{c}", F.lit(0))
+    base = F.col(f"{out}.base") + whole("base")
     return (
         scored.join(added, "_row", "left")
         .withColumn(
             out,
             F.struct(
                 F.col(f"{out}.n_tokens").alias("n_tokens"),
-                (F.col(f"{out}.n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
+                (F.col(f"{out}.n_known") + whole("known")).alias("n_known"),
                 base.alias("base"),
-                (base + F.col(f"{out}.gain")).alias("score"),
+                (base + F.col(f"{out}.gain") + whole("gain")).alias("score"),
             ),
         )
-        .drop("_row", "_known", "_base")
+        .drop("_row", "_known", "_base", "_gain")
     )

@@ -150,6 +150,22 @@ def test_scores_are_the_log_probability_of_known_counts(spark, docs, rows, nothi
     assert scoring.score(docs.select("doc_id", "text"), empty, none).count() == len(rows)
 
 
+@pytest.mark.parametrize("word_share, pair_share", [(2.0**-20, 0.002), (0.002, 0.002), (1.0, 1.0)])
+def test_scores_do_not_depend_on_what_is_sent_to_the_workers(docs, monkeypatch, word_share, pair_share):
+    def scores():
+        found = scoring.score(docs.select("doc_id", "text"), *scoring.fit(docs.where("doc_id % 5 <> 1")))
+        return {r.doc_id: tuple(r.lm) for r in found.collect()}
+
+    monkeypatch.setattr(scoring, "BITS_PER_ENTRY", 200)  # so large a filter hardly ever errs
+    expected = scores()
+    monkeypatch.setattr(scoring, "WORD_SHARE", word_share)
+    monkeypatch.setattr(scoring, "PAIR_SHARE", pair_share)
+    got = scores()
+    assert got.keys() == expected.keys()
+    for i, values in expected.items():
+        assert got[i] == pytest.approx(values, rel=1e-6, abs=1e-6)
+
+
 def test_pair_probabilities_after_a_word_add_up_to_one(docs):
     model, _ = scoring.fit(docs)
     everything = np.arange(len(model.words))
