@@ -99,8 +99,8 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The group of near copies that every document belongs to."""
-    return near_duplicates.group_documents(read_table(spark, tables_dir, "documents"))
+    """The group of near copies, by nine tenths of their three-word shingles, that every document belongs to."""
+    return near_duplicates.group_documents(read_table(spark, tables_dir, "documents"), rule=near_duplicates.Rule(shingle=3, least=90))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

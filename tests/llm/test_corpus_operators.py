@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starloom.llm import decontamination, language, licences, mixing, near_duplicates, quality, scoring, token_counts, token_files, warc
 from starloom.session import scratch_path
 
@@ -73,23 +74,32 @@ def test_quality_rules_reject_what_differs_from_its_group(spark):
     assert kept == set(range(600))
 
 
-def test_near_duplicates_match_all_pairs(docs, rows, nothing):
+@pytest.mark.parametrize("shingle, least", [(3, 90), (5, 80)])
+def test_near_duplicates_match_all_pairs(docs, rows, nothing, shingle, least):
     sets, parent = {}, {i: i for i, _ in rows}
     for i, text in rows:
         words = WORD.findall(_lower(text))
-        sets[i] = {tuple(words[k : k + 3]) for k in range(max(1, len(words) - 2))} if words else set()
+        sets[i] = {tuple(words[k : k + shingle]) for k in range(max(1, len(words) - shingle + 1))} if words else set()
 
     def root(i):
         return i if parent[i] == i else root(parent[i])
 
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b]):
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.group_documents(docs).collect()}
+    rule = near_duplicates.Rule(shingle, least)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.group_documents(docs, rule=rule).collect()}
     assert got == {i: (len(sets[i]), root(i)) for i in sets}
-    assert near_duplicates.group_documents(nothing).collect() == []
+    assert near_duplicates.group_documents(nothing, rule=rule).collect() == []
+
+
+def test_the_pipeline_drops_copies_with_some_new_text(spark):
+    words = [f"w{k}" for k in range(100)]
+    texts = [" ".join(words), " ".join(words + [f"new{k}" for k in range(15)]), " ".join(words[::-1])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()} == {0, 2}
 
 
 def test_benchmark_passages_are_found_verbatim(spark, docs, rows, nothing):
