@@ -24,13 +24,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of every group of near copies."""
-    groups = near_duplicates.group_documents(docs)
-    extra = written(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"), "copies")
-    kept = docs.join(extra, "doc_id", "left_anti")
-    # Repeated rows share their id; one of them stays.
-    repeated = kept.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 and doc_id is not null")
-    return kept.select(docs.columns) if repeated.isEmpty() else kept.dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document, that with the smallest id, of every group of near copies.
+
+    Rows are told apart by a number of their own, as ids can be missing or repeated.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.group_documents(rows, "_row")
+    named = groups.join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = named.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    extra = written(groups.select("_row").join(kept, "_row", "left_anti"), "copies")
+    return rows.join(extra, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -102,6 +102,17 @@ def test_the_pipeline_drops_copies_with_some_new_text(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()} == {0, 2}
 
 
+@pytest.mark.parametrize("repeated", [False, True])
+def test_the_pipeline_keeps_one_of_each_text_whatever_the_ids(spark, repeated):
+    texts = [" ".join(f"{c}{k}" for k in range(30)) for c in "abcde"]
+    made = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (3, texts[2]), (None, texts[2]), (8, texts[3])]
+    made += [(8, texts[3]), (8, texts[4])] if repeated else []
+    table = spark.createDataFrame(made, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()]
+    expected = [(None, texts[0]), (None, texts[1]), (3, texts[2]), (8, texts[3])] + [(8, texts[4])] * repeated
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+
+
 def test_benchmark_passages_are_found_verbatim(spark, docs, rows, nothing):
     source = rows[20][1].split(" ")
     items = [(1, " ".join(rows[9][1].split(" ")[:40])), (2, "Two  WORDS!"), (3, None), (None, "one"), (5, "nowhere to be found"), (6, " ".join(source[2:20]))]
