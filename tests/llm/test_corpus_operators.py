@@ -199,18 +199,35 @@ def test_pair_probabilities_after_a_word_add_up_to_one(docs):
         assert total == pytest.approx(1, abs=0.05)
 
 
-def test_raking_meets_every_margin():
-    totals = np.random.default_rng(1).integers(1, 100, (3, 2, 4)).astype(float)
-    targets = [np.array([0.5, 0.3, 0.2]), np.array([0.6, 0.4]), np.array([0.1, 0.2, 0.3, 0.4])]
-    fitted = totals * mixing.rake(totals, targets) / totals.sum()
+def _targets(spark, shares):
+    return {name: spark.createDataFrame(list(of.items()), "value string, share double") for name, of in shares.items()}
+
+
+def test_raking_meets_every_margin(spark):
+    totals = np.random.default_rng(1).integers(1, 100, (3, 2, 4))
+    targets = [[0.5, 0.3, 0.2], [0.6, 0.4], [0.1, 0.2, 0.3, 0.4]]
+    cells = spark.createDataFrame([(*map(str, at), int(n)) for at, n in np.ndenumerate(totals)], "a string, b string, c string, n long")
+    tables = _targets(spark, {k: {str(i): x for i, x in enumerate(t)} for k, t in zip("abc", targets)})
+    fitted = np.zeros(totals.shape)
+    for r in mixing.rake(cells, tables).collect():
+        fitted[int(r.a), int(r.b), int(r.c)] = r.n * r.weight / totals.sum()
     for axis, target in enumerate(targets):
-        assert fitted.sum(tuple({0, 1, 2} - {axis})) == pytest.approx(target)
+        assert fitted.sum(tuple({0, 1, 2} - {axis})) == pytest.approx(np.array(target))
+
+
+def test_every_small_source_has_a_target_of_its_own(spark):
+    made = [(i, f"text {i}", f"s{k}") for i, k in enumerate(k for k in range(80) for _ in range(10 + k))]
+    table = spark.createDataFrame(made, "doc_id long, text string, source string")
+    kept = mixing.sample(table, mixing.flattened_targets(table, {"source": 0.5}, F.lit(1)), F.lit(1))
+    found = {r.source: r.p for r in kept.select("source", F.col("mixing.probability").alias("p")).distinct().collect()}
+    assert len(found) == 80
+    assert found == {f"s{k}": pytest.approx((10 / (10 + k)) ** 0.5) for k in range(80)}
 
 
 def test_the_sample_moves_towards_its_targets(spark, nothing):
     made = [(i, f"text {i}", "big" if i % 10 else "small", "en") for i in range(20_000)]
     table = spark.createDataFrame(made, "doc_id long, text string, source string, lang string")
-    targets = {"source": {"big": 0.5, "small": 0.5}, "lang": {"en": 1.0}}
+    targets = _targets(spark, {"source": {"big": 0.5, "small": 0.5}, "lang": {"en": 1.0}})
     kept = mixing.sample(table, targets, F.lit(2))
     shares = {r.source: r["count"] for r in kept.groupBy("source").count().collect()}
     assert shares["small"] == 2000 and shares["big"] == pytest.approx(2000, rel=0.1)
