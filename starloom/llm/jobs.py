@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, language, licences, mixing, near_duplicates, quality, scoring, token_counts, token_files, warc
+from starloom.llm import decontamination, language, licences, mixing, near_duplicates, neighbours, quality, scoring, token_counts, token_files, warc
 from starloom.llm.storage import bound_batches, written
 from starloom.session import scratch_path
 
@@ -131,3 +131,10 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     docs = read_table(spark, tables_dir, "documents")
     return licences.find_licences(docs, licences.fit(spark, docs))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, to every twentieth one."""
+    vectors = neighbours.usable_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    found = neighbours.nearest(neighbours.build_index(vectors), vectors.where(F.col("id") % 20 == 0))
+    return found.withColumnRenamed("id", "vec_id")
