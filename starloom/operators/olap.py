@@ -181,10 +181,35 @@ class Measure:
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact table and the dimensions its foreign keys point to (role -> (dimension, column))."""
+    """A fact table and the dimensions its foreign keys point to (role -> (dimension, column)).
+
+    ``partitions`` names the columns that the table is stored by and the attributes they repeat (``role.attribute`` -> column);
+    a slicer on the role then reads only the folders that its members name.
+    """
 
     name: str
     links: Mapping[str, tuple[str, str]]
+    partitions: Mapping[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Summary:
+    """A stored table that holds a fact summed at a coarser grain.
+
+    It keeps the fact's column names for measures and for the foreign keys of the roles in ``attributes``, which lists what
+    can still be asked about each.  ``lines`` counts the fact rows behind a row; ``rows`` is the size to choose by.
+    """
+
+    table: str
+    fact: str
+    attributes: Mapping[str, tuple[str, ...]]
+    columns: tuple[str, ...]
+    rows: int
+    lines: str = "lines"
+
+    def covers(self, measures: Sequence[Measure], references: Sequence[str]) -> bool:
+        asked = [_split_attr(ref) for ref in references]
+        return all(m.column is None or m.column in self.columns for m in measures) and all(a in self.attributes.get(role, ()) for role, a in asked)
 
 
 @dataclass
@@ -195,6 +220,7 @@ class StarModel:
     facts: Mapping[str, Fact]
     measures: Mapping[str, Measure]
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    summaries: Sequence[Summary] = ()
 
     def table(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -222,29 +248,43 @@ def _fact_result(
     for role in roles:
         if role not in fact.links:
             raise UnrelatedDimensionError(f"fact {fact.name!r} has no link to {role!r}")
-    fks = sorted({fact.links[r][1] for r in roles})
+    fitting = [x for x in model.summaries if x.fact == fact.name and x.covers(measures, [*attributes, *filters])]
+    summary = min(fitting, key=lambda x: x.rows, default=None)
+    rows = _sliced(model, fact, model.table(summary.table if summary else fact.name), filters)
     partial = []
     for m in measures:
         if m.function == "sum":
             partial.append(F.sum(m.column).alias(m.name))
         elif m.function == "count":
-            partial.append(F.count(F.lit(1)).alias(m.name))
+            partial.append((F.sum(summary.lines) if summary else F.count(F.lit(1))).alias(m.name))
         else:
             raise ValueError(f"measure {m.name!r}: unsupported function {m.function!r}")
-    pre = model.table(fact.name).groupBy(*fks).agg(*partial)
-    for role in sorted(roles):
+    shown = sorted({_split_attr(a)[0] for a in attributes})
+    pre = rows.groupBy(*sorted({fact.links[r][1] for r in shown})).agg(*partial)
+    for role in shown:
         dim_name, fk = fact.links[role]
         dim = model.dimensions[dim_name]
-        wanted = sorted({_split_attr(a)[1] for a in list(attributes) + list(filters) if _split_attr(a)[0] == role})
+        wanted = sorted({_split_attr(a)[1] for a in attributes if _split_attr(a)[0] == role})
         members = model.table(dim_name).select(F.col(dim.key).alias(fk), *[F.col(a).alias(f"{role}.{a}") for a in wanted])
-        for ref, values in filters.items():
-            r, a = _split_attr(ref)
-            if r == role:
-                members = members.where(F.col(f"`{ref}`").isin(list(values)))
         pre = pre.join(F.broadcast(members) if dim.small else members, fk, "inner")
     return pre
 
 
+def _sliced(model: StarModel, fact: Fact, rows: DataFrame, filters: Mapping[str, Sequence[object]]) -> DataFrame:
+    """Fact rows whose members pass all slicers, before anything is summed."""
+    for role in sorted({_split_attr(ref)[0] for ref in filters}):
+        dim_name, fk = fact.links[role]
+        dim = model.dimensions[dim_name]
+        members = model.table(dim_name)
+        for ref, values in filters.items():
+            if _split_attr(ref)[0] == role:
+                members = members.where(F.col(_split_attr(ref)[1]).isin(list(values)))
+        stored_by = {column: _split_attr(ref)[1] for ref, column in fact.partitions.items() if _split_attr(ref)[0] == role}
+        members = members.select(F.col(dim.key).alias(fk), *[F.col(attribute).alias(column) for column, attribute in stored_by.items()])
+        rows = rows.join(F.broadcast(members) if dim.small else members, [fk, *stored_by], "left_semi")
+    return rows
+
+
 def cube_query(
     model: StarModel,
     measures: Sequence[str],
@@ -259,7 +299,8 @@ def cube_query(
     hierarchy in the given order) or ``"cube"`` (every attribute optionally
     totalled); with totals a ``totals`` bit mask column tells subtotals apart.
     Measures of two facts are each aggregated on their own and then set side
-    by side (drill-across), so neither fact multiplies the other.  A dimension
+    by side (drill-across), so neither fact multiplies the other.  A question that
+    a stored summary covers is answered from the smallest such summary.  A dimension
     unrelated to a measure's fact raises :class:`UnrelatedDimensionError`.
     """
     filters = dict(filters or {})

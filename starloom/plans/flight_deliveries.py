@@ -45,8 +45,8 @@ def load_flight_deliveries(deliveries: DataFrame, wh: Warehouse) -> FlightDelive
     """
     flight_columns = [c for c in FLIGHT_FEED_SCHEMA.fieldNames() if c != "line_no"]
     ticket_columns = [c for c in TICKET_FEED_SCHEMA.fieldNames() if c != "line_no"]
-    flight_lines = _staged(wh, file_lines(deliveries, "flights_csv", flight_columns, ",", quoted=True), "_delivered_flights")
-    ticket_lines = _staged(wh, file_lines(deliveries, "tickets_csv", ticket_columns, ";", quoted=True), "_delivered_tickets")
+    flight_lines = _staged(wh, file_lines(deliveries, "flights_csv", flight_columns, ",", quoted=True, skip_blank=True), "_delivered_flights")
+    ticket_lines = _staged(wh, file_lines(deliveries, "tickets_csv", ticket_columns, ";", quoted=True, skip_blank=True), "_delivered_tickets")
 
     flight = flight_lines.withColumnRenamed("line_no", "flight_line_no").withColumn("record_id", F.col("record_id").try_cast("bigint"))
     ticket = ticket_lines.drop("surplus_fields").withColumnRenamed("line_no", "record_id")

@@ -182,6 +182,11 @@ def table(wh: Warehouse, name: str) -> DataFrame:
     return wh.read(name, FLIGHT_TABLES[name])
 
 
+def create_tables(wh: Warehouse, database: str) -> None:
+    """All flight tables, typed and empty, in the session's catalog; loads then fill them."""
+    wh.create_tables(database, {name: (schema, ()) for name, schema in FLIGHT_TABLES.items()})
+
+
 # -- dimension members -------------------------------------------------------
 def dimension_members(pairs: DataFrame, order: str | Column = "flight_line_no") -> dict[str, DataFrame]:
     """Candidate members of every flight dimension, from all pairs (rejected ones included); the first in ``order`` counts."""

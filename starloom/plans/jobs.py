@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.olap import cube_query as browse_cube
 from starloom.plans import flight_reports as fr
-from starloom.plans import flight_deliveries, flights, quality, retail, retail_deliveries
+from starloom.plans import flight_deliveries, flights, quality, retail, retail_deliveries, retail_summary
 from starloom.plans import retail_reports as rr
 from starloom.session import apply_recommended_conf, scratch_path
 from starloom.sources.feeds import FLIGHT_FEED_SCHEMA, SALES_FEED_SCHEMA, TICKET_FEED_SCHEMA, read_named_feed
@@ -44,6 +44,13 @@ def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, label))
 
 
+def catalogued_warehouse(spark: SparkSession, kind: str, create: Callable[[Warehouse, str], None]) -> Warehouse:
+    """A fresh warehouse whose tables SQL reads by name, in a database of its own."""
+    wh = fresh_warehouse(spark, kind)
+    create(wh, wh.root.rsplit("/", 1)[-1].replace("-", "_"))
+    return wh
+
+
 def load_retail(spark: SparkSession, feeds_dir: str, wh: Warehouse) -> tuple[retail.RetailLoad, retail.RetailLoad]:
     """Purchases, then sales, from ``feeds_dir`` into ``wh``."""
     bought = retail.load_purchases(read_named_feed(spark, feeds_dir, "purchase_feed"), wh)
@@ -55,7 +62,7 @@ def purchases_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     """The retail warehouse of ``feeds_dir`` with purchases loaded, once per application."""
     key = _memo_key(spark, feeds_dir, "purchases")
     if key not in _LOADED:
-        wh = fresh_warehouse(spark, "retail")
+        wh = catalogued_warehouse(spark, "retail", retail.create_tables)
         retail.load_purchases(read_named_feed(spark, feeds_dir, "purchase_feed"), wh)
         _LOADED[key] = wh
     return _LOADED[key]
@@ -157,6 +164,17 @@ def retail_delivery_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return retail_deliveries.load_retail_deliveries(_deliveries(spark, feeds_dir, "retail_deliveries"), wh).report
 
 
+def retail_summary_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load the deliveries in two parts, the stored summary taking in what each added; returns the summary per month, product and branch."""
+    wh = fresh_warehouse(spark, "retail-summary")
+    deliveries = _deliveries(spark, feeds_dir, "retail_deliveries")
+    half = deliveries.agg(F.percentile_approx("delivery_id", 0.5)).first()[0] or 0
+    for part in (F.col("delivery_id") <= half, F.col("delivery_id") > half):
+        retail_deliveries.load_retail_deliveries(deliveries.where(part), wh)
+        retail_summary.refresh(wh)
+    return retail_summary.by_month(wh)
+
+
 def flight_delivery_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Load all deliveries of flight and ticket files; returns the stored tickets."""
     wh = fresh_warehouse(spark, "flight-deliveries")
@@ -311,7 +329,7 @@ def flight_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     """The flight warehouse of ``feeds_dir`` for this application, loaded on first use."""
     key = _memo_key(spark, feeds_dir, "flights")
     if key not in _LOADED:
-        wh = fresh_warehouse(spark, "flights")
+        wh = catalogued_warehouse(spark, "flights", flights.create_tables)
         flights.load_flights(*_flight_feeds(spark, feeds_dir), wh)
         _LOADED[key] = wh
     return _LOADED[key]
@@ -609,6 +627,11 @@ def warehouse_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "warehouse string, table_name string, row_count bigint")
 
 
+def warehouse_key_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """What every foreign key of both loaded warehouses points to."""
+    return quality.check_stored_keys(flight_warehouse(spark, feeds_dir), retail_warehouse(spark, feeds_dir))
+
+
 def retail_full_refresh(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Load, empty everything but the calendar, reload; counts and smallest keys."""
     wh = fresh_warehouse(spark, "retail-refresh")
@@ -649,7 +672,7 @@ def _sales_streamed(spark: SparkSession, feeds_dir: str) -> Warehouse:
 
 def sales_stream_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Sales lines loaded from a stream; returns the stored fact with natural codes."""
-    return retail.sales_fact_with_codes(_sales_streamed(spark, feeds_dir))
+    return retail.fact_with_codes(_sales_streamed(spark, feeds_dir), "sales_fact")
 
 
 def streaming_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:

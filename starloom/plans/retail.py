@@ -6,6 +6,10 @@ Dimension members come from the feeds, the first feed line of a code giving
 its attributes, and are keyed 1, 2, 3, ... in code order.  Lookups are exact:
 case and spaces matter.  Every line a load does not store is returned with
 the first check it failed.
+
+Line numbers restart in every file, so a fact is known by its load and line.  A
+load is named by what its feed holds: the same file loaded again adds nothing,
+another file adds all its lines.
 """
 
 from __future__ import annotations
@@ -65,14 +69,16 @@ PURCHASE_FACT_SCHEMA = T.StructType([
     T.StructField("product_key", T.LongType()), T.StructField("branch_key", T.LongType()),
     T.StructField("supplier_key", T.LongType()), T.StructField("units", T.IntegerType()),
     T.StructField("unit_cost", T.DecimalType(10, 2)), T.StructField("unit_price", T.DecimalType(10, 2)),
-    T.StructField("amount", T.DecimalType(14, 2)), T.StructField("year", T.IntegerType()),
+    T.StructField("amount", T.DecimalType(14, 2)), T.StructField("load_id", T.StringType()),
+    T.StructField("year", T.IntegerType()),
 ])
 SALES_FACT_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()), T.StructField("date_key", T.IntegerType()),
     T.StructField("product_key", T.LongType()), T.StructField("branch_key", T.LongType()),
     T.StructField("customer_key", T.LongType()), T.StructField("seller_key", T.LongType()),
     T.StructField("units", T.IntegerType()), T.StructField("unit_price", T.DecimalType(10, 2)),
-    T.StructField("amount", T.DecimalType(14, 2)), T.StructField("year", T.IntegerType()),
+    T.StructField("amount", T.DecimalType(14, 2)), T.StructField("load_id", T.StringType()),
+    T.StructField("year", T.IntegerType()),
 ])
 
 #: Table name -> (schema, key column or None) of every retail table.
@@ -115,12 +121,20 @@ def broken_date() -> F.Column:
     return parsed.isNull() & text.isNotNull() & (text != F.lit(""))
 
 
-def _checked(feed: DataFrame, widths: dict, numbers: dict[str, str]) -> None:
-    """Widths, numbers and dates in one pass over the feed; fail before anything is written."""
-    counts = check_layout(feed, widths, numbers, extra={"bad_dates": F.count_if(broken_date())})
+def _checked(feed: DataFrame, widths: dict, numbers: dict[str, str]) -> dict:
+    """Widths, numbers and dates in one pass over the feed; fail before anything is written.
+
+    The same pass finds the range of line numbers and a name for the feed's contents.
+    """
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in feed.columns]
+    contents = F.concat_ws("-", F.count(F.lit(1)), F.lower(F.hex(F.coalesce(F.bit_xor(F.xxhash64(*values)), F.lit(0)))))
+    counts = check_layout(feed, widths, numbers, extra={
+        "bad_dates": F.count_if(broken_date()), "contents": contents, "first_line": F.min("line_no"), "last_line": F.max("line_no"),
+    })
     if counts["bad_dates"]:
         bad = feed.where(broken_date()).select("line_no", "fecha").limit(5).collect()
         raise BadDateError(f"unparseable dates (line_no, text): {[tuple(r) for r in bad]}")
+    return counts
 
 
 def clean_purchase_lines(feed: DataFrame, check: bool = True, keep: Sequence[str] = ()) -> DataFrame:
@@ -207,7 +221,7 @@ class RetailLoad:
 
 def ensure_calendar(wh: Warehouse, start: _dt.date = CALENDAR_START, end: _dt.date = CALENDAR_END) -> DataFrame:
     """Write the calendar once; later loads and refreshes keep it."""
-    if not wh.exists("calendar"):
+    if wh.read("calendar", CALENDAR_SCHEMA).isEmpty():
         wh.overwrite(calendar_dimension(wh.spark, start, end).coalesce(1), "calendar")
     return wh.read("calendar", CALENDAR_SCHEMA)
 
@@ -225,29 +239,41 @@ def flag_calendar_days(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     return lines.join(days, "date_key", "left")
 
 
-def _append_fact(wh: Warehouse, name: str, rows: DataFrame) -> None:
+def _store_lines(wh: Warehouse, name: str, keyed: DataFrame, feed: dict, load_id: str) -> RetailLoad:
+    """Append the lines without a ``reason`` that this load has not stored yet.
+
+    Only stored lines of the same load and range of line numbers are compared; the files of others are skipped by their statistics.
+    """
     schema = RETAIL_TABLES[name][0]
-    stored = wh.read(name, schema).select("line_no")
-    new = rows.join(stored, "line_no", "left_anti").withColumn("year", (F.col("date_key") / 10000).cast("int"))
+    keyed = _stage(wh, keyed.withColumn("load_id", F.lit(load_id)), f"_{name}_lines/{load_id}")
+    same_lines = F.col("line_no").between(F.lit(feed["first_line"]), F.lit(feed["last_line"]))
+    stored = wh.read(name, schema).where((F.col("load_id") == load_id) & same_lines).select("line_no")
+    new = keyed.where("reason is null").join(stored, "line_no", "left_anti").withColumn("year", (F.col("date_key") / 10000).cast("int"))
     wh.append(new.select(schema.fieldNames()), name, partition_by=("year",))
+    wh.mark(load_id, name)
+    loaded = fact_with_codes(wh, name, F.col("load_id") == load_id)
+    return RetailLoad(loaded, keyed.where("reason is not null").select("line_no", "reason", "date_key"))
 
 
 def _stage(wh: Warehouse, lines: DataFrame, name: str) -> DataFrame:
-    """Write cleaned lines once so every later step reads them, not the feed."""
+    """Write lines once so that every later step reads them, not the feed."""
     wh.overwrite(lines, name)
-    return wh.read(name)
+    return wh.read(name, lines.schema)
 
 
-def load_purchases(feed: DataFrame, wh: Warehouse) -> RetailLoad:
+def load_purchases(feed: DataFrame, wh: Warehouse, load_id: str | None = None) -> RetailLoad:
     """Load product, branch and supplier, then the purchases fact.
 
     Fails on an over-wide field, a bad number or an unparseable date before
     anything is written.  A line is stored when its product, branch and
     supplier codes are members and its date is in the calendar; otherwise it
-    is rejected with the first failing check in that order.
+    is rejected with the first failing check in that order.  ``load_id`` names
+    the load where the feed's contents should not: two equal files that are
+    both to count, or a feed that grows between loads.
     """
-    _checked(feed, PURCHASE_FIELD_WIDTHS, PURCHASE_NUMBER_FIELDS)
-    lines = _stage(wh, clean_purchase_lines(feed, check=False), "purchase_staging")
+    facts = _checked(feed, PURCHASE_FIELD_WIDTHS, PURCHASE_NUMBER_FIELDS)
+    load_id = load_id or facts["contents"]
+    lines = _stage(wh, clean_purchase_lines(feed, check=False), f"_purchase_staging/{load_id}")
     calendar, product, branch, supplier = run_concurrently([
         lambda: ensure_calendar(wh),
         lambda: store_dimension(wh, "product", product_members(lines), "cod_producto"),
@@ -264,27 +290,26 @@ def load_purchases(feed: DataFrame, wh: Warehouse) -> RetailLoad:
         .when(F.col("supplier_key").isNull(), F.lit("unknown_supplier"))
         .when(F.col("_in_calendar").isNull(), F.lit("date_outside_calendar"))
     )
-    keyed = keyed.withColumn("reason", reason).withColumn("unit_price", F.lit(None).cast("decimal(10,2)"))
-    accepted = keyed.where(F.col("reason").isNull())
-    _append_fact(wh, "purchase_fact", accepted)
-    loaded = accepted.select(
-        "line_no", "date_key", "cod_producto", "cod_sucursal", "cod_proveedor", "units", "unit_cost", "unit_price", "amount"
+    no_price = F.lit(None).cast("decimal(10,2)").alias("unit_price")
+    keyed = keyed.select(
+        "line_no", "date_key", "product_key", "branch_key", "supplier_key", "units", "unit_cost", no_price, "amount", reason.alias("reason")
     )
-    rejects = keyed.where(F.col("reason").isNotNull()).select("line_no", "reason", "date_key")
-    return RetailLoad(loaded, rejects)
+    return _store_lines(wh, "purchase_fact", keyed, facts, load_id)
 
 
-def load_sales(feed: DataFrame, wh: Warehouse, staging: str = "sales_staging") -> RetailLoad:
+def load_sales(feed: DataFrame, wh: Warehouse, load_id: str | None = None) -> RetailLoad:
     """Load customer and seller, then the sales fact, reusing product, branch and calendar.
 
     Any line whose product is not a member fails the load before anything is
     written.  Other lines are stored when branch, customer, seller and date
     resolve, else rejected with the first failing check in that order.
+    ``load_id`` is as for purchases.
     """
     if not wh.exists("product") or not wh.exists("branch"):
         raise RuntimeError("load purchases first: products and branches come from purchase lines")
-    _checked(feed, SALES_FIELD_WIDTHS, SALES_NUMBER_FIELDS)
-    lines = _stage(wh, clean_sales_lines(feed, check=False), staging)
+    facts = _checked(feed, SALES_FIELD_WIDTHS, SALES_NUMBER_FIELDS)
+    load_id = load_id or facts["contents"]
+    lines = _stage(wh, clean_sales_lines(feed, check=False), f"_sales_staging/{load_id}")
     product = wh.read("product", PRODUCT_SCHEMA)
     try:
         keyed = lookup_strict(lines, product, {"cod_producto": "cod_producto"}, "product_key")
@@ -306,14 +331,15 @@ def load_sales(feed: DataFrame, wh: Warehouse, staging: str = "sales_staging") -
         .when(F.col("seller_key").isNull(), F.lit("unknown_seller"))
         .when(F.col("_in_calendar").isNull(), F.lit("date_outside_calendar"))
     )
-    keyed = keyed.withColumn("reason", reason)
-    accepted = keyed.where(F.col("reason").isNull())
-    _append_fact(wh, "sales_fact", accepted)
-    loaded = accepted.select(
-        "line_no", "date_key", "cod_producto", "cod_sucursal", "cod_cliente", "cod_vendedor", "units", "unit_price", "amount"
+    keyed = keyed.select(
+        "line_no", "date_key", "product_key", "branch_key", "customer_key", "seller_key", "units", "unit_price", "amount", reason.alias("reason")
     )
-    rejects = keyed.where(F.col("reason").isNotNull()).select("line_no", "reason", "date_key")
-    return RetailLoad(loaded, rejects)
+    return _store_lines(wh, "sales_fact", keyed, facts, load_id)
+
+
+def create_tables(wh: Warehouse, database: str) -> None:
+    """All retail tables, typed and empty, in the session's catalog; loads then fill them."""
+    wh.create_tables(database, {name: (schema, ("year",) if name.endswith("_fact") else ()) for name, (schema, _) in RETAIL_TABLES.items()})
 
 
 def full_refresh(wh: Warehouse) -> None:
@@ -344,12 +370,24 @@ def calendar(wh: Warehouse) -> DataFrame:
     return F.broadcast(table(wh, "calendar"))
 
 
-def sales_fact_with_codes(wh: Warehouse) -> DataFrame:
-    """The stored sales fact with natural codes joined back from its dimensions."""
-    fact = table(wh, "sales_fact")
-    for name, code in (("product", "cod_producto"), ("branch", "cod_sucursal"), ("customer", "cod_cliente"), ("seller", "cod_vendedor")):
-        key = RETAIL_TABLES[name][1]
-        fact = fact.join(table(wh, name).select(key, code), key)
-    return fact.select(
-        "line_no", "date_key", "cod_producto", "cod_sucursal", "cod_cliente", "cod_vendedor", "units", "unit_price", "amount"
-    )
+#: Columns of a stored fact with natural codes, and the dimensions that the codes come from.
+CODED_FACTS = {
+    "purchase_fact": (
+        ["line_no", "date_key", "cod_producto", "cod_sucursal", "cod_proveedor", "units", "unit_cost", "unit_price", "amount"],
+        {"product": "cod_producto", "branch": "cod_sucursal", "supplier": "cod_proveedor"},
+    ),
+    "sales_fact": (
+        ["line_no", "date_key", "cod_producto", "cod_sucursal", "cod_cliente", "cod_vendedor", "units", "unit_price", "amount"],
+        {"product": "cod_producto", "branch": "cod_sucursal", "customer": "cod_cliente", "seller": "cod_vendedor"},
+    ),
+}
+
+
+def fact_with_codes(wh: Warehouse, name: str, rows: F.Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """A stored fact, or its ``rows``, with natural codes joined back from its dimensions; ``keep`` adds stored columns."""
+    columns, codes = CODED_FACTS[name]
+    fact = table(wh, name) if rows is None else table(wh, name).where(rows)
+    for dimension, code in codes.items():
+        key = RETAIL_TABLES[dimension][1]
+        fact = fact.join(table(wh, dimension).select(key, code), key)
+    return fact.select(*keep, *columns)

@@ -1,9 +1,9 @@
 """Deliveries of delimited purchases and sales files into one growing warehouse.
 
-Lines are numbered from 1 again in every file, so a fact is known by its
-delivery and line.  All new deliveries are loaded together: a product or branch
-keeps the first delivery that named it, which tells whether it was a member
-when a later or earlier file arrived.
+Each delivery is a load of its own into the warehouse's facts.  All new
+deliveries are loaded together: for every product and branch a table keeps the
+first delivery that named it, which tells whether it was a member when a later
+or earlier file arrived.  A delivery that comes late can make it earlier.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.dimensions import extend_dimension
 from starloom.operators.lookups import lookup_keep
 from starloom.plans import retail
 from starloom.sources.deliveries import file_lines
@@ -32,11 +31,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("amount", T.DecimalType(24, 2)),
 ])
 LINE = ["delivery_id", "line_no"]
-_DELIVERY = T.StructField("delivery_id", T.LongType())
-FACT_SCHEMAS = {
-    "purchases": T.StructType([_DELIVERY, *retail.PURCHASE_FACT_SCHEMA.fields]),
-    "sales": T.StructType([_DELIVERY, *retail.SALES_FACT_SCHEMA.fields]),
-}
+FACTS = {"purchases": "purchase_fact", "sales": "sales_fact"}
+_LOAD = "delivery-"
 
 
 @dataclass
@@ -47,8 +43,14 @@ class RetailDeliveryLoad:
     rejects: DataFrame
 
 
-def fact_table(feed: str) -> str:
-    return f"delivered_{feed}_fact"
+def _load_of(delivery_id: str) -> Column:
+    return F.concat(F.lit(_LOAD), F.col(delivery_id).cast("string"))
+
+
+def delivery_of(load_id: str | Column = "load_id") -> Column:
+    """The delivery that a stored fact row came with; NULL for rows loaded in another way."""
+    name = F.col(load_id) if isinstance(load_id, str) else load_id
+    return F.when(name.startswith(_LOAD), F.substring(name, F.lit(len(_LOAD) + 1), F.length(name))).cast("bigint")
 
 
 def _breaks(price: str, codes: list[str]) -> Column:
@@ -74,40 +76,39 @@ def _failed(wh: Warehouse, broken: DataFrame, feed: str) -> DataFrame:
     return wh.read(f"_failed_{feed}")
 
 
-def _store_members(wh: Warehouse, name: str, members: DataFrame, code: str, since: DataFrame | None = None) -> DataFrame:
-    """Add new members; with ``since``, each with the first delivery that named it."""
-    schema, key = retail.RETAIL_TABLES[name]
-    if since is not None:
-        schema = T.StructType([*schema.fields, T.StructField("since_delivery", T.LongType())])
-        first = since.where(F.col(code).isNotNull()).groupBy(code).agg(F.min("delivery_id").alias("since_delivery"))
-        members = members.join(first, code)
-    stored = wh.read(name, schema) if wh.exists(name) else None
-    wh.append(extend_dimension(stored, members, [code], key).select(schema.fieldNames()), name)
-    return wh.read(name, schema)
+def _store_named(wh: Warehouse, name: str, members: DataFrame, code: str, lines: DataFrame) -> DataFrame:
+    """Add new members; returns ``code``, key and ``since_delivery``, the first delivery that named each."""
+    key = retail.RETAIL_TABLES[name][1]
+    stored = retail.store_dimension(wh, name, members, code)
+    first = F.min("delivery_id").alias("delivery_id")
+    wh.append(lines.where(F.col(code).isNotNull()).groupBy(code).agg(first), f"_{name}_named")
+    since = wh.read(f"_{name}_named").groupBy(code).agg(F.min("delivery_id").alias("since_delivery"))
+    return stored.select(code, key).join(since, code)
 
 
 def _lookup_since(lines: DataFrame, members: DataFrame, code: str, key: str) -> DataFrame:
     """The key of a member that this or an earlier delivery named, else NULL."""
-    found = members.select(code, F.col(key), "since_delivery")
-    joined = lines.join(found, code, "left")
+    joined = lines.join(members, code, "left")
     return joined.withColumn(key, F.when(F.col("since_delivery") <= F.col("delivery_id"), F.col(key))).drop("since_delivery")
 
 
-def _store_lines(wh: Warehouse, feed: str, keyed: DataFrame, checks: Mapping[str, str]) -> DataFrame:
+def _store_lines(wh: Warehouse, feed: str, keyed: DataFrame, checks: Mapping[str, str], finished: DataFrame) -> DataFrame:
     """Append the lines that pass all ``checks`` (reason -> column that must be filled); return the others."""
     reason = F.coalesce(*[F.when(F.col(column).isNull(), F.lit(name)) for name, column in checks.items()])
-    keyed = keyed.withColumn("reason", reason)
-    schema = FACT_SCHEMAS[feed]
-    new = keyed.where("reason is null").join(wh.read(fact_table(feed), schema).select(*LINE), LINE, "left_anti")
+    keyed = keyed.withColumns({"reason": reason, "load_id": _load_of("delivery_id")})
+    schema = retail.RETAIL_TABLES[FACTS[feed]][0]
+    # Only a stopped load leaves lines of deliveries that are not finished.
+    left = wh.read(FACTS[feed], schema).select(delivery_of().alias("delivery_id"), "line_no").where("delivery_id is not null")
+    new = keyed.where("reason is null").join(left.join(finished, "delivery_id", "left_anti"), LINE, "left_anti")
     new = new.withColumn("year", (F.col("date_key") / 10000).cast("int"))
-    wh.append(new.select(schema.fieldNames()), fact_table(feed), partition_by=("year",))
+    wh.append(new.select(schema.fieldNames()), FACTS[feed], partition_by=("year",))
     return keyed.where("reason is not null").select("delivery_id", F.lit(feed).alias("feed"), "line_no", "reason")
 
 
 def _report(wh: Warehouse, feed: str, deliveries: DataFrame, failed: DataFrame, rejects: DataFrame) -> DataFrame:
-    stored = wh.read(fact_table(feed), FACT_SCHEMAS[feed]).groupBy("delivery_id").agg(
+    stored = wh.read(FACTS[feed], retail.RETAIL_TABLES[FACTS[feed]][0]).groupBy("load_id").agg(
         F.count(F.lit(1)).alias("loaded_lines"), F.sum("amount").cast("decimal(24,2)").alias("amount")
-    )
+    ).select(delivery_of().alias("delivery_id"), "loaded_lines", "amount")
     out = deliveries.select("delivery_id").join(failed.withColumn("_failed", F.lit(True)), "delivery_id", "left")
     out = out.join(stored, "delivery_id", "left")
     out = out.join(rejects.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rejected_lines")), "delivery_id", "left")
@@ -125,7 +126,7 @@ def load_retail_deliveries(deliveries: DataFrame, wh: Warehouse) -> RetailDelive
     files still load.  Finished deliveries are logged and skipped when they come again; a stopped load can be run again.
     """
     log = wh.read(LOG, LOG_SCHEMA)
-    finished = log.groupBy("delivery_id").count().where("count = 2")
+    finished = log.groupBy("delivery_id").count().where("count = 2").select("delivery_id")
     deliveries = deliveries.join(finished, "delivery_id", "left_anti")
     calendar = retail.ensure_calendar(wh)
     order = F.struct(*LINE)
@@ -133,9 +134,9 @@ def load_retail_deliveries(deliveries: DataFrame, wh: Warehouse) -> RetailDelive
     bought = _staged_lines(wh, deliveries, "purchases", PURCHASE_FEED_SCHEMA)
     failed_purchases = _failed(wh, bought.where(_breaks("costo_unitario", ["cod_proveedor", "cod_producto", "cod_sucursal"])), "purchases")
     bought = retail.clean_purchase_lines(bought.join(failed_purchases, "delivery_id", "left_anti"), check=False, keep=["delivery_id"])
-    product = _store_members(wh, "product", retail.product_members(bought, order), "cod_producto", since=bought)
-    branch = _store_members(wh, "branch", retail.branch_members(bought, order), "cod_sucursal", since=bought)
-    supplier = _store_members(wh, "supplier", retail.supplier_members(bought, order), "cod_proveedor")
+    product = _store_named(wh, "product", retail.product_members(bought, order), "cod_producto", bought)
+    branch = _store_named(wh, "branch", retail.branch_members(bought, order), "cod_sucursal", bought)
+    supplier = retail.store_dimension(wh, "supplier", retail.supplier_members(bought, order), "cod_proveedor")
     keyed = _lookup_since(bought, product, "cod_producto", "product_key")
     keyed = _lookup_since(keyed, branch, "cod_sucursal", "branch_key")
     keyed = lookup_keep(keyed, supplier, {"cod_proveedor": "cod_proveedor"}, "supplier_key")
@@ -143,23 +144,24 @@ def load_retail_deliveries(deliveries: DataFrame, wh: Warehouse) -> RetailDelive
     purchase_rejects = _store_lines(wh, "purchases", keyed, {
         "unknown_product": "product_key", "unknown_branch": "branch_key", "unknown_supplier": "supplier_key",
         "date_outside_calendar": "_in_calendar",
-    })
+    }, finished)
 
     sold = _lookup_since(_staged_lines(wh, deliveries, "sales", SALES_FEED_SCHEMA), product, "cod_producto", "product_key")
     breaks = _breaks("precio_unitario", ["cod_cliente", "cod_vendedor", "cod_producto", "cod_sucursal"])
     failed_sales = _failed(wh, sold.where(breaks | F.col("product_key").isNull()), "sales")
     sold = retail.clean_sales_lines(sold.join(failed_sales, "delivery_id", "left_anti"), check=False, keep=["delivery_id", "product_key"])
-    customer = _store_members(wh, "customer", retail.customer_members(sold, order), "cod_cliente")
-    seller = _store_members(wh, "seller", retail.seller_members(sold, order), "cod_vendedor")
+    customer = retail.store_dimension(wh, "customer", retail.customer_members(sold, order), "cod_cliente")
+    seller = retail.store_dimension(wh, "seller", retail.seller_members(sold, order), "cod_vendedor")
     keyed = _lookup_since(sold, branch, "cod_sucursal", "branch_key")
     keyed = lookup_keep(keyed, customer, {"cod_cliente": "cod_cliente"}, "customer_key")
     keyed = lookup_keep(keyed, seller, {"cod_vendedor": "cod_vendedor"}, "seller_key")
     sales_rejects = _store_lines(wh, "sales", retail.flag_calendar_days(keyed, calendar), {
         "unknown_branch": "branch_key", "unknown_customer": "customer_key", "unknown_seller": "seller_key",
         "date_outside_calendar": "_in_calendar",
-    })
+    }, finished)
 
     report = _report(wh, "purchases", deliveries, failed_purchases, purchase_rejects)
     report = report.unionByName(_report(wh, "sales", deliveries, failed_sales, sales_rejects))
     wh.append(report.join(log.select("delivery_id", "feed"), ["delivery_id", "feed"], "left_anti").select(LOG_SCHEMA.fieldNames()), LOG)
+    wh.mark_all(deliveries.select(_load_of("delivery_id").alias("load_id"), F.explode(F.array(*map(F.lit, FACTS.values()))).alias("stage")))
     return RetailDeliveryLoad(wh.read(LOG, LOG_SCHEMA), purchase_rejects.unionByName(sales_rejects))

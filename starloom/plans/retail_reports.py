@@ -15,12 +15,14 @@ from starloom.operators.olap import (
     Fact,
     Measure,
     StarModel,
+    Summary,
     cube_totals,
     drill_across,
     drill_down,
     rollup_levels,
     top_k,
 )
+from starloom.plans import retail_summary
 from starloom.plans.retail import calendar, purchases, sales, table
 from starloom.sources.warehouse import Warehouse
 
@@ -356,12 +358,12 @@ RETAIL_FACTS = {
     "purchase_fact": Fact("purchase_fact", {
         "calendar": ("calendar", "date_key"), "product": ("product", "product_key"),
         "branch": ("branch", "branch_key"), "supplier": ("supplier", "supplier_key"),
-    }),
+    }, {"calendar.year": "year"}),
     "sales_fact": Fact("sales_fact", {
         "calendar": ("calendar", "date_key"), "product": ("product", "product_key"),
         "branch": ("branch", "branch_key"), "customer": ("customer", "customer_key"),
         "seller": ("seller", "seller_key"),
-    }),
+    }, {"calendar.year": "year"}),
 }
 #: The cube's measures: all are sums (unit cost and unit price included) or row counts.
 RETAIL_MEASURES = {
@@ -377,6 +379,13 @@ RETAIL_MEASURES = {
 
 
 def retail_model(wh: Warehouse) -> StarModel:
-    """The retail cube over the stored tables."""
+    """The retail cube over the stored tables; questions by month or coarser go to the stored summary if there is one."""
     tables = {name: table(wh, name) for name in list(RETAIL_DIMENSIONS) + list(RETAIL_FACTS)}
-    return StarModel(RETAIL_DIMENSIONS, RETAIL_FACTS, RETAIL_MEASURES, tables)
+    summaries = []
+    if wh.exists(retail_summary.SUMMARY):
+        retail_summary.refresh(wh)
+        for fact in RETAIL_FACTS:
+            name = f"{fact}_by_month"
+            tables[name] = retail_summary.read(wh, fact)
+            summaries.append(Summary(name, fact, retail_summary.ATTRIBUTES, retail_summary.MEASURES[fact], rows=tables[name].count()))
+    return StarModel(RETAIL_DIMENSIONS, RETAIL_FACTS, RETAIL_MEASURES, tables, summaries)

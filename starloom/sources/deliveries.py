@@ -23,21 +23,26 @@ def _fields(line: Column, sep: str, quoted: bool) -> Column:
     return F.transform(found, lambda f: F.when(enclosed(f), inner(f)).otherwise(f))
 
 
-def file_lines(deliveries: DataFrame, text: str, columns: Sequence[str], sep: str = ",", quoted: bool = False) -> DataFrame:
+def file_lines(
+    deliveries: DataFrame, text: str, columns: Sequence[str], sep: str = ",", quoted: bool = False, skip_blank: bool = False
+) -> DataFrame:
     """One row per line below the header of each delivery's file in column ``text``.
 
-    ``line_no`` counts from 1 in every file.  Lines end in LF or CRLF; blank ones are skipped and not counted.  ``columns``
+    ``line_no`` counts from 1 in every file.  Lines end in LF or CRLF.  With ``skip_blank``, blank ones are skipped and not counted.  ``columns``
     are found by their header names, in any order; an empty or missing field is NULL.  ``surplus_fields`` is how many more
     fields than the header a line has, negative if it has fewer.  A NULL or empty text has no lines.
     """
-    lines = F.filter(F.split(F.col(text), "\r?\n"), lambda line: F.trim(line) != F.lit(""))
-    cut = deliveries.select("delivery_id", _fields(F.get(lines, F.lit(0)), sep, quoted).alias("_header"), F.posexplode(lines).alias("_pos", "_line"))
+    lines = F.split(F.regexp_replace(text, "\r?\n\\z", ""), "\r?\n")
+    if skip_blank:
+        lines = F.filter(lines, lambda line: F.trim(line) != F.lit(""))
+    header = _fields(F.get(lines, F.lit(0)), sep, quoted)
+    # Lines carry where each column stands, not the header's text.
+    places = F.array(*[F.array_position(header, F.lit(c)).cast("int") for c in columns])
+    cut = deliveries.select("delivery_id", places.alias("_places"), F.size(header).alias("_width"), F.posexplode(lines).alias("_pos", "_line"))
     # A delivery may be far larger than the others; its lines leave the task that cut them.
     cut = cut.where("_pos > 0").repartition("delivery_id", F.pmod("_pos", F.lit(1024)))
     cut = cut.withColumn("_fields", _fields(F.col("_line"), sep, quoted))
-    value = lambda name: F.get("_fields", F.array_position("_header", F.lit(name)).cast("int") - 1)
     return cut.select(
-        "delivery_id", F.col("_pos").cast("bigint").alias("line_no"),
-        (F.size("_fields") - F.size("_header")).alias("surplus_fields"),
-        *[F.nullif(value(c), F.lit("")).alias(c) for c in columns],
+        "delivery_id", F.col("_pos").cast("bigint").alias("line_no"), (F.size("_fields") - F.col("_width")).alias("surplus_fields"),
+        *[F.nullif(F.get("_fields", F.get("_places", F.lit(i)) - 1), F.lit("")).alias(c) for i, c in enumerate(columns)],
     )

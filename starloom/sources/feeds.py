@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.session import checkpoint_root
+
 
 def _strings(*names: str) -> list[T.StructField]:
     return [T.StructField(n, T.StringType(), True) for n in names]
@@ -122,52 +124,47 @@ def csv_scan_inferred(spark: SparkSession, path: str, sep: str = ",", null_token
 
 
 def csv_scan_typed(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    sep: str = ",",
-    with_line_no: bool = True,
+    spark: SparkSession, path: str | list[str], schema: T.StructType, sep: str = ",", quoted: bool = False
 ) -> DataFrame:
-    """Headed, unquoted delimited text read by position with a declared schema.
+    """Headed delimited text, one file or many, read by position with a declared schema.
 
-    ``FAILFAST`` makes a malformed record fail the read.  When the schema's
-    first column is ``line_no`` and ``with_line_no`` is set, the file order is
-    recovered by :func:`file_row_number` instead of being read from the file.
+    A line with too few or too many fields, or a value that does not fit its type, fails the read.  Without ``quoted``, quotes
+    are ordinary characters.  White space is kept and an empty field is NULL.  If the schema has a ``line_no``, it is not read
+    but counted: a line's position over all files, ordered by name.
     """
-    data_fields = [f for f in schema.fields if not (with_line_no and f.name == "line_no")]
-    reader = (
-        spark.read.option("header", True).option("sep", sep).option("quote", "")
-        .option("mode", "FAILFAST").option("encoding", "UTF-8")
-        .schema(T.StructType(data_fields))
-    )
-    df = reader.csv(path)
-    if with_line_no and "line_no" in schema.fieldNames():
-        df = file_row_number(df, "line_no")
-        return df.select(schema.fieldNames())
-    return df
+    fields = [f for f in schema.fields if f.name != "line_no"]
+    reader = spark.read.schema(T.StructType(fields)).option("header", True).option("sep", sep).option("encoding", "UTF-8")
+    reader = reader.option("quote", '"' if quoted else "").option("escape", '"' if quoted else "\\").option("emptyValue", "")
+    rows = reader.option("mode", "FAILFAST").option("columnPruning", False).csv(path)
+    if "line_no" not in schema.fieldNames():
+        return rows
+    return file_row_number(rows, "line_no").select(schema.fieldNames())
+
+
+#: Input splits whose row counts are sent to every task; 32 bytes each.
+_MOST_BROADCAST_SPLITS = 1_000_000
 
 
 def file_row_number(df: DataFrame, name: str = "line_no") -> DataFrame:
-    """Number rows 1..N in file order, without moving rows to one task.
+    """Number the rows of ``df``, a scan of files, 1..N in file order, without storing or moving them.
 
-    Rows are tagged at the scan with their file, their split's start offset
-    and a partition-local increasing id.  The tagged rows are checkpointed so
-    the ids are fixed; a small table of (split, rows, first id) then gives
-    each split its offset by a running sum, and is broadcast back.  The
-    broadcast holds one row per input split.
+    A first pass counts the rows of each input split.  A row's number is then the count of all earlier splits plus its place in
+    its own.  Should the files, or the way they are split, change between the passes, the job fails instead of numbering wrongly.
     """
-    tagged = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mid"),
-    ).checkpoint(eager=True)
-    splits = tagged.groupBy("_file", "_block").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
+    path, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    tags = [F.xxhash64(path, block).alias("_split"), F.monotonically_increasing_id().alias("_at")]
+    splits = df.select(path.alias("_file"), block.alias("_block"), *tags).groupBy("_file", "_block", "_split").agg(F.count(F.lit(1)).alias("_rows"), F.min("_at").alias("_first"))
+    checkpoint_root(df.sparkSession)
+    splits = splits.checkpoint()
     order = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(order), F.lit(0)))
-    numbered = tagged.join(F.broadcast(splits.select("_file", "_block", "_first", "_before")), ["_file", "_block"])
-    numbered = numbered.withColumn(name, (F.col("_before") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))
-    return numbered.drop("_file", "_block", "_mid", "_first", "_before")
+    splits = splits.select("_split", "_rows", "_first", F.coalesce(F.sum("_rows").over(order), F.lit(0)).alias("_before"))
+    if splits.count() <= _MOST_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    place = F.col("_at") - F.col("_first")
+    number = F.when((place >= 0) & (place < F.col("_rows")), F.col("_before") + place + 1)
+    failed = F.raise_error(F.lit("the files were split in another way when their lines were counted")).cast("bigint")
+    numbered = df.select("*", *tags).join(splits, "_split", "left")
+    return numbered.withColumn(name, F.coalesce(number, failed)).drop("_split", "_at", "_rows", "_first", "_before")
 
 
 def layout_violations(widths: Mapping[str, int], numbers: Mapping[str, str]) -> list[Column]:

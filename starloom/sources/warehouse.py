@@ -9,6 +9,7 @@ before facts, as a relational load would commit them.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        #: Tables in the session's catalog: name -> (database.name, whether it is partitioned).
+        self.catalogued: dict[str, tuple[str, bool]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -54,6 +57,29 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
+    def create_tables(self, database: str, tables: Mapping[str, tuple[T.StructType, tuple[str, ...]]]) -> None:
+        """Create typed tables (schema, partition columns) in the session's catalog, so that SQL reads them as ``database.name``.
+
+        New tables are empty; what is stored already stays.  Later writes through this warehouse show at once.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
+        for name, (schema, partitions) in tables.items():
+            if not self.exists(name):
+                self.spark.createDataFrame([], schema).write.partitionBy(*partitions).parquet(self.path(name))
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            parted = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet {parted} LOCATION '{self.path(name)}'")
+            self.catalogued[name] = (f"`{database}`.`{name}`", bool(partitions))
+            self._show(name)
+
+    def _show(self, name: str) -> None:
+        """Let the catalog see new files and partitions of a table."""
+        if name in self.catalogued:
+            table, partitioned = self.catalogued[name]
+            if partitioned:
+                self.spark.catalog.recoverPartitions(table)
+            self.spark.catalog.refreshTable(table)
+
     def overwrite(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
         self._write(df, name, "overwrite", partition_by)
 
@@ -63,10 +89,12 @@ class Warehouse:
     def _write(self, df: DataFrame, name: str, mode: str, partition_by: tuple[str, ...]) -> None:
         if not partition_by:
             df.write.mode(mode).parquet(self.path(name))
+            self._show(name)
             return
         # Rows of one folder meet before the write, or every task would add a small file to every folder; adaptive
         # execution splits folders that are too large for one task.
         df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(self.path(name))
+        self._show(name)
 
     def truncate(self, name: str, schema: T.StructType) -> None:
         """Empty a table while keeping it readable with its schema."""
@@ -75,9 +103,12 @@ class Warehouse:
     # -- load journal -------------------------------------------------
     def mark(self, load_id: str, stage: str) -> None:
         """Record that ``stage`` of load ``load_id`` finished."""
+        self.mark_all(self.spark.createDataFrame([(load_id, stage)], "load_id string, stage string").coalesce(1))
+
+    def mark_all(self, finished: DataFrame) -> None:
+        """Record many finished stages at once: rows of ``load_id`` and ``stage``."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        row = self.spark.createDataFrame([(load_id, stage, now)], JOURNAL_SCHEMA)
-        self.append(row.coalesce(1), "_journal")
+        self.append(finished.select("load_id", "stage", F.lit(now).cast("timestamp_ntz").alias("at")), "_journal")
 
     def stages(self, load_id: str) -> set[str]:
         """Stages of ``load_id`` already recorded (a handful of rows)."""

@@ -24,6 +24,8 @@ from starloom.sources.feeds import FLIGHT_FEED_SCHEMA, TICKET_FEED_SCHEMA, confo
 from starloom.sources.warehouse import Warehouse
 
 FEED_KIND = "_feed"
+#: All batches of a stream count as one load, as their lines are numbered through.
+STREAMED = "stream"
 
 
 def read_feed_stream(
@@ -57,7 +59,7 @@ def sales_stream_load(sales: DataFrame, wh: Warehouse, checkpoint: str, availabl
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        load = retail.load_sales(batch, wh, staging=f"sales_staging_{batch_id}")
+        load = retail.load_sales(batch, wh, load_id=STREAMED)
         stored = wh.read("sales_rejects").select("line_no") if wh.exists("sales_rejects") else None
         rejects = load.rejects if stored is None else load.rejects.join(stored, "line_no", "left_anti")
         wh.append(rejects, "sales_rejects")

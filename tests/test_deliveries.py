@@ -26,7 +26,7 @@ def _sold(product, units=1, branch="S101", customer="C1"):
 
 def test_fields_go_by_header_name_and_quotes_enclose_separators(spark):
     texts = [(1, 'b,a\r\n\r\n"x, ""y""",1\r\n2\n,"",3'), (2, None), (3, ""), (4, "a")]
-    rows = file_lines(spark.createDataFrame(texts, "delivery_id long, t string"), "t", ["a", "b", "c"], quoted=True)
+    rows = file_lines(spark.createDataFrame(texts, "delivery_id long, t string"), "t", ["a", "b", "c"], quoted=True, skip_blank=True)
     assert sorted(tuple(r) for r in rows.collect()) == [
         (1, 1, 0, "1", 'x, "y"', None), (1, 2, -1, None, "2", None), (1, 3, 1, None, None, None),
     ]

@@ -30,7 +30,7 @@ def test_sales_stream_restarts_and_matches_batch(spark, data_dir):
     # restart over the whole landing area: the first folder's lines must not be written twice
     everything = spark.readStream.schema(SALES_FEED_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
     loads.run_to_end(loads.sales_stream_load(everything, wh, ckpt + "-all"))
-    fact = retail.sales_fact_with_codes(wh)
+    fact = retail.fact_with_codes(wh, "sales_fact")
     assert fact.count() == fact.select("line_no").distinct().count()
     batch_wh = Warehouse(spark, tempfile.mkdtemp(prefix="starloom-batch-wh-"))
     retail.load_purchases(read_named_feed(spark, feeds, "purchase_feed"), batch_wh)
