@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.plans import flights
-from starloom.sources.deliveries import file_lines
+from starloom.sources.deliveries import file_lines, line_order
 from starloom.sources.feeds import FLIGHT_FEED_SCHEMA, TICKET_FEED_SCHEMA
 from starloom.sources.warehouse import Warehouse
 
@@ -62,7 +62,7 @@ def load_flight_deliveries(deliveries: DataFrame, wh: Warehouse) -> FlightDelive
     failed = _staged(wh, broken.groupBy("delivery_id").agg(F.min("reason").alias("reason")), "_failed_deliveries")
 
     pairs = pairs.join(failed, "delivery_id", "left_anti")
-    flights.store_dimensions(wh, pairs, F.struct("delivery_id", "flight_line_no"))
+    flights.store_dimensions(wh, pairs, line_order("flight_line_no"))
     chosen = flights.chosen_pairs(pairs, RECORD)
     new = chosen.join(wh.read(FACT, FACT_SCHEMA).select(*RECORD), list(RECORD), "left_anti")
     wh.append(flights.resolve_keys(wh, new, FACT_SCHEMA.fieldNames()), FACT)
@@ -71,17 +71,7 @@ def load_flight_deliveries(deliveries: DataFrame, wh: Warehouse) -> FlightDelive
 
 def delivered_tickets(wh: Warehouse) -> DataFrame:
     """The stored tickets of all deliveries with natural values."""
-    def role(name: str, key: str, column: str, alias: str) -> DataFrame:
-        return flights.table(wh, name).select(F.col(flights.KEY_COLUMNS[name]).alias(key), F.col(column).alias(alias))
-
-    rows = wh.read(FACT, FACT_SCHEMA)
-    rows = rows.join(role("passenger", "passenger_key", "passenger_id", "passenger_id"), "passenger_key")
-    rows = rows.join(flights.table(wh, "airline"), "airline_key")
-    for airport in ("origin_airport", "destination_airport"):
-        rows = rows.join(role("airport", f"{airport}_key", "airport_code", airport), f"{airport}_key")
-    time = lambda key: F.to_timestamp_ntz(F.lpad(F.col(key).cast("string"), 14, "0"), F.lit("yyyyMMddHHmmss"))
-    return rows.select(
-        *RECORD, "passenger_id", "airline_code", "airline_name", "origin_airport", "destination_airport",
-        time("booking_datetime_key").alias("booking_datetime"), time("departure_datetime_key").alias("departure_datetime"),
-        "status", "ticket_price", "ticket_price_usd_est", "delay_min", "bags_checked",
+    return flights.with_natural_values(wh, wh.read(FACT, FACT_SCHEMA)).select(
+        *RECORD, "passenger_id", "airline_code", "airline_name", "origin_airport", "destination_airport", "booking_datetime",
+        "departure_datetime", "status", "ticket_price", "ticket_price_usd_est", "delay_min", "bags_checked",
     )

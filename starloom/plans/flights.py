@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.parse import coerce_integer, coerce_numeric, datetime_key, parse_decimal_comma, parse_timestamp, truncate_number, truncate_to_second
 from starloom.functions.text import clean_code, map_categories
-from starloom.operators.dimensions import distinct_members, extend_dimension, first_per_key, shared_members, timestamp_members
+from starloom.operators.dimensions import MemberSource, extend_dimensions, timestamp_members
 from starloom.operators.lookups import lookup_keep, pair_by_position
 from starloom.sources.warehouse import Warehouse
 from starloom.session import run_concurrently
@@ -188,40 +188,29 @@ def create_tables(wh: Warehouse, database: str) -> None:
 
 
 # -- dimension members -------------------------------------------------------
-def dimension_members(pairs: DataFrame, order: str | Column = "flight_line_no") -> dict[str, DataFrame]:
-    """Candidate members of every flight dimension, from all pairs (rejected ones included); the first in ``order`` counts."""
-    members = {
-        "passenger": first_per_key(
-            pairs, ["passenger_id"], order, ["passenger_gender", "passenger_age", "passenger_nationality"]
-        ),
-        "airline": first_per_key(pairs, ["airline_code"], order, ["airline_name"]),
-        "airport": shared_members(pairs, ["origin_airport", "destination_airport"], "airport_code"),
-        "datetime": timestamp_members(pairs, ["booking_datetime", "departure_datetime", "arrival_datetime"]),
-    }
-    for name, (col, _) in CODE_DIMENSIONS.items():
-        members[name] = distinct_members(pairs, [col])
-    return members
-
-
-def _store_dimension(wh: Warehouse, name: str, members: DataFrame) -> None:
-    schema = FLIGHT_TABLES[name]
-    natural = NATURAL_KEYS[name]
-    stored = table(wh, name) if wh.exists(name) else None
-    if name == "datetime":
-        fresh = members if stored is None else members.join(stored.select(natural), natural, "left_anti")
-    else:
-        fresh = extend_dimension(stored, members, [natural], KEY_COLUMNS[name])
-    wh.append(fresh.select(schema.fieldNames()), name)
+def member_sources() -> list[MemberSource]:
+    """How cleaned pairs, rejected ones included, name the members of every dimension but the times."""
+    codes = {"passenger": ("passenger_id",), "airline": ("airline_code",), "airport": ("origin_airport", "destination_airport")}
+    codes |= {name: (column,) for name, (column, _) in CODE_DIMENSIONS.items()}
+    return [
+        MemberSource(
+            name, FLIGHT_TABLES[name], NATURAL_KEYS[name], KEY_COLUMNS[name], columns,
+            {c: F.col(c) for c in FLIGHT_TABLES[name].fieldNames() if c not in (NATURAL_KEYS[name], KEY_COLUMNS[name])},
+        )
+        for name, columns in codes.items()
+    ]
+
+
+def _store_times(wh: Warehouse, pairs: DataFrame) -> None:
+    """New date-time members; their keys are the times themselves, so they need no numbering."""
+    members = timestamp_members(pairs, ["booking_datetime", "departure_datetime", "arrival_datetime"])
+    fresh = members.join(table(wh, "datetime").select("dt"), "dt", "left_anti")
+    wh.append(fresh.select(DATETIME_SCHEMA.fieldNames()), "datetime")
 
 
 def store_dimensions(wh: Warehouse, pairs: DataFrame, order: str | Column = "flight_line_no") -> None:
-    """Extend all nine dimensions insert-only: stored members keep key and attributes.
-
-    The dimensions are independent, so their jobs are submitted concurrently
-    and share the cluster instead of queueing one after another.
-    """
-    members = dimension_members(pairs, order)
-    run_concurrently([lambda n=name, m=frame: _store_dimension(wh, n, m) for name, frame in members.items()])
+    """Extend all nine dimensions insert-only; of repeated members the first in ``order`` counts."""
+    run_concurrently([lambda: extend_dimensions(wh, pairs, order, member_sources()), lambda: _store_times(wh, pairs)])
 
 
 # -- checks ------------------------------------------------------------------
@@ -245,9 +234,13 @@ def valid(pairs: DataFrame) -> Column:
 
 
 def chosen_pairs(pairs: DataFrame, record: Sequence[str] = ("record_id",)) -> DataFrame:
-    """One pair per record: the first valid pair by flight line (an aggregation, not a window)."""
-    others = [c for c in pairs.columns if c not in record]
-    return first_per_key(pairs.where(valid(pairs)), list(record), "flight_line_no", others)
+    """One pair per record: the first valid pair by flight line.
+
+    Line numbers are compared first; whole rows are only fetched for the winners.
+    """
+    complete = pairs.where(valid(pairs))
+    first = complete.groupBy(*record).agg(F.min("flight_line_no").alias("flight_line_no"))
+    return complete.join(first, [*record, "flight_line_no"], "left_semi")
 
 
 def reject_reasons(pairs: DataFrame, chosen: DataFrame, file: Sequence[str] = ()) -> DataFrame:
@@ -270,7 +263,7 @@ class LoadStopped(RuntimeError):
 
 @dataclass
 class FlightLoad:
-    """Pairs seen, rows chosen for the fact (natural values) and rejected pairs."""
+    """Pairs seen, their records as stored in the fact (natural values) and rejected pairs."""
 
     pairs: DataFrame
     loaded: DataFrame
@@ -317,23 +310,28 @@ def load_flights(
     if stop_after == "dimensions":
         raise LoadStopped(f"load {load_id} stopped after writing dimensions")
     chosen = chosen_pairs(pairs)
-    stored = table(wh, "ticket_fact").select("record_id")
-    new = chosen.join(stored, "record_id", "left_anti")
+    # Stored files whose records are out of this load's range are skipped by their statistics.
+    ends = pairs.agg(F.min("record_id"), F.max("record_id")).first()
+    same_records = table(wh, "ticket_fact").where(F.col("record_id").between(*map(F.lit, ends)))
+    new = chosen.join(same_records.select("record_id"), "record_id", "left_anti")
     wh.append(resolve_keys(wh, new), "ticket_fact")
     wh.mark(load_id, "fact")
-    return FlightLoad(pairs, chosen.select(LOADED_COLUMNS), reject_reasons(pairs, chosen))
+    same_records = table(wh, "ticket_fact").where(F.col("record_id").between(*map(F.lit, ends)))
+    loaded = same_records.join(pairs.select("record_id").distinct(), "record_id", "left_semi")
+    return FlightLoad(pairs, with_natural_values(wh, loaded).select(LOADED_COLUMNS), reject_reasons(pairs, chosen))
+
+
+def with_natural_values(wh: Warehouse, fact: DataFrame) -> DataFrame:
+    """Fact rows with the natural values behind their keys; times are read from the keys themselves."""
+    out = fact.join(table(wh, "airline"), "airline_key")
+    roles = {"passenger_key": ("passenger", "passenger_id"), **{f"{role}_airport_key": ("airport", f"{role}_airport") for role in ("origin", "destination")}}
+    roles |= {key: (name, column) for name, (column, key) in CODE_DIMENSIONS.items()}
+    for key, (name, column) in roles.items():
+        out = out.join(table(wh, name).select(F.col(KEY_COLUMNS[name]).alias(key), F.col(NATURAL_KEYS[name]).alias(column)), key)
+    time = lambda key: F.to_timestamp_ntz(F.lpad(F.col(key).cast("string"), 14, "0"), F.lit("yyyyMMddHHmmss"))
+    return out.withColumns({f"{role}_datetime": time(f"{role}_datetime_key") for role in ("booking", "departure", "arrival")})
 
 
 def fact_with_codes(wh: Warehouse) -> DataFrame:
-    """The stored fact with natural values joined back from the dimensions."""
-    fact = table(wh, "ticket_fact")
-    out = fact.join(table(wh, "passenger").select("passenger_key", "passenger_id"), "passenger_key")
-    out = out.join(table(wh, "airline").select("airline_key", "airline_code"), "airline_key")
-    airports = table(wh, "airport")
-    out = out.join(airports.select(F.col("airport_key").alias("origin_airport_key"), F.col("airport_code").alias("origin_airport")), "origin_airport_key")
-    out = out.join(
-        airports.select(F.col("airport_key").alias("destination_airport_key"), F.col("airport_code").alias("destination_airport")),
-        "destination_airport_key",
-    )
-    times = table(wh, "datetime").select(F.col("datetime_key").alias("booking_datetime_key"), F.col("dt").alias("booking_datetime"))
-    return out.join(times, "booking_datetime_key")
+    """The stored fact with natural values."""
+    return with_natural_values(wh, table(wh, "ticket_fact"))

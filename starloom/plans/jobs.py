@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.dimensions import extend_dimensions
 from starloom.operators.olap import cube_query as browse_cube
 from starloom.plans import flight_reports as fr
 from starloom.plans import flight_deliveries, flights, quality, retail, retail_deliveries, retail_summary
@@ -99,10 +100,11 @@ def _retail_dim(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     return retail.table(wh, name).select(schema.fieldNames())
 
 
-def _sales_dim(spark: SparkSession, feeds_dir: str, name: str, members: Callable[[DataFrame], DataFrame], code: str) -> DataFrame:
+def _sales_dim(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     """A dimension that sales lines alone define; it needs no product or branch."""
     wh = fresh_warehouse(spark, name)
-    return retail.store_dimension(wh, name, members(read_named_feed(spark, feeds_dir, "sales_feed")), code)
+    extend_dimensions(wh, read_named_feed(spark, feeds_dir, "sales_feed"), "line_no", retail.member_sources(name))
+    return retail.table(wh, name)
 
 
 def product_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -122,12 +124,12 @@ def supplier_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def customer_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Customers from sales lines, keyed in code order."""
-    return _sales_dim(spark, feeds_dir, "customer", retail.customer_members, "cod_cliente")
+    return _sales_dim(spark, feeds_dir, "customer")
 
 
 def seller_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Sellers from sales lines, keyed in code order."""
-    return _sales_dim(spark, feeds_dir, "seller", retail.seller_members, "cod_vendedor")
+    return _sales_dim(spark, feeds_dir, "seller")
 
 
 def purchases_load(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.parse import FEED_DATE_FORMAT, date_key
 from starloom.functions.text import default_blank_code, repair_characters
-from starloom.operators.dimensions import calendar_dimension, extend_dimension, first_per_key
+from starloom.operators.dimensions import MemberSource, calendar_dimension, extend_dimensions
 from starloom.operators.lookups import lookup_keep, lookup_strict
 from starloom.sources.feeds import (
     PURCHASE_FIELD_WIDTHS,
@@ -181,33 +181,28 @@ SALES_CLEAN_COLUMNS = [
 
 
 # -- dimensions -----------------------------------------------------------
-def product_members(lines: DataFrame, order: str | F.Column = "line_no") -> DataFrame:
-    return first_per_key(lines, ["cod_producto"], order, ["nombre_producto", "marca_producto", "categoria"])
+def _source(table: str, code: str, *attributes: str) -> MemberSource:
+    return MemberSource(table, RETAIL_TABLES[table][0], code, f"{table}_key", (code,), {a: F.col(a) for a in attributes})
 
 
-def branch_members(lines: DataFrame, order: str | F.Column = "line_no") -> DataFrame:
-    return first_per_key(lines, ["cod_sucursal"], order, ["nombre_sucursal", "departamento", "region"])
+def member_sources(*tables: str) -> list[MemberSource]:
+    """How cleaned lines name products, branches, suppliers, customers and sellers.
 
-
-def supplier_members(lines: DataFrame, order: str | F.Column = "line_no") -> DataFrame:
-    """Suppliers by defaulted code.
-
-    The blank-code member takes the name of the first line that carries
-    ``P0000`` literally, and is named ``UNKNOWN`` when no line does.
+    The blank-code supplier takes the name of the first line that carries ``P0000`` literally, and is named ``UNKNOWN`` when
+    no line does.
     """
-    literal = first_per_key(lines.where(~F.col("supplier_blank")), ["cod_proveedor"], order, ["nombre_proveedor"])
-    codes = lines.select("cod_proveedor").distinct()
     blank = F.col("cod_proveedor") == F.lit(BLANK_SUPPLIER_CODE)
-    name = F.when(blank, F.coalesce(F.col("nombre_proveedor"), F.lit(BLANK_SUPPLIER_NAME))).otherwise(F.col("nombre_proveedor"))
-    return codes.join(literal, "cod_proveedor", "left").select("cod_proveedor", name.alias("nombre_proveedor"))
-
-
-def customer_members(lines: DataFrame, order: str | F.Column = "line_no") -> DataFrame:
-    return first_per_key(lines, ["cod_cliente"], order, ["nombre_cliente", "tipo_cliente"])
-
-
-def seller_members(lines: DataFrame, order: str | F.Column = "line_no") -> DataFrame:
-    return first_per_key(lines, ["cod_vendedor"], order, ["nombre_vendedor"])
+    literal = F.when(~F.col("supplier_blank"), F.col("nombre_proveedor"))
+    name = F.when(blank, F.coalesce(literal, F.lit(BLANK_SUPPLIER_NAME))).otherwise(F.col("nombre_proveedor"))
+    supplier = _source("supplier", "cod_proveedor")
+    sources = [
+        _source("product", "cod_producto", "nombre_producto", "marca_producto", "categoria"),
+        _source("branch", "cod_sucursal", "nombre_sucursal", "departamento", "region"),
+        replace(supplier, attributes={"nombre_proveedor": name}, spare=F.col("supplier_blank")),
+        _source("customer", "cod_cliente", "nombre_cliente", "tipo_cliente"),
+        _source("seller", "cod_vendedor", "nombre_vendedor"),
+    ]
+    return [s for s in sources if s.table in tables]
 
 
 # -- loads ----------------------------------------------------------------
@@ -226,14 +221,6 @@ def ensure_calendar(wh: Warehouse, start: _dt.date = CALENDAR_START, end: _dt.da
     return wh.read("calendar", CALENDAR_SCHEMA)
 
 
-def store_dimension(wh: Warehouse, name: str, members: DataFrame, natural_key: str) -> DataFrame:
-    schema, key = RETAIL_TABLES[name]
-    stored = wh.read(name, schema) if wh.exists(name) else None
-    fresh = extend_dimension(stored, members, [natural_key], key)
-    wh.append(fresh.select(schema.fieldNames()), name)
-    return wh.read(name, schema)
-
-
 def flag_calendar_days(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     days = F.broadcast(calendar.select("date_key", F.lit(True).alias("_in_calendar")))
     return lines.join(days, "date_key", "left")
@@ -274,12 +261,11 @@ def load_purchases(feed: DataFrame, wh: Warehouse, load_id: str | None = None) -
     facts = _checked(feed, PURCHASE_FIELD_WIDTHS, PURCHASE_NUMBER_FIELDS)
     load_id = load_id or facts["contents"]
     lines = _stage(wh, clean_purchase_lines(feed, check=False), f"_purchase_staging/{load_id}")
-    calendar, product, branch, supplier = run_concurrently([
+    run_concurrently([
         lambda: ensure_calendar(wh),
-        lambda: store_dimension(wh, "product", product_members(lines), "cod_producto"),
-        lambda: store_dimension(wh, "branch", branch_members(lines), "cod_sucursal"),
-        lambda: store_dimension(wh, "supplier", supplier_members(lines), "cod_proveedor"),
+        lambda: extend_dimensions(wh, lines, "line_no", member_sources("product", "branch", "supplier")),
     ])
+    calendar, product, branch, supplier = (table(wh, name) for name in ("calendar", "product", "branch", "supplier"))
     keyed = lookup_keep(lines, product, {"cod_producto": "cod_producto"}, "product_key")
     keyed = lookup_keep(keyed, branch, {"cod_sucursal": "cod_sucursal"}, "branch_key")
     keyed = lookup_keep(keyed, supplier, {"cod_proveedor": "cod_proveedor"}, "supplier_key")
@@ -316,11 +302,11 @@ def load_sales(feed: DataFrame, wh: Warehouse, load_id: str | None = None) -> Re
     except RuntimeError as err:
         raise UnknownProductError(f"sales lines name products no purchase defines; nothing was written ({err})") from err
     branch = wh.read("branch", BRANCH_SCHEMA)
-    calendar, customer, seller = run_concurrently([
+    run_concurrently([
         lambda: ensure_calendar(wh),
-        lambda: store_dimension(wh, "customer", customer_members(lines), "cod_cliente"),
-        lambda: store_dimension(wh, "seller", seller_members(lines), "cod_vendedor"),
+        lambda: extend_dimensions(wh, lines, "line_no", member_sources("customer", "seller")),
     ])
+    calendar, customer, seller = (table(wh, name) for name in ("calendar", "customer", "seller"))
     keyed = lookup_keep(keyed, branch, {"cod_sucursal": "cod_sucursal"}, "branch_key")
     keyed = lookup_keep(keyed, customer, {"cod_cliente": "cod_cliente"}, "customer_key")
     keyed = lookup_keep(keyed, seller, {"cod_vendedor": "cod_vendedor"}, "seller_key")

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators.dimensions import extend_dimensions
 from starloom.operators.lookups import lookup_keep
 from starloom.plans import retail
-from starloom.sources.deliveries import file_lines
+from starloom.sources.deliveries import file_lines, line_order
 from starloom.sources.feeds import PURCHASE_FEED_SCHEMA, SALES_FEED_SCHEMA
 from starloom.sources.warehouse import Warehouse
 
@@ -76,14 +77,12 @@ def _failed(wh: Warehouse, broken: DataFrame, feed: str) -> DataFrame:
     return wh.read(f"_failed_{feed}")
 
 
-def _store_named(wh: Warehouse, name: str, members: DataFrame, code: str, lines: DataFrame) -> DataFrame:
-    """Add new members; returns ``code``, key and ``since_delivery``, the first delivery that named each."""
-    key = retail.RETAIL_TABLES[name][1]
-    stored = retail.store_dimension(wh, name, members, code)
+def _named_since(wh: Warehouse, name: str, code: str, lines: DataFrame) -> DataFrame:
+    """``code``, key and ``since_delivery``, the first delivery that named each member, also after ``lines`` of new deliveries."""
     first = F.min("delivery_id").alias("delivery_id")
     wh.append(lines.where(F.col(code).isNotNull()).groupBy(code).agg(first), f"_{name}_named")
     since = wh.read(f"_{name}_named").groupBy(code).agg(F.min("delivery_id").alias("since_delivery"))
-    return stored.select(code, key).join(since, code)
+    return retail.table(wh, name).select(code, retail.RETAIL_TABLES[name][1]).join(since, code)
 
 
 def _lookup_since(lines: DataFrame, members: DataFrame, code: str, key: str) -> DataFrame:
@@ -129,14 +128,15 @@ def load_retail_deliveries(deliveries: DataFrame, wh: Warehouse) -> RetailDelive
     finished = log.groupBy("delivery_id").count().where("count = 2").select("delivery_id")
     deliveries = deliveries.join(finished, "delivery_id", "left_anti")
     calendar = retail.ensure_calendar(wh)
-    order = F.struct(*LINE)
+    order = line_order("line_no")
 
     bought = _staged_lines(wh, deliveries, "purchases", PURCHASE_FEED_SCHEMA)
     failed_purchases = _failed(wh, bought.where(_breaks("costo_unitario", ["cod_proveedor", "cod_producto", "cod_sucursal"])), "purchases")
     bought = retail.clean_purchase_lines(bought.join(failed_purchases, "delivery_id", "left_anti"), check=False, keep=["delivery_id"])
-    product = _store_named(wh, "product", retail.product_members(bought, order), "cod_producto", bought)
-    branch = _store_named(wh, "branch", retail.branch_members(bought, order), "cod_sucursal", bought)
-    supplier = retail.store_dimension(wh, "supplier", retail.supplier_members(bought, order), "cod_proveedor")
+    extend_dimensions(wh, bought, order, retail.member_sources("product", "branch", "supplier"))
+    product = _named_since(wh, "product", "cod_producto", bought)
+    branch = _named_since(wh, "branch", "cod_sucursal", bought)
+    supplier = retail.table(wh, "supplier")
     keyed = _lookup_since(bought, product, "cod_producto", "product_key")
     keyed = _lookup_since(keyed, branch, "cod_sucursal", "branch_key")
     keyed = lookup_keep(keyed, supplier, {"cod_proveedor": "cod_proveedor"}, "supplier_key")
@@ -150,8 +150,8 @@ def load_retail_deliveries(deliveries: DataFrame, wh: Warehouse) -> RetailDelive
     breaks = _breaks("precio_unitario", ["cod_cliente", "cod_vendedor", "cod_producto", "cod_sucursal"])
     failed_sales = _failed(wh, sold.where(breaks | F.col("product_key").isNull()), "sales")
     sold = retail.clean_sales_lines(sold.join(failed_sales, "delivery_id", "left_anti"), check=False, keep=["delivery_id", "product_key"])
-    customer = retail.store_dimension(wh, "customer", retail.customer_members(sold, order), "cod_cliente")
-    seller = retail.store_dimension(wh, "seller", retail.seller_members(sold, order), "cod_vendedor")
+    extend_dimensions(wh, sold, order, retail.member_sources("customer", "seller"))
+    customer, seller = retail.table(wh, "customer"), retail.table(wh, "seller")
     keyed = _lookup_since(sold, branch, "cod_sucursal", "branch_key")
     keyed = lookup_keep(keyed, customer, {"cod_cliente": "cod_cliente"}, "customer_key")
     keyed = lookup_keep(keyed, seller, {"cod_vendedor": "cod_vendedor"}, "seller_key")

@@ -23,6 +23,11 @@ def _fields(line: Column, sep: str, quoted: bool) -> Column:
     return F.transform(found, lambda f: F.when(enclosed(f), inner(f)).otherwise(f))
 
 
+def line_order(line_no: str) -> Column:
+    """A number that orders lines by delivery, then by line; good for 500 million deliveries of 4 billion lines each."""
+    return F.shiftleft("delivery_id", 32) + F.col(line_no)
+
+
 def file_lines(
     deliveries: DataFrame, text: str, columns: Sequence[str], sep: str = ",", quoted: bool = False, skip_blank: bool = False
 ) -> DataFrame:
@@ -35,10 +40,12 @@ def file_lines(
     lines = F.split(F.regexp_replace(text, "\r?\n\\z", ""), "\r?\n")
     if skip_blank:
         lines = F.filter(lines, lambda line: F.trim(line) != F.lit(""))
-    header = _fields(F.get(lines, F.lit(0)), sep, quoted)
-    # Lines carry where each column stands, not the header's text.
-    places = F.array(*[F.array_position(header, F.lit(c)).cast("int") for c in columns])
-    cut = deliveries.select("delivery_id", places.alias("_places"), F.size(header).alias("_width"), F.posexplode(lines).alias("_pos", "_line"))
+    first = F.regexp_extract(text, r"[^\r\n]*\S[^\r\n]*" if skip_blank else r"[^\r\n]*", 0)
+    files = deliveries.select("delivery_id", _fields(first, sep, quoted).alias("_header"), lines.alias("_lines"))
+    # Lines carry where each column stands, not the header's text.  Worked out here, once a file: below the explode it would be once a line.
+    places = F.array(*[F.array_position("_header", F.lit(c)).cast("int") for c in columns])
+    files = files.select("delivery_id", places.alias("_places"), F.size("_header").alias("_width"), "_lines")
+    cut = files.select("delivery_id", "_places", "_width", F.posexplode("_lines").alias("_pos", "_line"))
     # A delivery may be far larger than the others; its lines leave the task that cut them.
     cut = cut.where("_pos > 0").repartition("delivery_id", F.pmod("_pos", F.lit(1024)))
     cut = cut.withColumn("_fields", _fields(F.col("_line"), sep, quoted))
