@@ -84,7 +84,8 @@ MIX_POWERS = {"source": 0.7, "lang": 0.8, "topic": 0.9}
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sample of the documents whose tokens meet flattened shares of sources, languages and topics."""
     docs = read_table(spark, tables_dir, "documents")
-    sized = docs.select("doc_id", "source", "lang", mixing.topic_of(F.col("text")).alias("topic"), mixing.word_count(F.col("text")).alias("n_words"), F.xxhash64("text").alias("text_hash"))
+    topic = mixing.topic_of(F.col("text"), mixing.learn_topics(docs))
+    sized = docs.select("doc_id", "source", "lang", topic.alias("topic"), mixing.word_count(F.col("text")).alias("n_words"), F.xxhash64("text").alias("text_hash"))
     cells = written(sized, "mixing")
     targets = mixing.flattened_targets(cells, MIX_POWERS, F.col("n_words"))
     kept = mixing.sample(cells, targets, F.col("n_words"), text="text_hash")
@@ -107,14 +108,14 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under a language model of four fifths of them."""
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(_fold("doc_id", 5) == 1, F.lit(False))
-    model, counts = scoring.fit(docs.where(~held_out))
-    found = scoring.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model, counts)
+    model = scoring.fit(docs.where(~held_out))
+    found = scoring.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return found.select(
         "doc_id",
         "held_out",
         F.col("lm.n_tokens").alias("n_tokens"),
         F.col("lm.n_known").alias("n_known"),
-        F.lit(model.n).cast("bigint").alias("train_tokens"),
+        F.lit(model.pairs.n).cast("bigint").alias("train_tokens"),
         F.col("lm.base").alias("base_score"),
         F.col("lm.score").alias("score"),
     )

@@ -13,7 +13,6 @@ without a label are not learned from.  If nothing can be learned, every text is
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,8 +30,6 @@ CLOSE = 0.2
 #: Sequences added to every text, so that very short ones stay unsure.
 PRIOR = 4.0
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def _folded() -> np.ndarray:
     """Bytes as the classifiers see them: small letters, everything else in ASCII as a space."""
@@ -147,7 +144,7 @@ def predict_batch(texts: pa.Array, model: LanguageModel | None) -> pa.StructArra
         np.cumsum(letters, out=seen[1:])
         readable = seen[cuts[1:]] > seen[cuts[:-1]]
         for i in np.flatnonzero(~readable & (block.sizes() > 0)).tolist():
-            readable[i] = bool(_LETTER.search(raw[cuts[i] : cuts[i + 1]].tobytes().decode()))
+            readable[i] = any(map(str.isalpha, raw[cuts[i] : cuts[i + 1]].tobytes().decode()))
         if model is None:
             readable[:] = False
             best, score, close = np.zeros(block.n, np.int64), np.zeros(block.n), np.zeros(block.n, bool)

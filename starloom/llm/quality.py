@@ -2,9 +2,9 @@
 
 ``measure`` counts what the rules look at, once per text.  ``thresholds``
 summarises each measure with mergeable quantile sketches, one per language and
-source, and turns their quartiles into fences: what lies far outside the middle
-half of its own group is rejected.  Groups too small to judge themselves use
-the merged sketch of their language, and small languages that of all texts.
+source, and sets fences by them: what lies several times as far from the median
+as nearly all texts of its group is rejected.  The fewer texts a group has, the
+more its fences lean on those of its language, and these on those of all texts.
 ``apply_rules`` joins the fences back to the documents.
 
 A null text counts as an empty one.  An empty text has no words and fails the
@@ -25,17 +25,17 @@ WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 
-#: Per measured ratio: which sides have a fence, and how far beyond the quartiles a value may always lie.
+#: Per measured ratio: which sides have a fence; the part of a group's texts that counts as usual, less for what junk often
+#: shows; how many times as far from the median as the last usual text the fence lies; and the least distance, so that one odd
+#: line or sign in a short text is never too many.
 RATIOS = {
-    "word_length": ("both", 1.2),
-    "symbols_per_word": ("above", 0.1),
-    "repeated_lines": ("above", 0.5),
-    "repeated_words": ("above", 0.25),
+    "word_length": ("both", 0.9, 4.0, 0.5),
+    "symbols_per_word": ("above", 0.95, 2.0, 0.05),
+    "repeated_lines": ("above", 0.98, 2.5, 0.15),
+    "repeated_words": ("above", 0.98, 2.5, 0.1),
 }
-#: A fence lies this many quartile distances beyond the nearer quartile.
-FENCE = 3.0
-#: Groups with fewer documents than this use their language's sketch.
-MIN_GROUP = 500
+#: A group's own fences count as much as those above it once it has so many texts.
+EVEN = 100.0
 
 _EVERY_BYTE = byte_values(b"", lower=False)
 _WORD_BYTES = byte_values(SPACES, lower=False)
@@ -140,13 +140,20 @@ def thresholds(measured: DataFrame, m: str, lang: str, source: str) -> DataFrame
         .join(F.broadcast(renamed(overall, "o_")))  # one row
     )
     out = [F.col("lang"), F.col("source"), F.col("n")]
-    for k, (side, slack) in RATIOS.items():
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(k)).when(F.col("l_n") >= MIN_GROUP, F.col(f"l_{k}")).otherwise(F.col(f"o_{k}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(FENCE * (high - low), F.lit(slack))
-        out.append((high + reach).alias(f"{k}_most"))
+    for k, (side, usual_part, times, least) in RATIOS.items():
+        def reach(quantile: float) -> Column:
+            """Distance of the fence from the median, each level drawn towards the one above it."""
+            found = None
+            for prefix in ("o_", "l_", ""):
+                usual, middle = (F.kll_sketch_get_quantile_double(F.col(f"{prefix}{k}"), F.lit(q)) for q in (quantile, 0.5))
+                own, n = times * F.abs(usual - middle), F.col(f"{prefix}n")
+                found = own if found is None else (n * own + EVEN * found) / (n + EVEN)
+            return F.greatest(found, F.lit(least))
+
+        middle = F.kll_sketch_get_quantile_double(F.col(k), F.lit(0.5))
+        out.append((middle + reach(usual_part)).alias(f"{k}_most"))
         if side == "both":
-            out.append((low - reach).alias(f"{k}_least"))
+            out.append((middle - reach(1 - usual_part)).alias(f"{k}_least"))
     return wide.select(*out)
 
 

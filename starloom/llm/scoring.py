@@ -1,26 +1,19 @@
-"""Score texts with a language model whose frequent pairs are held in a log-frequency Bloom filter.
-
-The model gives each token a probability after the token before it.  Pairs of
-words seen often enough have one of their own, from their count; what is left
-after a word is shared out among all other tokens by how frequent they are, so
-that the probabilities after each word add up to one, but for rounding.
-
-Every training text is counted, and every pair seen at least ``LEAST_PAIR_COUNT``
-times has a probability of its own, however large the corpus is.  Pair counts are rounded down to powers of the
-square root of two, and a pair of level q is put into the filter q times, once
-with each level up to q.  A worker finds the level again by asking for one level
-after the other until one is missing.
-
-What is sent to the workers has a fixed bound for any corpus: only words above
-``WORD_SHARE`` of all tokens are listed, and only pairs of them above
-``PAIR_SHARE`` are in the filter, so there are at most one million words and
-eight million pairs.  All other words and pairs stand in a table that grows with
-the corpus, and are joined to the texts that hold them.  None of them is frequent,
-so the join spreads evenly.
-
-A null text is an empty one: its only token is the end.  With no training text
-every token is unknown and has a probability of 1.  Repeated rows are counted
-and scored as often as they occur.
+"""Score texts with a language model whose pair counts are held in a log-frequency Bloom filter.
+
+A token that followed the one before it in training has a probability from how often it did; any other has one from how
+frequent it is by itself.  What the known pairs get together is the part of the training tokens that would still have been in
+a known pair without their own occurrence.  After every token the probabilities add up to one at most.
+
+Every pair that occurs twice or more in the training texts is in the filter, however large the corpus is.  Its count is
+rounded down to a power of the square root of two, and a pair of level q is put into the filter q times, once with each level
+up to q.  A worker finds the level again by asking for one level after the other until one is missing.
+
+The filter grows with the corpus.  It is built in segments of one megabyte, each by one task, and sent to the workers in
+shards of ``SHARD`` segments, one after the other; a pair's hash tells its segment.  The texts are read once for each shard.
+Counts of single words are exact: the most frequent ``LISTED`` words are sent along, the others are joined to the texts.
+
+A null text is an empty one: its only token is the end.  With no training text every token is unknown and has a probability
+of 1.  Repeated rows are counted and scored as often as they occur.
 """
 
 from __future__ import annotations
@@ -31,17 +24,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.storage import written
 from starloom.llm.words import SPACES, Block, Words, blocks, byte_values, mix
 
-WORD_SHARE = 2.0**-20
-PAIR_SHARE = 2.0**-23
 LEAST_PAIR_COUNT = 2
+LISTED = 1 << 20
 BITS_PER_ENTRY = 12
 PROBES = 5
+SEGMENT_BITS = 1 << 23
+#: Segments that are sent to the workers at once: 64 megabytes.
+SHARD = 64
+#: Tokens that are counted at once in a worker.
+_AT_ONCE = 1 << 19
 #: The token that ends every text.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -54,266 +51,204 @@ def tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, np.cumsum(words.counts), END), words.counts + 1
 
 
-def _totals(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_counts=True)
+def pair_hashes(hashes: np.ndarray) -> np.ndarray:
+    """A hash for each token with the one before it; texts begin after an end."""
+    return mix(np.append(END, hashes)[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes)
 
 
-def _count(docs: DataFrame, keys_of) -> DataFrame:
-    """Total number of each key that ``keys_of`` finds in the blocks of the only column of ``docs``."""
+def _count(texts: DataFrame) -> DataFrame:
+    """How often each token, and each pair of neighbouring tokens, occurs: ``pair``, ``key`` and ``n``."""
+
+    def rows(kept: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        hashes = np.concatenate(kept)
+        for pair, keys in ((False, hashes), (True, pair_hashes(hashes))):
+            keys, n = np.unique(keys, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), pair)), pa.array(keys.view(np.int64)), pa.array(n)], ["pair", "key", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[np.ndarray] = []
         for batch in batches:
             for block in blocks(batch.column(0)):
-                kept.append(keys_of(block))
-                if sum(map(len, kept)) > 1 << 23:
-                    yield row(kept)
+                kept.append(tokens(block)[0])
+                if sum(map(len, kept)) > _AT_ONCE:
+                    yield from rows(kept)
                     kept = []
-        yield row(kept)
-
-    def row(kept: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = _totals(kept)
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(n, pa.int64())], ["key", "n"])
+        if kept:
+            yield from rows(kept)
 
-    return docs.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "pair boolean, key bigint, n bigint").groupBy("pair", "key").agg(F.sum("n").alias("n"))
 
 
-def pair_hashes(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + after)
-
-
-def _before(hashes: np.ndarray) -> np.ndarray:
-    """The token before each one; texts begin after an end."""
-    return np.append(END, hashes)[:-1]
-
+# -- the filter -----------------------------------------------------------------
+def level_of(n: np.ndarray) -> np.ndarray:
+    """1 for the least count that is kept, and one more for every half step of its logarithm."""
+    return 1 + np.floor(2 * np.log2(n / LEAST_PAIR_COUNT) + 1e-9).astype(np.int64)
 
-def _count_pairs(docs: DataFrame) -> DataFrame:
-    """Total number of each pair of neighbouring tokens in the only column of ``docs``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[np.ndarray] = []
+def count_of(level: np.ndarray) -> np.ndarray:
+    """The least count of each level; 0 for level 0."""
+    return np.where(level > 0, LEAST_PAIR_COUNT * 2.0 ** ((level - 1) / 2), 0.0)
+
+
+def _places(pairs: np.ndarray, level: int) -> Iterator[np.ndarray]:
+    """Bits of a (pair, level) entry within its segment."""
+    first = mix(pairs + np.uint64(level * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
+    second = mix(first) | np.uint64(1)
+    for _ in range(PROBES):
+        yield (first & np.uint64(SEGMENT_BITS - 1)).astype(np.int64)
+        first = first + second
+
+
+def add_pairs(segment: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> None:
+    """Set the bits of pairs in a segment, one byte per eight bits."""
+    levels = level_of(counts)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        for places in _places(pairs[levels >= level], level):
+            np.bitwise_or.at(segment, places >> 3, np.left_shift(1, places & 7).astype(np.uint8))
+
+
+def find_levels(segments: np.ndarray, rows: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The level of each pair, looked for in the segment that ``rows`` names; 0 if it is not there."""
+    found, on, level = np.zeros(len(pairs), np.int64), np.arange(len(pairs)), 0
+    bits, start = segments.ravel(), rows * segments.shape[1]
+    while len(on):
+        level += 1
+        held = np.ones(len(on), bool)
+        for places in _places(pairs[on], level):
+            held &= (bits[start[on] + (places >> 3)] >> (places & 7).astype(np.uint8)) & 1 > 0
+        on = on[held]
+        found[on] = level
+    return found
+
+
+def _segments(pairs: DataFrame, number: int) -> DataFrame:
+    """Build all segments, each in one task: ``segment`` and its ``bits``."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block in blocks(batch.column(0)):
-                kept.append(tokens(block)[0])
-                if sum(map(len, kept)) > 1 << 22:
-                    yield row(kept)
-                    kept = []
-        yield row(kept)
-
-    def row(kept: list[np.ndarray]) -> pa.RecordBatch:
-        after = np.concatenate([np.zeros(0, np.uint64), *kept])
-        before = _before(after)
-        _, first, n = np.unique(pair_hashes(before, after), return_index=True, return_counts=True)
-        columns = [pa.array(x, pa.int64()) for x in (before[first].view(np.int64), after[first].view(np.int64), n)]
-        return pa.RecordBatch.from_arrays(columns, ["before", "after", "n"])
-
-    found = docs.mapInArrow(count, "before bigint, after bigint, n bigint")
-    return found.groupBy("before", "after").agg(F.sum("n").alias("n"))
-
-
-class PairFilter:
-    """A Bloom filter of (pair, level) entries; no pair in it has a level below ``least``."""
-
-    def __init__(self, entries: int, least: int = 1):
-        self.least = least
-        self.size = 1 << max(10, math.ceil(math.log2(max(entries, 1) * BITS_PER_ENTRY)))
-        self.bits = np.zeros(self.size // 8, np.uint8)
-
-    def _places(self, pairs: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        first = mix(pairs + np.uint64(level * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-        second = mix(first) | np.uint64(1)
-        for _ in range(PROBES):
-            yield (first & np.uint64(self.size - 1)).astype(np.int64)
-            first = first + second
-
-    def add(self, pairs: np.ndarray, levels: np.ndarray) -> None:
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for places in self._places(pairs[levels >= level], level):
-                np.bitwise_or.at(self.bits, places >> 3, np.left_shift(1, places & 7).astype(np.uint8))
-
-    def levels(self, pairs: np.ndarray) -> np.ndarray:
-        found, on, level = np.zeros(len(pairs), np.int64), np.arange(len(pairs)), 0
-        while len(on):
-            level += 1
-            held = np.ones(len(on), bool)
-            for places in self._places(pairs[on], level):
-                held &= (self.bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
-            on = on[held]
-            found[on] = level
-        return np.where(found < self.least, 0, found)
+            segments, keys, n = (np.asarray(c) for c in batch.columns)
+            for segment in np.unique(segments).tolist():
+                mine = segments == segment
+                add_pairs(made.setdefault(segment, np.zeros(SEGMENT_BITS // 8, np.uint8)), keys[mine].view(np.uint64), n[mine])
+        for segment, bits in made.items():
+            yield pa.RecordBatch.from_arrays([pa.array([segment]), pa.array([bits.tobytes()])], ["segment", "bits"])
+
+    placed = pairs.select((F.shiftrightunsigned("key", 32) % F.lit(number)).alias("segment"), "key", "n")
+    return placed.repartition(number, "segment").mapInArrow(build, "segment bigint, bits binary")
 
 
+# -- the model ------------------------------------------------------------------
 @dataclass
 class PairModel:
     words: np.ndarray
     """Hashes of the listed words, sorted."""
     counts: np.ndarray
-    left: np.ndarray
-    """Factor on the general probability of tokens that have no pair with this word."""
-    pairs: PairFilter
     n: int
     distinct: int
+    segments: int
+    in_pairs: float
+    """The part of the probability that goes to known pairs."""
 
     def general(self, counts: np.ndarray) -> np.ndarray:
-        """Log probability of tokens with these training counts, whatever stands before them."""
-        return np.log10((counts + 0.5) / (self.n + 0.5 * (self.distinct + 1)))
+        """Probability of tokens with these training counts, whatever stands before them."""
+        return (counts + 0.5) / (self.n + 0.5 * (self.distinct + 1))
 
-    def listed(self, hashes: np.ndarray) -> np.ndarray:
-        """Number of each listed word, or -1."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
+    def count(self, hashes: np.ndarray) -> np.ndarray:
+        """Training count of each listed word, or -1."""
+        at = np.searchsorted(self.words, hashes)
+        at[at == len(self.words)] = 0
+        return np.where(self.words[at] == hashes, self.counts[at], -1) if len(self.words) else np.full(len(hashes), -1)
 
 
-def level_of(n: np.ndarray) -> np.ndarray:
-    return 1 + np.floor(2 * np.log2(n) + 1e-9).astype(np.int64)
+@dataclass
+class FittedModel:
+    """What is sent to the workers, and the tables of the filter and of the words that are joined."""
+
+    pairs: PairModel
+    filter: DataFrame
+    unlisted: DataFrame
+
+
+def fit(docs: DataFrame, text: str = "text") -> FittedModel:
+    """Learn from all ``docs``."""
+    counts = written(_count(docs.select(text)), "ngrams")
+    words = counts.where(~F.col("pair")).select("key", "n")
+    n, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count("n")).first())
+    least = words.agg(F.percentile_approx("n", 1 - LISTED / distinct, 10_000)).first()[0] if distinct > LISTED else 0
+    listed = words.where(F.col("n") > least).toArrow()
+    keys = listed.column(0).to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+
+    pairs = counts.where(F.col("pair") & (F.col("n") >= LEAST_PAIR_COUNT)).select("key", "n")
+    entries, again = (x or 0 for x in pairs.agg(F.sum(1 + F.floor(2 * F.log2(F.col("n") / LEAST_PAIR_COUNT) + 1e-9)), F.sum(F.col("n") - 1)).first())
+    segments = max(1, math.ceil(entries * BITS_PER_ENTRY / SEGMENT_BITS))
+    model = PairModel(keys[order], listed.column(1).to_numpy()[order], n, distinct, segments, again / n if n else 0.0)
+    return FittedModel(model, written(_segments(pairs, segments), "pair-filter"), words.where(F.col("n") <= least))
+
+
+#: What a word that is joined later stands for: a token in a known pair or not, or the token before one in a known pair.
+_IN_PAIR, _ALONE, _BEFORE = 0, 1, 2
+SCORE = "struct<n_tokens:bigint,n_known:bigint,base:double,score:double,others:array<struct<key:bigint,role:int>>>"
+
+
+def _score_batch(texts: pa.Array, m: PairModel, segments: np.ndarray, first: int) -> pa.StructArray:
+    """Sums over the tokens whose pairs belong to the given segments, and their words that are not listed."""
+    parts = [[np.zeros(0, k)] for k in (np.int64, np.int64, float, float, np.int64, np.int64, np.int32)]
+    for block in blocks(texts):
+        hashes, sizes = tokens(block)
+        pairs = pair_hashes(hashes)
+        segment = ((pairs >> np.uint64(32)) % np.uint64(m.segments)).astype(np.int64) - first
+        mine = np.flatnonzero((segment >= 0) & (segment < len(segments)))
+        docs = np.repeat(np.arange(block.n), sizes)[mine]
+        count = m.count(np.append(END, hashes))
+        after, before = count[1:][mine], count[:-1][mine]
+        general = m.general(np.maximum(after, 0))
+        seen = count_of(find_levels(segments, segment[mine], pairs[mine]))
+        score = np.log10(np.where(seen > 0, m.in_pairs * seen / np.maximum(before, 1), (1 - m.in_pairs) * general))
+        here, there = np.flatnonzero(after < 0), np.flatnonzero((before < 0) & (seen > 0))
+        others = np.concatenate([hashes[mine[here]], np.append(END, hashes)[mine[there]]])
+        roles = np.concatenate([np.where(seen[here] > 0, _IN_PAIR, _ALONE), np.full(len(there), _BEFORE)])
+        other_docs = np.concatenate([docs[here], docs[there]])
+        order = np.argsort(other_docs, kind="stable")
+        sums = [np.bincount(docs, x, minlength=block.n) for x in (after >= 0, np.log10(general), score)]
+        found = (np.bincount(docs, minlength=block.n), sums[0].astype(np.int64), *sums[1:], np.bincount(other_docs, minlength=block.n), others[order].view(np.int64), roles[order])
+        for part, values in zip(parts, found):
+            part.append(values)
+    n, known, base, score, sizes, others, roles = (np.concatenate(p) for p in parts)
+    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+    unlisted = pa.StructArray.from_arrays([pa.array(others), pa.array(roles, pa.int32())], ["key", "role"])
+    return pa.StructArray.from_arrays(
+        [pa.array(n), pa.array(known), pa.array(base), pa.array(score), pa.ListArray.from_arrays(offsets, unlisted)], ["n_tokens", "n_known", "base", "score", "others"]
+    )
 
 
-def count_of(level: np.ndarray) -> np.ndarray:
-    return 2.0 ** ((level - 1) / 2)
-
-
-def _with_value(pairs: DataFrame, side: str, out: str, values: DataFrame, model: PairModel, listed: np.ndarray) -> DataFrame:
-    """Add the value of each pair's word ``side``: from ``listed`` for listed words, which can be in very many pairs, else by a join."""
-    shared = pairs.sparkSession.sparkContext.broadcast((model, listed))
-
-    def look_up(keys: pa.Array) -> pa.Array:
-        model, listed = shared.value
-        at = model.listed(keys.to_numpy(zero_copy_only=False).view(np.uint64))
-        return pa.array(np.append(listed, 0.0)[at], pa.float64(), mask=at < 0)
-
-    found = pairs.withColumn(out, F.arrow_udf(look_up, "double").asNondeterministic()(side))
-    joined = found.where(F.col(out).isNull()).drop(out).join(values.select(F.col("key").alias(side), F.col("value").alias(out)), side)
-    return found.where(F.col(out).isNotNull()).unionByName(joined)
-
-
-def _numbered(model: PairModel) -> Column:
-    """The number of a pair of listed words in the filter; null for other pairs."""
-
-    def batch(before: pa.Array, after: pa.Array) -> pa.Array:
-        a, b = (model.listed(x.to_numpy(zero_copy_only=False).view(np.uint64)) for x in (before, after))
-        return pa.array((a << 32) | b, pa.int64(), mask=(a < 0) | (b < 0))
-
-    return F.arrow_udf(batch, "bigint").asNondeterministic()("before", "after")
-
-
-def _hashed(before: pa.Array, after: pa.Array) -> pa.Array:
-    a, b = (x.to_numpy(zero_copy_only=False).view(np.uint64) for x in (before, after))
-    return pa.array(pair_hashes(a, b).view(np.int64))
-
-
-def fit(docs: DataFrame, text: str = "text") -> tuple[PairModel, DataFrame]:
-    """Learn from all ``docs``; returns the model and a table of the words and pairs that are not in it.
-
-    The table holds what each ``key`` adds to a text's ``known`` tokens, ``base`` and ``gain``.
-    """
-    texts = docs.select(text)
-    counts = written(_count(texts, lambda block: tokens(block)[0].view(np.int64)), "words")
-    n, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("n")).first())
-    is_listed = F.col("n") >= WORD_SHARE * n
-    listed = counts.where(is_listed).toArrow()
-    words, word_counts = listed.column(0).to_numpy().view(np.uint64), listed.column(1).to_numpy()
-    order = np.argsort(words)
-    model = PairModel(words[order], word_counts[order], np.ones(len(words)), PairFilter(0), n, distinct)
-    if not n:
-        return model, counts.select("key", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.lit(0.0).alias("gain"))
-
-    pairs = written(_count_pairs(texts).where(F.col("n") >= LEAST_PAIR_COUNT), "pairs")
-    share = (F.col("n") + 0.5) / F.lit(n + 0.5 * (distinct + 1))
-    own = F.pow(F.lit(2.0), F.floor(2 * F.log2("n") + 1e-9) / 2) - 0.5
-    bare, shares = model, counts.select("key", share.alias("value"))
-
-    def with_general(pairs: DataFrame) -> DataFrame:
-        return _with_value(pairs, "after", "general", shares, bare, 10 ** bare.general(bare.counts))
-
-    sums = with_general(pairs).groupBy(F.col("before").alias("key")).agg(F.sum(own).alias("own"), F.sum("general").alias("general"))
-    left = F.greatest(1 - F.col("own") / F.col("n"), F.lit(1e-9)) / F.greatest(1 - F.col("general"), F.lit(1e-9))
-    known = written(counts.join(sums, "key", "left").select("key", "n", F.coalesce(left, F.lit(1.0)).alias("left")), "known")
-    listed = known.where(is_listed).select("key", "left").toArrow()
-    lefts = listed.column(1).to_numpy()[np.argsort(listed.column(0).to_numpy().view(np.uint64))]
-
-    least = math.ceil(max(LEAST_PAIR_COUNT, PAIR_SHARE * n))
-    frequent = pairs.where(F.col("n") >= least).select(_numbered(bare).alias("key"), "n").where("key is not null").toArrow()
-    keys, levels = frequent.column(0).to_numpy(), level_of(frequent.column(1).to_numpy())
-    held = PairFilter(int(levels.sum()), int(level_of(np.array(least))))
-    held.add(keys.astype(np.uint64), levels)
-    model = PairModel(bare.words, bare.counts, lefts, held, n, distinct)
-
-    others = pairs.withColumn("key", _numbered(bare)).where(F.col("key").isNull() | (F.col("n") < least)).drop("key")
-    after_word = known.select("key", F.log10(F.col("n") * F.col("left")).alias("value"))
-    others = _with_value(with_general(others), "before", "before_word", after_word, bare, np.log10(bare.counts * lefts))
-    gain = F.log10(own) - F.col("before_word") - F.log10("general")
-    others = others.select(F.arrow_udf(_hashed, "bigint")("before", "after").alias("key"), F.lit(0).alias("known"), F.lit(0.0).alias("base"), gain.alias("gain"))
-    rare = known.where(~is_listed).select(
-        "key", F.lit(1).alias("known"), (F.log10(share) - F.lit(float(model.general(np.zeros(1))[0]))).alias("base"), F.log10("left").alias("gain")
-    )
-    return model, written(rare.unionByName(others), "unlisted")
-
-
-SCORE = "struct<n_tokens:bigint,n_known:bigint,base:double,gain:double,others:array<bigint>>"
-
-
-def _score(text: Column, model) -> Column:
-    """Per text: what the listed words and pairs give, and the other words and pairs, which are still to be joined."""
-
-    def batch(texts: pa.Array) -> pa.Array:
-        m: PairModel = model.value
-        parts = [[np.zeros(0, k)] for k in (np.int64, np.int64, float, float, np.int64, np.int64)]
-        for block in blocks(texts):
-            hashes, counts = tokens(block)
-            docs = np.repeat(np.arange(block.n), counts)
-            after = m.listed(hashes)
-            before = np.append(m.listed(np.array([END])), after)[:-1]
-            known = after >= 0
-            # A word that the table does not know either stays at this.
-            base = np.full(len(hashes), m.general(np.zeros(1))[0])
-            base[known] = m.general(m.counts[after[known]]) if known.any() else 0
-            gain = np.zeros(len(hashes))
-            on = np.flatnonzero(before >= 0)
-            gain[on] = np.log10(m.left[before[on]])
-            on = on[known[on]]
-            levels = m.pairs.levels(((before[on] << 32) | after[on]).astype(np.uint64))
-            on, levels = on[levels > 0], levels[levels > 0]
-            gain[on] = np.log10((count_of(levels) - 0.5) / m.counts[before[on]]) - base[on]
-            apart = np.ones(len(hashes), bool)
-            apart[on] = False
-            others = np.concatenate([hashes[~known], pair_hashes(_before(hashes)[apart], hashes[apart])])
-            other_docs = np.concatenate([docs[~known], docs[apart]])
-            n_known, n_others = (np.bincount(x, minlength=block.n) for x in (docs[known], other_docs))
-            sums = (np.bincount(docs, x, minlength=block.n) for x in (base, gain))
-            others = others[np.argsort(other_docs, kind="stable")].view(np.int64)
-            for part, values in zip(parts, (counts, n_known, *sums, n_others, others)):
-                part.append(values)
-        n, known, base, gain, sizes, others = (np.concatenate(p) for p in parts)
-        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-        return pa.StructArray.from_arrays(
-            [pa.array(n), pa.array(known), pa.array(base), pa.array(gain), pa.ListArray.from_arrays(offsets, pa.array(others))],
-            ["n_tokens", "n_known", "base", "gain", "others"],
-        )
-
-    return F.arrow_udf(batch, SCORE).asNondeterministic()(text)
-
-
-def score(docs: DataFrame, model: PairModel, unlisted: DataFrame, text: str = "text", out: str = "lm") -> DataFrame:
+def _score_shard(rows: DataFrame, text: str, model: FittedModel, first: int) -> DataFrame:
+    """What the pairs of one shard add to each text."""
+    part = model.filter.where(F.col("segment").between(first, first + SHARD - 1)).toArrow()
+    segments = np.zeros((min(SHARD, model.pairs.segments - first), SEGMENT_BITS // 8), np.uint8)
+    for segment, bits in zip(part.column(0).to_pylist(), part.column(1)):
+        segments[segment - first] = np.frombuffer(bits.as_buffer(), np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast((model.pairs, segments))
+    found = F.arrow_udf(lambda texts: _score_batch(texts, *shared.value, first), SCORE).asNondeterministic()(F.col(text))
+    return written(rows.select("_row", found.alias("s")).select("_row", "s.*"), "scored")
+
+
+def score(docs: DataFrame, model: FittedModel, text: str = "text", out: str = "lm") -> DataFrame:
     """Replace ``text`` by a struct ``out``: tokens, known tokens, log10 probability by word counts alone, and by the model."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = docs.select(*[c for c in docs.columns if c not in (text, out)], _score(F.col(text), shared).alias(out))
-    scored = written(scored.withColumn("_row", F.monotonically_increasing_id()), "scored")
-    added = scored.select("_row", F.explode(f"{out}.others").alias("key")).join(unlisted, "key").groupBy("_row")
-    added = added.agg(*[F.sum(c).alias(f"_{c}") for c in ("known", "base", "gain")])
-    whole = lambda c: F.coalesce(f"_{c}", F.lit(0))
-    base = F.col(f"{out}.base") + whole("base")
-    return (
-        scored.join(added, "_row", "left")
-        .withColumn(
-            out,
-            F.struct(
-                F.col(f"{out}.n_tokens").alias("n_tokens"),
-                (F.col(f"{out}.n_known") + whole("known")).alias("n_known"),
-                base.alias("base"),
-                (base + F.col(f"{out}.gain") + whole("gain")).alias("score"),
-            ),
-        )
-        .drop("_row", "_known", "_base", "_gain")
+    m, sums = model.pairs, ["n_tokens", "n_known", "base", "score"]
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "texts")
+    scored = None
+    for first in range(0, m.segments, SHARD):
+        part = _score_shard(rows, text, model, first)
+        scored = part if scored is None else scored.unionByName(part)
+
+    more = F.log10((F.col("n") + 0.5) / 0.5)  # than an unknown word has
+    role, none = F.col("role"), F.lit(0.0)
+    added = scored.select("_row", F.explode("others").alias("o")).select("_row", "o.*").join(model.unlisted, "key").select(
+        "_row", F.lit(0).cast("bigint").alias("n_tokens"), F.when(role == _BEFORE, 0).otherwise(1).cast("bigint").alias("n_known"),
+        F.when(role == _BEFORE, none).otherwise(more).alias("base"), F.when(role == _BEFORE, -F.log10("n")).when(role == _ALONE, more).otherwise(none).alias("score"),
     )
+    total = scored.select("_row", *sums).unionByName(added).groupBy("_row").agg(*[F.sum(c).alias(c) for c in sums])
+    total = total.select("_row", F.struct(*sums).alias("_scored"))
+    return rows.drop(text, out).join(total, "_row").withColumnRenamed("_scored", out).drop("_row")

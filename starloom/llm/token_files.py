@@ -213,9 +213,10 @@ def read_token_files(spark: SparkSession, path: str, doc_id: str = "doc_id") ->
     The files' totals are added up first; they are one small row per file.
     """
     stored = spark.read.parquet(path).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    # Files hold ascending ranges of documents, and their names ascend alike.
+    # Files hold ascending ranges of documents, as the numbers in their names tell; as text, part-100000 would stand before part-99999.
     totals = stored.groupBy("_file").agg(F.sum("n_tokens").alias("_total"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.regexp_extract("_file", r"part-(\d+)[^/]*$", 1).cast("bigint")
+    before = Window.orderBy(number, "_file").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select(F.col("_file").alias("_of"), F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
     earlier = Window.partitionBy("_file").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     summed = stored.withColumn("ids_crc32", F.arrow_udf(_checksum, "bigint").asNondeterministic()(F.col("tokens"))).drop("tokens")

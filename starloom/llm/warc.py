@@ -196,4 +196,4 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     names = [c.split()[0] for c in kind.split(", ")]
     kinds = [pa.int64() if c.endswith("bigint") else pa.string() for c in kind.split(", ")]
     listed = spark.read.schema(MANIFEST).parquet(f"{path}/_manifest").select("file")
-    return listed.repartition(F.col("file")).mapInArrow(read, kind)
+    return listed.repartition(max(1, listed.count()), "file").mapInArrow(read, kind)

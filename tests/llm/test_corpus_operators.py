@@ -8,6 +8,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -156,47 +157,36 @@ def test_language_is_told_on_held_out_texts(spark, nothing):
     assert language.fit(nothing) is None
 
 
-def test_scores_are_the_log_probability_of_known_counts(spark, docs, rows, nothing):
-    train = docs.where("doc_id % 5 <> 1")
-    model, counts = scoring.fit(train)
-    got = {r.doc_id: r.lm for r in scoring.score(docs.select("doc_id", "text"), model, counts).collect()}
+def test_scores_match_plain_counts_however_the_model_is_sent(spark, docs, rows, nothing, monkeypatch):
     texts = {i: [*WORD.findall(_lower(t)), None] for i, t in rows}
-    seen = [w for i, words in texts.items() if i % 5 != 1 for w in words]
-    times = {w: seen.count(w) for w in set(seen)}
-    for i, words in texts.items():
-        base = sum(np.log10((times.get(w, 0) + 0.5) / (len(seen) + 0.5 * (len(times) + 1))) for w in words)
-        assert (got[i].n_tokens, got[i].n_known) == (len(words), sum(w in times for w in words))
-        assert got[i].base == pytest.approx(base) and got[i].score <= 1e-6
-    empty, none = scoring.fit(nothing)
-    assert scoring.score(docs.select("doc_id", "text"), empty, none).count() == len(rows)
-
-
-@pytest.mark.parametrize("word_share, pair_share", [(2.0**-20, 0.002), (0.002, 0.002), (1.0, 1.0)])
-def test_scores_do_not_depend_on_what_is_sent_to_the_workers(docs, monkeypatch, word_share, pair_share):
-    def scores():
-        found = scoring.score(docs.select("doc_id", "text"), *scoring.fit(docs.where("doc_id % 5 <> 1")))
-        return {r.doc_id: tuple(r.lm) for r in found.collect()}
-
-    monkeypatch.setattr(scoring, "BITS_PER_ENTRY", 200)  # so large a filter hardly ever errs
-    expected = scores()
-    monkeypatch.setattr(scoring, "WORD_SHARE", word_share)
-    monkeypatch.setattr(scoring, "PAIR_SHARE", pair_share)
-    got = scores()
-    assert got.keys() == expected.keys()
-    for i, values in expected.items():
-        assert got[i] == pytest.approx(values, rel=1e-6, abs=1e-6)
-
-
-def test_pair_probabilities_after_a_word_add_up_to_one(docs):
-    model, _ = scoring.fit(docs)
-    everything = np.arange(len(model.words))
-    general = 10 ** model.general(model.counts)
-    unknown = 10 ** model.general(np.zeros(1))[0]
-    for before in everything[:25]:
-        levels = model.pairs.levels(((before << 32) | everything).astype(np.uint64))
-        own = (scoring.count_of(levels) - 0.5) / model.counts[before]
-        total = np.where(levels > 0, own, general * model.left[before]).sum() + unknown * model.left[before]
-        assert total == pytest.approx(1, abs=0.05)
+    trained = [words for i, words in texts.items() if i % 5 != 1]
+    seen = Counter(w for words in trained for w in words)
+    pairs = Counter(pair for words in trained for pair in zip([None, *words], words))
+    total = sum(seen.values())
+    general = lambda w: (seen[w] + 0.5) / (total + 0.5 * (len(seen) + 1))
+    in_pairs = sum(n - 1 for n in pairs.values()) / total
+
+    def after(v, w):
+        n = pairs[v, w]
+        if n < 2:
+            return (1 - in_pairs) * general(w)
+        return in_pairs * 2 * 2 ** (np.floor(2 * np.log2(n / 2) + 1e-9) / 2) / seen[v]
+
+    assert all(sum(after(v, w) for w in seen) <= 1 for v in [None, *list(seen)[:20]])
+    monkeypatch.setattr(scoring, "BITS_PER_ENTRY", 20_000)  # several segments, so large that the filter hardly ever errs
+    for listed, shard in [(1 << 20, 64), (5, 2)]:
+        monkeypatch.setattr(scoring, "LISTED", listed)
+        monkeypatch.setattr(scoring, "SHARD", shard)
+        model = scoring.fit(docs.where("doc_id % 5 <> 1"))
+        assert model.pairs.segments > 2
+        got = {r.doc_id: r.lm for r in scoring.score(docs.select("doc_id", "text"), model).collect()}
+        for i, words in texts.items():
+            assert (got[i].n_tokens, got[i].n_known) == (len(words), sum(w in seen for w in words))
+            assert got[i].base == pytest.approx(sum(np.log10(general(w)) for w in words))
+            assert got[i].score == pytest.approx(sum(np.log10(after(v, w)) for v, w in zip([None, *words], words)))
+    empty = scoring.score(docs.select("doc_id", "text"), scoring.fit(nothing)).select("lm.*")
+    assert [tuple(r) for r in empty.select("n_known", "base", "score").distinct().collect()] == [(0, 0.0, 0.0)]
+    assert scoring.score(nothing, model).count() == 0
 
 
 def _targets(spark, shares):
