@@ -16,39 +16,49 @@ from starloom.llm.storage import written
 from starloom.session import scratch_path
 
 
+def _rows(docs: DataFrame, *names: str) -> DataFrame:
+    """Each document as one column ``row``, beside the named ones, so that what a stage adds never meets the documents' own columns."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *names)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules of their language and source reject."""
-    measured = written(docs.withColumn("measures", quality.measure(F.col("text"))), "measured")
+    """Drop documents that the quality rules of their language and source reject; one without text has no words and goes."""
+    measured = written(_rows(docs, "lang", "source").withColumn("measures", quality.measure(F.col("row.text"))), "measured")
     judged = quality.apply_rules(measured, quality.thresholds(measured, "measures", "lang", "source"))
-    return judged.where("quality.kept").select(docs.columns)
+    return judged.where("quality.kept").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of every group of near copies.
 
-    Rows are told apart by a number of their own, as ids can be missing or repeated.
+    Rows are told apart by a number of their own, as ids can be missing or repeated; documents without text all stay.
     """
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates.group_documents(rows, "_row")
-    named = groups.join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = named.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    extra = written(groups.select("_row").join(kept, "_row", "left_anti"), "copies")
-    return rows.join(extra, "_row", "left_anti").select(docs.columns)
+    rows = written(_rows(docs, "doc_id", "text").withColumn("number", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.group_documents(rows.select("number", "text"), "number")
+    named = groups.join(rows.select("number", "doc_id"), "number")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))
+    kept = named.groupBy("component_id").agg(first.alias("first")).select("first.number")
+    extra = written(groups.select("number").join(kept, "number", "left_anti"), "copies")
+    return rows.join(extra, "number", "left_anti").select("row.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more stands in benchmark items."""
+    """Drop documents of which a twentieth or more stands in benchmark items; one without text has none of it and stays."""
     test = decontamination.read_test_items(read_table(spark, sf_dir, "benchmark"))
-    matched = docs.withColumn("match", decontamination.find_matches(F.col("text"), test))
-    return matched.where(~decontamination.contaminated(F.col("match"))).select(docs.columns)
+    matched = _rows(docs).withColumn("match", decontamination.find_matches(F.col("row.text"), test))
+    return matched.where(~decontamination.contaminated(F.col("match"))).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics meet their target shares of words."""
-    sized = docs.withColumns({"topic": mixing.topic_of(F.col("text")), "n_words": mixing.word_count(F.col("text"))})
+    """Sample three quarters of all words so that sources, languages and topics meet their target shares.
+
+    Documents without words go, as they add nothing to any share.
+    """
+    topic = mixing.topic_of(F.col("row.text"), mixing.learn_topics(docs))
+    sized = _rows(docs, "doc_id", "text", "source", "lang").withColumns({"topic": topic, "n_words": mixing.word_count(F.col("text"))})
+    sized = written(sized.withColumn("text", F.xxhash64("text")), "sized")
     targets = mixing.flattened_targets(sized, MIX_POWERS, F.col("n_words"))
-    return mixing.sample(sized, targets, F.col("n_words")).select(docs.columns)
+    return mixing.sample(sized, targets, F.col("n_words")).select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
