@@ -77,12 +77,8 @@ def check_stored_keys(flight_wh: Warehouse, retail_wh: Warehouse) -> DataFrame:
     dimensions |= {name: Members(retail.table(retail_wh, name), f"{name}_key", code) for name, code in codes.items()}
     facts = {"ticket_fact": flights.table(flight_wh, "ticket_fact"), **{name: retail.table(retail_wh, name) for name in retail.CODED_FACTS}}
     stored_as = {"ticket_fact": F.col("record_id"), **{name: F.struct("load_id", "line_no") for name in retail.CODED_FACTS}}
-    out = None
-    for name, roles in FOREIGN_KEYS.items():
-        twice = repeated_values(facts[name].select(stored_as[name].alias("record")), "record").limit(5).collect()
+    for name, fact in facts.items():
+        twice = repeated_values(fact.select(stored_as[name].alias("record")), "record").limit(5).collect()
         if twice:
             raise RepeatedKeyError(f"{name} stores records more than once: {[tuple(r) for r in twice]}")
-        checked = check_foreign_keys(facts[name], roles, dimensions)
-        checked = checked.select(F.lit(name).alias("fact"), *checked.columns)
-        out = checked if out is None else out.unionByName(checked)
-    return out
+    return check_foreign_keys({name: (fact, FOREIGN_KEYS[name]) for name, fact in facts.items()}, dimensions)
