@@ -232,7 +232,7 @@ def _store_lines(wh: Warehouse, name: str, keyed: DataFrame, feed: dict, load_id
     Only stored lines of the same load and range of line numbers are compared; the files of others are skipped by their statistics.
     """
     schema = RETAIL_TABLES[name][0]
-    keyed = _stage(wh, keyed.withColumn("load_id", F.lit(load_id)), f"_{name}_lines/{load_id}")
+    keyed = stage_lines(wh, keyed.withColumn("load_id", F.lit(load_id)), f"_{name}_lines/{load_id}")
     same_lines = F.col("line_no").between(F.lit(feed["first_line"]), F.lit(feed["last_line"]))
     stored = wh.read(name, schema).where((F.col("load_id") == load_id) & same_lines).select("line_no")
     new = keyed.where("reason is null").join(stored, "line_no", "left_anti").withColumn("year", (F.col("date_key") / 10000).cast("int"))
@@ -242,7 +242,7 @@ def _store_lines(wh: Warehouse, name: str, keyed: DataFrame, feed: dict, load_id
     return RetailLoad(loaded, keyed.where("reason is not null").select("line_no", "reason", "date_key"))
 
 
-def _stage(wh: Warehouse, lines: DataFrame, name: str) -> DataFrame:
+def stage_lines(wh: Warehouse, lines: DataFrame, name: str) -> DataFrame:
     """Write lines once so that every later step reads them, not the feed."""
     wh.overwrite(lines, name)
     return wh.read(name, lines.schema)
@@ -260,7 +260,7 @@ def load_purchases(feed: DataFrame, wh: Warehouse, load_id: str | None = None) -
     """
     facts = _checked(feed, PURCHASE_FIELD_WIDTHS, PURCHASE_NUMBER_FIELDS)
     load_id = load_id or facts["contents"]
-    lines = _stage(wh, clean_purchase_lines(feed, check=False), f"_purchase_staging/{load_id}")
+    lines = stage_lines(wh, clean_purchase_lines(feed, check=False), f"_purchase_staging/{load_id}")
     run_concurrently([
         lambda: ensure_calendar(wh),
         lambda: extend_dimensions(wh, lines, "line_no", member_sources("product", "branch", "supplier")),
@@ -295,7 +295,7 @@ def load_sales(feed: DataFrame, wh: Warehouse, load_id: str | None = None) -> Re
         raise RuntimeError("load purchases first: products and branches come from purchase lines")
     facts = _checked(feed, SALES_FIELD_WIDTHS, SALES_NUMBER_FIELDS)
     load_id = load_id or facts["contents"]
-    lines = _stage(wh, clean_sales_lines(feed, check=False), f"_sales_staging/{load_id}")
+    lines = stage_lines(wh, clean_sales_lines(feed, check=False), f"_sales_staging/{load_id}")
     product = wh.read("product", PRODUCT_SCHEMA)
     try:
         keyed = lookup_strict(lines, product, {"cod_producto": "cod_producto"}, "product_key")

@@ -68,8 +68,7 @@ def _breaks(price: str, codes: list[str]) -> Column:
 
 def _staged_lines(wh: Warehouse, deliveries: DataFrame, feed: str, schema: T.StructType) -> DataFrame:
     lines = file_lines(deliveries, f"{feed}_csv", [c for c in schema.fieldNames() if c != "line_no"])
-    wh.overwrite(lines, f"_delivered_{feed}")
-    return wh.read(f"_delivered_{feed}", lines.schema)
+    return retail.stage_lines(wh, lines, f"_delivered_{feed}")
 
 
 def _failed(wh: Warehouse, broken: DataFrame, feed: str) -> DataFrame:
@@ -94,7 +93,7 @@ def _lookup_since(lines: DataFrame, members: DataFrame, code: str, key: str) ->
 def _store_lines(wh: Warehouse, feed: str, keyed: DataFrame, checks: Mapping[str, str], finished: DataFrame) -> DataFrame:
     """Append the lines that pass all ``checks`` (reason -> column that must be filled); return the others."""
     reason = F.coalesce(*[F.when(F.col(column).isNull(), F.lit(name)) for name, column in checks.items()])
-    keyed = keyed.withColumns({"reason": reason, "load_id": _load_of("delivery_id")})
+    keyed = retail.stage_lines(wh, keyed.withColumns({"reason": reason, "load_id": _load_of("delivery_id")}), f"_delivered_{feed}_lines")
     schema = retail.RETAIL_TABLES[FACTS[feed]][0]
     # Only a stopped load leaves lines of deliveries that are not finished.
     left = wh.read(FACTS[feed], schema).select(delivery_of().alias("delivery_id"), "line_no").where("delivery_id is not null")
