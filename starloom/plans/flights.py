@@ -299,10 +299,15 @@ def load_flights(
     (``"dimensions"``) raises :class:`LoadStopped` after that stage, as a
     crash would; running the load again resumes it.
     """
+    return load_pairs(clean_pairs(flights, tickets), wh, load_id, stop_after)
+
+
+def load_pairs(pairs: DataFrame, wh: Warehouse, load_id: str, stop_after: str | None = None) -> FlightLoad:
+    """Load cleaned pairs into the ticket star; see :func:`load_flights`."""
     stages = wh.stages(load_id)
     if "dimensions" in stages and "fact" not in stages:
         log.warning("load %s stopped after its dimensions; resuming", load_id)
-    wh.overwrite(clean_pairs(flights, tickets), f"_pairs_{load_id}")
+    wh.overwrite(pairs, f"_pairs_{load_id}")
     pairs = wh.read(f"_pairs_{load_id}")
     check_widths(pairs)
     store_dimensions(wh, pairs)

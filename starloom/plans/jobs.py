@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.operators.dimensions import extend_dimensions
 from starloom.operators.olap import cube_query as browse_cube
 from starloom.plans import flight_reports as fr
+from starloom.plans import passenger_history as history
 from starloom.plans import flight_deliveries, flights, quality, retail, retail_deliveries, retail_summary
 from starloom.plans import retail_reports as rr
 from starloom.session import apply_recommended_conf, scratch_path
@@ -621,6 +622,12 @@ def flight_incremental_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
     )
 
 
+def passenger_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every version of each passenger's gender, age and nationality with its period."""
+    wh = fresh_warehouse(spark, "passenger-history")
+    return history.build_history(wh, flights.load_flights(*_flight_feeds(spark, feeds_dir), wh).pairs)
+
+
 def warehouse_row_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Row count of every table of both warehouses after all loads."""
     fwh, rwh = flight_warehouse(spark, feeds_dir), retail_warehouse(spark, feeds_dir)
@@ -686,12 +693,9 @@ def streaming_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def _flights_streamed(spark: SparkSession, feeds_dir: str) -> Warehouse:
     wh = fresh_warehouse(spark, "flights-stream")
-    base = feeds_dir.rstrip("/")
-    feeds = loads.feed_union(
-        loads.read_feed_stream(spark, base, FLIGHT_FEED_SCHEMA, "flight_feed.parquet"),
-        loads.read_feed_stream(spark, base, TICKET_FEED_SCHEMA, "ticket_feed.parquet"),
-    )
-    loads.run_to_end(loads.flight_stream_load(feeds, wh, wh.path("_streams/flight_load")))
+    flight_rows = loads.read_feed_stream(spark, feeds_dir, FLIGHT_FEED_SCHEMA, "flight_feed.parquet")
+    ticket_rows = loads.read_feed_stream(spark, feeds_dir, TICKET_FEED_SCHEMA, "ticket_feed.parquet")
+    loads.run_to_end(loads.flight_stream_load(flight_rows, ticket_rows, wh, wh.path("_streams/flight_load")))
     return wh
 
 

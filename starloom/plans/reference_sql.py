@@ -392,8 +392,6 @@ FROM (SELECT record_id, flight_line_no,
                          lambda x: x IS NOT NULL) AS r
       FROM pr WHERE flight_line_no NOT IN (SELECT flight_line_no FROM ft))"""
 
-AIRLINE_NAMES_SQL = FLIGHT_BASE + "SELECT airline_code, airline_name FROM al"
-
 FLIGHT_MISSING_KEY_COUNTS_SQL = FLIGHT_BASE + """
 SELECT 'booking' AS key_name, CAST(count(*) FILTER (WHERE booking_datetime IS NULL) AS BIGINT) AS missing FROM pr
 UNION ALL SELECT 'passenger', count(*) FILTER (WHERE passenger_id IS NULL) FROM pr
@@ -567,6 +565,28 @@ SELECT *, CAST(sum(units_bought - units_sold) OVER (PARTITION BY cod_producto, c
             AS closing_stock
 FROM months"""
 
+_IN_BOOKING_ORDER = "(PARTITION BY passenger_id ORDER BY booking_datetime, record_id)"
+PASSENGER_HISTORY_SQL = FLIGHT_BASE + f"""
+, filled AS (
+  SELECT passenger_id, record_id, booking_datetime,
+         coalesce(last_value(nullif(passenger_gender, 'U') IGNORE NULLS) OVER w, 'U') AS gender,
+         last_value(passenger_age IGNORE NULLS) OVER w AS age, last_value(passenger_nationality IGNORE NULLS) OVER w AS nationality
+  FROM ft WINDOW w AS {_IN_BOOKING_ORDER}
+), marked AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR gender <> lag(gender) OVER w OR age IS DISTINCT FROM lag(age) OVER w
+                   OR nationality IS DISTINCT FROM lag(nationality) OVER w THEN 1 ELSE 0 END AS changed
+  FROM filled WINDOW w AS {_IN_BOOKING_ORDER}
+), numbered AS (
+  SELECT *, CAST(sum(changed) OVER {_IN_BOOKING_ORDER} AS INTEGER) AS version FROM marked
+), periods AS (
+  SELECT passenger_id, version, min(booking_datetime) AS valid_from, any_value(gender) AS passenger_gender,
+         any_value(age) AS passenger_age, any_value(nationality) AS passenger_nationality, CAST(count(*) AS BIGINT) AS tickets
+  FROM numbered GROUP BY 1, 2
+)
+SELECT passenger_id, version, valid_from, lead(valid_from) OVER (PARTITION BY passenger_id ORDER BY version) AS valid_to,
+       passenger_gender, passenger_age, passenger_nationality, tickets
+FROM periods"""
+
 STREAMING_MONTHLY_TICKETS_SQL = TICKETS_BY_BOOKING_MONTH_SQL
 FLIGHT_STREAM_LOAD_SQL = FLIGHT_LOAD_RESTART_SQL
 SALES_STREAM_LOAD_SQL = SALES_LOAD_SQL
@@ -617,6 +637,7 @@ REFERENCE_SQL = {
     "flight_ticket_merge": FLIGHT_TICKET_MERGE_SQL,
     "flight_star_load": FLIGHT_STAR_LOAD_SQL,
     "flight_load_restart": FLIGHT_LOAD_RESTART_SQL,
+    "passenger_history": PASSENGER_HISTORY_SQL,
     "flight_fact_rejects": FLIGHT_FACT_REJECTS_SQL,
     "flight_missing_key_counts": FLIGHT_MISSING_KEY_COUNTS_SQL,
     "flight_unresolved_airports": FLIGHT_UNRESOLVED_AIRPORTS_SQL,

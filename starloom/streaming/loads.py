@@ -20,10 +20,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans import flights, retail
-from starloom.sources.feeds import FLIGHT_FEED_SCHEMA, TICKET_FEED_SCHEMA, conform
 from starloom.sources.warehouse import Warehouse
 
-FEED_KIND = "_feed"
 #: All batches of a stream count as one load, as their lines are numbered through.
 STREAMED = "stream"
 
@@ -93,46 +91,21 @@ def daily_sales_totals(spark: SparkSession, wh: Warehouse, checkpoint: str, resu
 
 
 # -- flights ----------------------------------------------------------------------
-def feed_union(flight_rows: DataFrame, ticket_rows: DataFrame) -> DataFrame:
-    """Both feeds as one stream of rows tagged by feed, so a batch sees both sides."""
-    f = flight_rows.withColumn(FEED_KIND, F.lit("flight"))
-    t = ticket_rows.withColumn(FEED_KIND, F.lit("ticket"))
-    return f.unionByName(t, allowMissingColumns=True)
-
-
-def _new_rows(wh: Warehouse, rows: DataFrame, name: str) -> DataFrame:
-    if not wh.exists(name):
-        return rows
-    return rows.join(wh.read(name).select("line_no"), "line_no", "left_anti")
-
-
-def flight_stream_load(feeds: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start loading a stream of flight and ticket rows (see :func:`feed_union`).
-
-    Each batch stores its new raw rows, finds the records they touch (new
-    tickets, and records of new flight rows), and runs the flight load for
-    those records over everything received so far.  A ticket pairs with
-    flight rows whichever arrives first; a record already in the fact gains
-    nothing from a later copy.
+def flight_stream_load(
+    flight_rows: DataFrame, ticket_rows: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start loading streams of flight and ticket rows.
+
+    The streams are joined as they arrive: Spark keeps the rows of both sides as state below ``checkpoint``, so a ticket finds
+    its flight rows whichever comes first, and a batch costs what it brings, not what came before it.  Each batch of new pairs
+    is loaded like a feed of its own; a record already in the fact gains nothing from a later copy.  A query that is started
+    again with the same checkpoint goes on where it stopped.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_flights = conform(batch.where(F.col(FEED_KIND) == "flight"), FLIGHT_FEED_SCHEMA)
-        batch_tickets = conform(batch.where(F.col(FEED_KIND) == "ticket"), TICKET_FEED_SCHEMA)
-        wh.append(_new_rows(wh, batch_flights, "_received_flights"), "_received_flights")
-        wh.append(_new_rows(wh, batch_tickets, "_received_tickets"), "_received_tickets")
-        # The whole batch, stored before or not: a replay after a stop must still load what it stored.
-        touched = batch_flights.select("record_id").unionByName(batch_tickets.select(F.col("line_no").alias("record_id"))).distinct()
-        all_flights = wh.read("_received_flights", FLIGHT_FEED_SCHEMA)
-        all_tickets = wh.read("_received_tickets", TICKET_FEED_SCHEMA)
-        flights.load_flights(
-            all_flights.join(touched, "record_id", "left_semi"),
-            all_tickets.join(touched.withColumnRenamed("record_id", "line_no"), "line_no", "left_semi"),
-            wh,
-            load_id=f"stream-{batch_id}",
-        )
-
-    writer = feeds.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+        flights.load_pairs(flights.clean_raw_pairs(batch, ["record_id", "flight_line_no"]), wh, load_id=f"stream-{batch_id}")
+
+    writer = flights.pair_raw(flight_rows, ticket_rows).writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -38,23 +38,27 @@ def test_sales_stream_restarts_and_matches_batch(spark, data_dir):
     assert fact.exceptAll(expected).count() == 0 and expected.exceptAll(fact).count() == 0
 
 
-def test_flight_stream_in_pieces_matches_batch(spark, data_dir):
+def test_flight_streams_go_on_from_their_checkpoint_and_match_the_batch_load(spark, data_dir):
     feeds = f"{data_dir}/sf0.001"
     landing = tempfile.mkdtemp(prefix="starloom-landing-")
     f, t = read_named_feed(spark, feeds, "flight_feed"), read_named_feed(spark, feeds, "ticket_feed")
-    _land(f, landing, "flights", [(0, 200), (200, 10**9)])
-    _land(t, landing, "tickets", [(0, 150), (150, 10**9)])
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="starloom-stream-wh-"))
-    stream = loads.feed_union(
-        spark.readStream.schema(FLIGHT_FEED_SCHEMA).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(f"{landing}/flights_000"),
-        spark.readStream.schema(TICKET_FEED_SCHEMA).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(f"{landing}/tickets_000"),
-    )
-    loads.run_to_end(loads.flight_stream_load(stream, wh, wh.path("_streams/a")))
-    rest = loads.feed_union(
-        spark.readStream.schema(FLIGHT_FEED_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{landing}/flights_001"),
-        spark.readStream.schema(TICKET_FEED_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{landing}/tickets_001"),
-    )
-    loads.run_to_end(loads.flight_stream_load(rest, wh, wh.path("_streams/b")))
+
+    def run():
+        streams = [
+            spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{landing}/{name}")
+            for name, schema in (("flights", FLIGHT_FEED_SCHEMA), ("tickets", TICKET_FEED_SCHEMA))
+        ]
+        loads.run_to_end(loads.flight_stream_load(*streams, wh, wh.path("_streams/flights")))
+        return flights.table(wh, "ticket_fact").count()
+
+    _land(f, landing, "flights/part", [(0, 200)])
+    _land(t, landing, "tickets/part", [(0, 150)])
+    first = run()
+    _land(t, f"{landing}/tickets", "late", [(150, 10**9)])  # tickets whose flight rows came before the stop
+    second = run()
+    _land(f, f"{landing}/flights", "late", [(200, 10**9)])
+    assert 0 < first < second < run() == run()
     cols = ["record_id", "passenger_id", "airline_code", "origin_airport", "destination_airport", "booking_datetime", "status"]
     streamed = flights.fact_with_codes(wh).select(cols)
     batch = flights.load_flights(f, t, Warehouse(spark, tempfile.mkdtemp(prefix="starloom-batch-wh-"))).loaded.select(cols)
