@@ -9,7 +9,6 @@ from starloom.functions.parse import (
     truncate_number,
     coerce_numeric,
     date_key,
-    date_parts,
     datetime_key,
     line_amount,
     parse_decimal_comma,
@@ -33,7 +32,6 @@ __all__ = [
     "truncate_number",
     "coerce_numeric",
     "date_key",
-    "date_parts",
     "datetime_key",
     "default_blank_code",
     "line_amount",

@@ -88,21 +88,6 @@ def date_key(d: str | Column) -> Column:
     return F.year(day) * F.lit(10000) + F.month(day) * F.lit(100) + F.dayofmonth(day)
 
 
-def date_parts(c: str | Column, parts: Sequence[str] = ("year", "quarter", "month", "day")) -> dict[str, Column]:
-    """Named date parts of a date or timestamp column, for ``withColumns``."""
-    col = _col(c)
-    makers = {
-        "year": F.year,
-        "quarter": F.quarter,
-        "month": F.month,
-        "day": F.dayofmonth,
-        "hour": F.hour,
-        "minute": F.minute,
-        "month_name": lambda x: F.date_format(x, "MMMM"),
-    }
-    return {p: makers[p](col) for p in parts}
-
-
 def line_amount(units: str | Column, price: str | Column, precision: int = 14, scale: int = 2) -> Column:
     """Absolute units times absolute unit price, as an exact decimal."""
     return (F.abs(_col(units)) * F.abs(_col(price))).cast(f"decimal({precision},{scale})")

@@ -70,12 +70,6 @@ def lookup_strict(
     return out
 
 
-def lookup_exists(df: DataFrame, dim: DataFrame, on: Mapping[str, str]) -> DataFrame:
-    """Keep rows whose code has a member; copy no column."""
-    keyed = dim.select([F.col(d).alias(f"_lk_{f}") for f, d in on.items()])
-    return df.join(keyed, _condition(df, keyed, on, False), "left_semi")
-
-
 def pair_by_position(keyed: DataFrame, unkeyed: DataFrame, key: str, position: str = "line_no") -> DataFrame:
     """Inner-join rows whose ``key`` value equals the other feed's row position.
 

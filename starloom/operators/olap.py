@@ -123,15 +123,6 @@ def ratio(numerator: Column, denominator: Column, alternative: float | None = 0.
     return q if alternative is None else F.coalesce(q, F.lit(alternative))
 
 
-def slice_rows(df: DataFrame, slicers: Mapping[str | Column, Sequence[object]]) -> DataFrame:
-    """Keep rows matching a slice: OR within an attribute, AND across attributes."""
-    cond = F.lit(True)
-    for attr, values in slicers.items():
-        col = F.col(attr) if isinstance(attr, str) else attr
-        cond = cond & col.isin(list(values))
-    return df.where(cond)
-
-
 def drill_across(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Set two already-aggregated results side by side on shared attributes.
 

@@ -56,18 +56,3 @@ def attribute_versions(rows: DataFrame, code: str, attributes: Sequence[str], la
         F.count(F.lit(1)).cast("bigint").alias("versions"), F.sum("_n").cast("bigint").alias("lines")
     )
     return per_code.where(F.col("versions") > 1).select(F.lit(label).alias("dimension"), F.col(code).alias("code"), "versions", "lines")
-
-
-def missing_counts(df: DataFrame, columns: Mapping[str, str], name: str = "key_name", value: str = "missing") -> DataFrame:
-    """One row per label: how many rows have NULL in its column (one pass, then unpivot)."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(k) for k, c in columns.items()])
-    return counts.unpivot([], list(columns), name, value).select(name, F.col(value).cast("bigint"))
-
-
-def table_row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
-    """One labelled row count per table, as one union of small aggregates."""
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias(label), "row_count") for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

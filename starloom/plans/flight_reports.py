@@ -357,9 +357,11 @@ def unresolved_airports(pairs: DataFrame, n: int = 10) -> DataFrame:
 def record_duplicates(flights: DataFrame) -> DataFrame:
     """Records on two or more feed rows, with how many distinct contents they carry.
 
-    Two aggregations: first per (record, exact content), then per record, so a
-    record's copies are never gathered on one task.
+    Record numbers are counted first, so only repeated records are compared; first per (record, exact content), then per
+    record, so a record's copies are never gathered on one task.
     """
+    often = flights.groupBy(F.col("record_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_id")
+    flights = flights.join(often, F.col("record_id").eqNullSafe(F.col("_id")), "left_semi")
     content = [c for c in flights.columns if c not in ("line_no", "record_id")]
     per_version = flights.groupBy("record_id", *content).agg(F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_first"))
     per_record = per_version.groupBy("record_id").agg(
@@ -370,8 +372,15 @@ def record_duplicates(flights: DataFrame) -> DataFrame:
 
 
 def passenger_conflicts(pairs: DataFrame) -> DataFrame:
-    """Passengers whose pairs disagree on gender, age or nationality (NULL is a value)."""
+    """Passengers whose pairs disagree on gender, age or nationality (NULL is a value).
+
+    The smallest and largest hash of each value tell who has more than one; only their pairs are counted exactly.
+    """
     people = pairs.where(F.col("passenger_id").isNotNull())
+    hashes = {c: F.xxhash64(c) for c in ("passenger_gender", "passenger_age", "passenger_nationality")}
+    ends = people.groupBy("passenger_id").agg(*[end(h).alias(f"{name}_{c}") for c, h in hashes.items() for name, end in (("low", F.min), ("high", F.max))])
+    mixed = ends.where(" or ".join(f"low_{c} <> high_{c}" for c in hashes)).select("passenger_id")
+    people = people.join(mixed, "passenger_id", "left_semi")
     per = people.groupBy("passenger_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("tickets"),
         F.count_distinct(F.struct("passenger_gender")).cast("bigint").alias("genders"),

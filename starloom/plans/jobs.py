@@ -18,7 +18,7 @@ from starloom.operators.dimensions import extend_dimensions
 from starloom.operators.olap import cube_query as browse_cube
 from starloom.plans import flight_reports as fr
 from starloom.plans import passenger_history as history
-from starloom.plans import flight_deliveries, flights, quality, retail, retail_deliveries, retail_summary
+from starloom.plans import flight_deliveries, flights, margins, quality, retail, retail_deliveries, retail_summary
 from starloom.plans import retail_reports as rr
 from starloom.session import apply_recommended_conf, scratch_path
 from starloom.sources.feeds import FLIGHT_FEED_SCHEMA, SALES_FEED_SCHEMA, TICKET_FEED_SCHEMA, read_named_feed
@@ -280,6 +280,11 @@ def retail_summary_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return rr.write_summary_table(retail_warehouse(spark, feeds_dir))
 
 
+def sales_margin_fifo(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Profit of every sales line from what its very units had cost, first bought being first sold."""
+    return margins.sales_margins(retail_warehouse(spark, feeds_dir))
+
+
 def inventory_by_month(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Stock of every product at every branch after each month with purchases or sales."""
     return rr.inventory_by_month(retail_warehouse(spark, feeds_dir))

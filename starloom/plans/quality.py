@@ -15,18 +15,16 @@ from starloom.sources.warehouse import Warehouse
 def orphan_codes(sales_feed: DataFrame, wh: Warehouse) -> DataFrame:
     """Raw sales codes equal to no member code, per relationship, with line counts.
 
-    Products and branches are the members built from purchases; customers and
-    sellers are the non-NULL codes of the sales lines themselves, so only a
-    NULL code can miss them.  Needs only the purchases load.
+    Products and branches are the members built from purchases.  Customers and
+    sellers are whatever the sales lines themselves name, so only a NULL code
+    can miss them.  Needs only the purchases load.
     """
-    members = {
-        "product": retail.table(wh, "product"),
-        "branch": retail.table(wh, "branch"),
-        "customer": sales_feed.select("cod_cliente"),
-        "seller": sales_feed.select("cod_vendedor"),
-    }
-    codes = {"product": "cod_producto", "branch": "cod_sucursal", "customer": "cod_cliente", "seller": "cod_vendedor"}
-    parts = [unmatched_codes(sales_feed, code, members[name], code, name) for name, code in codes.items()]
+    parts = [
+        unmatched_codes(sales_feed, code, retail.table(wh, name), code, name) for name, code in (("product", "cod_producto"), ("branch", "cod_sucursal"))
+    ]
+    for name, code in (("customer", "cod_cliente"), ("seller", "cod_vendedor")):
+        unnamed = sales_feed.where(F.col(code).isNull()).agg(F.count(F.lit(1)).alias("lines")).where("lines > 0")
+        parts.append(unnamed.select(F.lit(name).alias("relationship"), F.lit(None).cast("string").alias("code"), "lines"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -565,6 +565,22 @@ SELECT *, CAST(sum(units_bought - units_sold) OVER (PARTITION BY cod_producto, c
             AS closing_stock
 FROM months"""
 
+_IN_UNIT_ORDER = "(PARTITION BY cod_producto, cod_sucursal ORDER BY date_key, line_no)"
+SALES_MARGIN_FIFO_SQL = RETAIL_BASE + f"""
+, bu AS (SELECT *, sum(units) OVER {_IN_UNIT_ORDER} AS past FROM pl)
+, so AS (SELECT *, sum(units) OVER {_IN_UNIT_ORDER} AS past FROM sl)
+, met AS (
+  SELECT so.line_no, least(so.past, bu.past) - greatest(so.past - so.units, bu.past - bu.units) AS common, bu.unit_cost
+  FROM so JOIN bu ON so.cod_producto = bu.cod_producto AND so.cod_sucursal = bu.cod_sucursal
+               AND so.past - so.units < bu.past AND bu.past - bu.units < so.past
+), costs AS (
+  SELECT line_no, sum(common) AS costed_units, sum(CAST(common AS DECIMAL(12,0)) * unit_cost) AS cost FROM met WHERE common > 0 GROUP BY 1
+)
+SELECT line_no, cod_producto, cod_sucursal, units, CAST(coalesce(costed_units, 0) AS BIGINT) AS costed_units,
+       CAST(coalesce(cost, 0) AS DECIMAL(24,2)) AS cost,
+       CAST(CAST(coalesce(costed_units, 0) AS DECIMAL(12,0)) * unit_price - coalesce(cost, 0) AS DECIMAL(24,2)) AS profit
+FROM sl LEFT JOIN costs USING (line_no)"""
+
 _IN_BOOKING_ORDER = "(PARTITION BY passenger_id ORDER BY booking_datetime, record_id)"
 PASSENGER_HISTORY_SQL = FLIGHT_BASE + f"""
 , filled AS (
@@ -609,6 +625,7 @@ REFERENCE_SQL = {
     "sales_orphan_codes": SALES_ORPHAN_CODES_SQL,
     "retail_dimension_conflicts": RETAIL_DIMENSION_CONFLICTS_SQL,
     "retail_full_refresh": RETAIL_FULL_REFRESH_SQL,
+    "sales_margin_fifo": SALES_MARGIN_FIFO_SQL,
     "sales_by_year_category": SALES_BY_YEAR_CATEGORY_SQL,
     "purchases_by_supplier": PURCHASES_BY_SUPPLIER_SQL,
     "sales_by_region_branch": SALES_BY_REGION_BRANCH_SQL,
