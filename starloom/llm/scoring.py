@@ -38,7 +38,7 @@ SEGMENT_BITS = 1 << 23
 #: Segments that are sent to the workers at once: 64 megabytes.
 SHARD = 64
 #: Tokens that are counted at once in a worker.
-_AT_ONCE = 1 << 19
+_AT_ONCE = 1 << 20
 #: The token that ends every text.
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -90,20 +90,27 @@ def count_of(level: np.ndarray) -> np.ndarray:
     return np.where(level > 0, LEAST_PAIR_COUNT * 2.0 ** ((level - 1) / 2), 0.0)
 
 
-def _places(pairs: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """Bits of a (pair, level) entry within its segment."""
-    first = mix(pairs + np.uint64(level * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-    second = mix(first) | np.uint64(1)
+def _steps(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the probes for a pair begin, and how far apart they are."""
+    first = mix(pairs)
+    return first, mix(first) | np.uint64(1)
+
+
+def _places(first: np.ndarray, step: np.ndarray, level: int) -> Iterator[np.ndarray]:
+    """Bits of the entries of one level within their segments."""
+    at = first + step * np.uint64(level * PROBES)
     for _ in range(PROBES):
-        yield (first & np.uint64(SEGMENT_BITS - 1)).astype(np.int64)
-        first = first + second
+        yield (at & np.uint64(SEGMENT_BITS - 1)).astype(np.int64)
+        at = at + step
 
 
 def add_pairs(segment: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> None:
     """Set the bits of pairs in a segment, one byte per eight bits."""
     levels = level_of(counts)
+    first, step = _steps(pairs)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        for places in _places(pairs[levels >= level], level):
+        held = levels >= level
+        for places in _places(first[held], step[held], level):
             np.bitwise_or.at(segment, places >> 3, np.left_shift(1, places & 7).astype(np.uint8))
 
 
@@ -111,12 +118,13 @@ def find_levels(segments: np.ndarray, rows: np.ndarray, pairs: np.ndarray) -> np
     """The level of each pair, looked for in the segment that ``rows`` names; 0 if it is not there."""
     found, on, level = np.zeros(len(pairs), np.int64), np.arange(len(pairs)), 0
     bits, start = segments.ravel(), rows * segments.shape[1]
+    first, step = _steps(pairs)
     while len(on):
         level += 1
         held = np.ones(len(on), bool)
-        for places in _places(pairs[on], level):
-            held &= (bits[start[on] + (places >> 3)] >> (places & 7).astype(np.uint8)) & 1 > 0
-        on = on[held]
+        for places in _places(first, step, level):
+            held &= (bits[start + (places >> 3)] >> (places & 7).astype(np.uint8)) & 1 > 0
+        on, start, first, step = on[held], start[held], first[held], step[held]
         found[on] = level
     return found
 
