@@ -7,6 +7,9 @@ the two nodes at each place between letters, where one could be inserted.  Near
 
 A node's number depends on its path alone, so that every task numbers alike without a shared table.  It is a 64-bit hash;
 two paths share one with a chance of about 2**-64.  An entry holds at most one word for each letter of the alphabet.
+
+All joins sort both sides.  Spark judges a table by its compressed files, and the dictionary by the words that it is made from,
+so it would take them for small ones and collect them whole to send them to every worker.
 """
 
 from __future__ import annotations
@@ -72,14 +75,14 @@ def near_pairs(words: DataFrame) -> DataFrame:
     """All pairs ``a``, ``b`` of near words, in both directions, by their numbers; ``words`` holds a unique ``id`` and ``word``."""
     entries = words.select("id", "word").mapInArrow(_dictionary, "before bigint, after bigint, id bigint")
     left, right = entries.withColumnRenamed("id", "a"), entries.withColumnRenamed("id", "b")
-    return left.join(right, ["before", "after"]).where("a != b").select("a", "b").distinct()
+    return left.join(right.hint("merge"), ["before", "after"]).where("a != b").select("a", "b").distinct()
 
 
 def _last_forms(links: DataFrame) -> DataFrame:
     """Follow ``id`` to ``form`` to the end; each turn doubles the steps taken."""
     while True:
         on = links.select(F.col("id").alias("form"), F.col("form").alias("further"))
-        links = written(links.join(on, "form", "left").select("id", F.coalesce("further", "form").alias("form"), F.col("further").isNotNull().alias("moved")), "forms")
+        links = written(links.join(on.hint("merge"), "form", "left").select("id", F.coalesce("further", "form").alias("form"), F.col("further").isNotNull().alias("moved")), "forms")
         if links.where("moved").isEmpty():
             return links.select("id", "form")
         links = links.drop("moved")
@@ -93,13 +96,13 @@ def group_variants(counts: DataFrame, times: int = 5) -> DataFrame:
     """
     words = written(counts.select("word", "n", F.monotonically_increasing_id().alias("id")), "words")
     other = words.select(F.col("id").alias("b"), F.struct((-F.col("n")).alias("less"), "word", "id").alias("near"))
-    best = near_pairs(words).join(other, "b").groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("n_near"), F.min("near").alias("near"))
-    found = words.join(best, "id", "left")
+    best = near_pairs(words).join(other.hint("merge"), "b").groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("n_near"), F.min("near").alias("near"))
+    found = words.join(best.hint("merge"), "id", "left")
     is_form = -F.col("near.less") >= times * F.col("n")
     found = written(found.select(
         "id", "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         *[F.when(is_form, c).alias(name) for name, c in {"form": F.col("near.word"), "form_n": -F.col("near.less"), "form_id": F.col("near.id")}.items()],
     ), "variants")
     last = _last_forms(found.where("form_id is not null").select("id", F.col("form_id").alias("form")))
-    roots = last.join(words.select(F.col("id").alias("form"), F.col("word").alias("root")), "form").select("id", "root")
-    return found.join(roots, "id", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    roots = last.join(words.select(F.col("id").alias("form"), F.col("word").alias("root")).hint("merge"), "form").select("id", "root")
+    return found.join(roots.hint("merge"), "id", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

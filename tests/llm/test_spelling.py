@@ -3,6 +3,7 @@
 import random
 
 from starloom.llm import spelling
+from starloom.llm.storage import written
 
 
 def _near(a, b):
@@ -43,3 +44,9 @@ def test_words_are_counted_over_whole_texts(spark):
     counted = spelling.word_counts(spark.createDataFrame(texts, "text string, word int"), "text", least=1)
     assert {r.word: r.n for r in counted.collect()} == {"garden": 5, "gardenÉ": 1, "gardené": 1, "y" * 600_000: 1}
     assert spelling.group_variants(spelling.word_counts(spark.createDataFrame([], "text string"), "text")).count() == 0
+
+
+def test_the_dictionary_is_never_sent_whole_to_every_worker(spark):
+    words = written(spark.createDataFrame([(i, f"word{i}") for i in range(100)], "id long, word string"), "words")
+    plan = spelling.near_pairs(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
