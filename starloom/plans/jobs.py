@@ -679,7 +679,7 @@ def retail_dimension_conflicts(spark: SparkSession, feeds_dir: str) -> DataFrame
 def _sales_streamed(spark: SparkSession, feeds_dir: str) -> Warehouse:
     wh = fresh_warehouse(spark, "sales-stream")
     retail.load_purchases(read_named_feed(spark, feeds_dir, "purchase_feed"), wh)
-    lines = loads.read_feed_stream(spark, feeds_dir, SALES_FEED_SCHEMA, "sales_feed.parquet")
+    lines = loads.read_feed_stream(spark, f"{feeds_dir.rstrip('/')}/sales_feed.parquet", SALES_FEED_SCHEMA)
     loads.run_to_end(loads.sales_stream_load(lines, wh, wh.path("_streams/sales_load")))
     return wh
 

@@ -27,16 +27,17 @@ STREAMED = "stream"
 
 
 def read_feed_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet", files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType, pattern: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Feed files in ``folder`` whose names match ``pattern``, as a stream with the declared schema.
+    """Feed files, those in a folder whose names match ``pattern`` or a single one, as a stream with the declared schema.
 
     Files are taken in arrival order; ``files_per_batch`` caps each micro-batch.
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")  # Spark streams a single file only where the path is a pattern
 
 
 def run_to_end(query: StreamingQuery) -> None:

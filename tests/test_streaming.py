@@ -4,8 +4,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from starloom.plans import flights, retail
-from starloom.sources.feeds import FLIGHT_FEED_SCHEMA, SALES_FEED_SCHEMA, TICKET_FEED_SCHEMA, read_named_feed
+from starloom.plans import flights, jobs, retail
+from starloom.sources.feeds import FEED_SCHEMAS, FLIGHT_FEED_SCHEMA, SALES_FEED_SCHEMA, TICKET_FEED_SCHEMA, read_named_feed
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import loads
 
@@ -64,3 +64,12 @@ def test_flight_streams_go_on_from_their_checkpoint_and_match_the_batch_load(spa
     batch = flights.load_flights(f, t, Warehouse(spark, tempfile.mkdtemp(prefix="starloom-batch-wh-"))).loaded.select(cols)
     assert streamed.count() == streamed.select("record_id").distinct().count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_streamed_reports_take_feeds_stored_as_one_file_or_as_folders(spark, data_dir):
+    feeds, folder = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="starloom-feeds-")
+    for name in FEED_SCHEMAS:
+        read_named_feed(spark, feeds, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for report in (jobs.streaming_daily_sales,):
+        from_files, from_folders = report(spark, feeds).collect(), report(spark, folder).collect()
+        assert from_files and sorted(from_files) == sorted(from_folders)
