@@ -698,8 +698,8 @@ def streaming_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def _flights_streamed(spark: SparkSession, feeds_dir: str) -> Warehouse:
     wh = fresh_warehouse(spark, "flights-stream")
-    flight_rows = loads.read_feed_stream(spark, feeds_dir, FLIGHT_FEED_SCHEMA, "flight_feed.parquet")
-    ticket_rows = loads.read_feed_stream(spark, feeds_dir, TICKET_FEED_SCHEMA, "ticket_feed.parquet")
+    flight_rows = loads.read_feed_stream(spark, f"{feeds_dir.rstrip('/')}/flight_feed.parquet", FLIGHT_FEED_SCHEMA)
+    ticket_rows = loads.read_feed_stream(spark, f"{feeds_dir.rstrip('/')}/ticket_feed.parquet", TICKET_FEED_SCHEMA)
     loads.run_to_end(loads.flight_stream_load(flight_rows, ticket_rows, wh, wh.path("_streams/flight_load")))
     return wh
 

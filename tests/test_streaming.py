@@ -70,6 +70,6 @@ def test_streamed_reports_take_feeds_stored_as_one_file_or_as_folders(spark, dat
     feeds, folder = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="starloom-feeds-")
     for name in FEED_SCHEMAS:
         read_named_feed(spark, feeds, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
-    for report in (jobs.streaming_daily_sales,):
+    for report in (jobs.streaming_daily_sales, jobs.streaming_monthly_tickets):
         from_files, from_folders = report(spark, feeds).collect(), report(spark, folder).collect()
         assert from_files and sorted(from_files) == sorted(from_folders)
