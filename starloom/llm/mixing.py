@@ -7,8 +7,8 @@ has a largest number.  One more factor, the same for all cells, makes the expect
 tokens of the sample meet a stated part of all tokens.  No document is repeated: a
 cell that should grow beyond what it has is kept whole, and the others make up for it.
 
-Topics are learned from the texts: a sample of at most ``SAMPLE`` documents is
-clustered by its words, and every document gets the nearest cluster.
+Topics are learned from the texts: all documents are clustered by their words, and
+every document gets the nearest cluster.
 
 The draw hashes the whole row's id and text with a seed: it repeats exactly if
 an executor is lost, and repeated rows share their fate.  Null values of a
@@ -18,6 +18,7 @@ Columns of the documents keep their names; ``out`` is added or replaced.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,9 +29,14 @@ from pyspark.sql import functions as F
 from starloom.llm.storage import written
 from starloom.llm.words import SPACES, Words, blocks, byte_values
 
-#: Documents that topics are learned from at most, and the slots that their words are counted in.
-SAMPLE = 4096
+#: Slots that the words of a document are counted in.
 SLOTS = 512
+#: Groups of documents that the first centres are made from.
+GROUPS = 128
+#: Documents whose counts are worked on at once.
+_AT_ONCE = 2048
+#: A run of anything but white space.
+WORD = r"[^\x20\x09-\x0D]+"
 _VALUES = byte_values(SPACES, lower=True)
 
 
@@ -42,35 +48,85 @@ class Topics:
 
 
 def _slot_counts(texts: pa.Array) -> pa.Array:
-    """How many words of each text fall in each slot."""
+    """How many words of each text fall in each slot, as bytes of 32-bit numbers."""
     parts = []
     for block in blocks(texts, 1 << 16):
         words = Words.of(block, _VALUES)
         counts = np.bincount(words.docs * SLOTS + (words.hashes >> np.uint64(55)).astype(np.int64), minlength=block.n * SLOTS)
-        parts += counts.astype(np.int32).reshape(block.n, SLOTS).tolist()
-    return pa.array(parts, pa.list_(pa.int32()))
+        parts += [row.tobytes() for row in counts.astype("<u4").reshape(block.n, SLOTS)]
+    return pa.array(parts, pa.binary())
+
+
+def _summed(counted: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """``part`` of the slot counts of many documents at once, a table of numbers, summed over all documents."""
+
+    def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in found:
+            for first in range(0, batch.num_rows, _AT_ONCE):
+                rows = batch.column(0).slice(first, _AT_ONCE).to_pylist()
+                one = part(np.frombuffer(b"".join(rows), "<u4").reshape(len(rows), SLOTS).astype(np.float32))
+                total = one if total is None else total + one
+        if total is not None:
+            values = pa.array(total.ravel().astype(float))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), values], ["at", "value"])
+
+    sums = counted.select("counts").mapInArrow(batches, "at bigint, value double").groupBy("at").agg(F.sum("value")).collect()
+    return np.array([value for _, value in sorted(sums)])
+
+
+def _points(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Documents as directions of length 1."""
+    points = counts * rarity.astype(np.float32) + np.float32(1e-9)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def _first_centres(groups: np.ndarray, sizes: np.ndarray, topics: int) -> np.ndarray:
+    """Centres to start from: groups of many documents that are unlike each other, moved to the middle of those around them."""
+    points, sizes = groups[sizes > 0] / np.linalg.norm(groups[sizes > 0], axis=1, keepdims=True), sizes[sizes > 0]
+    centres = points[[sizes.argmax()]]
+    while len(centres) < min(topics, len(points)):
+        centres = np.vstack([centres, points[(sizes * (1 - (points @ centres.T).max(1))).argmax()]])
+    for _ in range(20):
+        nearest = (points @ centres.T).argmax(1)
+        sums = np.array([(points * sizes[:, None])[nearest == k].sum(0) if (nearest == k).any() else centre for k, centre in enumerate(centres)])
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centres
 
 
 def learn_topics(docs: DataFrame, text: str = "text", topics: int = 8, rounds: int = 20) -> Topics:
-    """Cluster a sample of the documents by their words, rare ones counting more."""
-    drawn = F.pmod(F.xxhash64(F.lit("topics"), text), F.lit(1 << 30))
-    bound = min(1.0, 1.3 * SAMPLE / max(1, docs.count())) * (1 << 30)
-    some = docs.where(F.col(text).isNotNull() & (drawn < bound)).select(text, drawn.alias("_drawn")).orderBy("_drawn").limit(SAMPLE)
-    counted = some.select(F.arrow_udf(_slot_counts, "array<int>")(text).alias("counts")).toArrow().column(0).combine_chunks()
-    counts = np.asarray(counted.flatten(), float).reshape(len(counted), SLOTS)
-    counts = counts[counts.any(1)]
-    if not len(counts):
+    """Cluster all documents by their words, rare ones counting more.
+
+    The counts of each document are written once; every round reads them in parallel and returns one sum for each cluster and slot.
+    """
+    counted = written(docs.where(F.col(text).rlike(WORD)).select(F.arrow_udf(_slot_counts, "binary")(text).alias("counts")), "slots")
+    n = counted.count()
+    if not n:
         return Topics(np.zeros((SLOTS, 1)))
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0)))
-    points = counts * rarity + 1e-9
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    centres = points[:1]
-    while len(centres) < min(topics, len(points)):  # each next one as far from the others as can be
-        centres = np.vstack([centres, points[(points @ centres.T).max(1).argmin()]])
+    rarity = np.log((1 + n) / (1 + _summed(counted, lambda counts: (counts > 0).sum(0))))
+
+    def group_sums(counts: np.ndarray) -> np.ndarray:
+        """Documents grouped by their weightiest slots: for each group, its sum and size."""
+        points = _points(counts, rarity)
+        group = points.reshape(len(points), -1, GROUPS).max(1).argmax(1)
+        sums = np.zeros((GROUPS, SLOTS + 1))
+        np.add.at(sums, group, np.hstack([points, np.ones((len(points), 1))]))
+        return sums
+
+    groups = _summed(counted, group_sums).reshape(GROUPS, SLOTS + 1)
+    centres = _first_centres(groups[:, :-1], groups[:, -1], topics)
+
+    def nearest_sums(counts: np.ndarray) -> np.ndarray:
+        points = _points(counts, rarity)
+        nearest = (points @ centres.T.astype(np.float32)).argmax(1)
+        return np.array([points[nearest == k].sum(0, dtype=float) for k in range(len(centres))])
+
     for _ in range(rounds):
-        nearest = (points @ centres.T).argmax(1)
-        sums = np.array([points[nearest == k].sum(0) if (nearest == k).any() else centre for k, centre in enumerate(centres)])
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+        sums = _summed(counted, nearest_sums).reshape(centres.shape)
+        sums = np.where(sums.any(1, keepdims=True), sums, centres)
+        before, centres = centres, sums / np.linalg.norm(sums, axis=1, keepdims=True)
+        if np.abs(centres - before).max() < 1e-6:
+            break
     return Topics(rarity[:, None] * centres.T)
 
 
@@ -91,7 +147,7 @@ def topic_of(text: Column, model: Topics) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
 def _value(name: str) -> Column:

@@ -111,3 +111,12 @@ def test_registered_jobs_hold_out_the_documents_they_should(spark, tables):
     overlap = {r.doc_id: r for r in jobs.benchmark_overlap(spark, tables).collect()}
     assert (overlap[82].n_hit, overlap[82].n_items, overlap[82].contaminated) == (40, 1, True)
     assert sum(r.contaminated for r in overlap.values()) == 1
+
+
+def test_topics_are_learned_from_every_document(spark):
+    rng = random.Random(8)
+    texts = [_prose(rng, 12, "abc") for _ in range(6000)] + [_prose(rng, 12, "xyz") for _ in range(6000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = mixing.learn_topics(docs, topics=2, rounds=2)
+    more = mixing.learn_topics(docs.union(docs.limit(1).withColumn("text", F.lit("one more"))), topics=2, rounds=2)
+    assert (model.weights != more.weights).any() and model.weights.shape == more.weights.shape
