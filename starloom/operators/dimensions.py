@@ -117,9 +117,13 @@ def extend_dimensions(wh: Warehouse, rows: DataFrame, order: str | Column, sourc
     keyed = new.join(F.broadcast(starts), "dimension")  # a row per dimension
     keyed = keyed.select("dimension", "code", F.col("at").bitwiseAND(F.lit(_SPARE - 1)).alias("at"), (F.coalesce("top", F.lit(0)) + F.col("n") - F.col("start") + 1).alias("key"))
     attributes = {f"{s.table}_{name}": value for s in sources for name, value in s.attributes.items()}
-    if attributes:
-        keyed = keyed.join(rows.select(at.alias("at"), *[value.alias(name) for name, value in attributes.items()]), "at", "left")
     staged = f"_new_members/{uuid.uuid4().hex[:12]}"
+    if attributes:
+        # Once the members are stored, Spark knows how few they are, and picks their rows where these are instead of moving all rows.
+        wh.overwrite(keyed, f"{staged}_codes")
+        keyed = wh.read(f"{staged}_codes", keyed.schema)
+        named = rows.select(at.alias("at"), *[value.alias(name) for name, value in attributes.items()])
+        keyed = keyed.join(named.join(keyed.select("at"), "at", "left_semi"), "at", "left")
     wh.overwrite(keyed, staged)
 
     def store(s: MemberSource) -> None:

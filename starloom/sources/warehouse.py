@@ -88,12 +88,12 @@ class Warehouse:
 
     def _write(self, df: DataFrame, name: str, mode: str, partition_by: tuple[str, ...]) -> None:
         if not partition_by:
-            df.write.mode(mode).parquet(self.path(name))
+            df.write.mode(mode).option("compression", "zstd").parquet(self.path(name))
             self._show(name)
             return
         # Rows of one folder meet before the write, or every task would add a small file to every folder; adaptive
         # execution splits folders that are too large for one task.
-        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(self.path(name))
+        df.hint("rebalance", *partition_by).write.mode(mode).option("compression", "zstd").partitionBy(*partition_by).parquet(self.path(name))
         self._show(name)
 
     def truncate(self, name: str, schema: T.StructType) -> None:

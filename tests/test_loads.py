@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.dimensions import extend_dimensions
 from starloom.plans import flights, jobs, retail
 from starloom.plans.retail_reports import bought_vs_sold
 from starloom.sources.feeds import FeedFormatError, read_named_feed
@@ -112,3 +113,17 @@ def test_fan_out_reproduces_row_pairing(spark, warehouse):
     fan = {r.nombre_producto: (r.units_bought, r.units_sold) for r in bought_vs_sold(warehouse, fan_out=True).collect()}
     assert true == {"Thing": (30, 6), "Other": (5, None)}
     assert fan == {"Thing": (90, 12), "Other": (5, None)}
+
+
+def test_attributes_are_fetched_without_moving_all_rows(spark, warehouse, monkeypatch):
+    plans, overwrite = [], warehouse.overwrite
+
+    def seen(df, name, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        overwrite(df, name, **options)
+
+    monkeypatch.setattr(warehouse, "overwrite", seen)
+    rows = spark.createDataFrame([(i, f"c{i % 5}", f"name {i}", "type") for i in range(50)], "line_no long, cod_cliente string, nombre_cliente string, tipo_cliente string")
+    extend_dimensions(warehouse, rows, "line_no", retail.member_sources("customer"))
+    assert "BroadcastHashJoin" in plans[-1] and "LeftSemi" in plans[-1]
+    assert {(r.cod_cliente, r.customer_key, r.nombre_cliente) for r in retail.table(warehouse, "customer").collect()} == {(f"c{i}", i + 1, f"name {i}") for i in range(5)}
