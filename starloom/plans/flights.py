@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.parse import coerce_integer, coerce_numeric, datetime_key, parse_decimal_comma, parse_timestamp, truncate_number, truncate_to_second
+from starloom.functions.parse import coerce_integer, coerce_numeric, datetime_key, parse_decimal_comma, parse_timestamp, truncate_number
 from starloom.functions.text import clean_code, map_categories
 from starloom.operators.dimensions import MemberSource, extend_dimensions, timestamp_members
 from starloom.operators.lookups import lookup_keep, pair_by_position
@@ -108,8 +108,12 @@ def pair_raw(flights: DataFrame, tickets: DataFrame) -> DataFrame:
 
 
 def clean_pairs(flights: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Cleaned pairs; ``passenger_id`` is lower-cased so case variants are one passenger."""
-    return clean_raw_pairs(pair_raw(flights, tickets), ["record_id", "flight_line_no"])
+    """Cleaned pairs; ``passenger_id`` is lower-cased so case variants are one passenger.
+
+    Each feed is cleaned before they are paired, as typed values take less room in the shuffle than their text.
+    """
+    pairs = pair_raw(clean_flight_rows(flights), clean_ticket_rows(tickets).withColumn("passenger_id", F.lower("passenger_id")))
+    return pairs.select("record_id", "flight_line_no", *flight_cleaning(), *ticket_cleaning())
 
 
 def clean_raw_pairs(pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -280,7 +284,7 @@ def resolve_keys(wh: Warehouse, chosen: DataFrame, columns: Sequence[str] = tupl
     for name, (col, key) in CODE_DIMENSIONS.items():
         keyed = lookup_keep(keyed, table(wh, name), {col: col}, key)
     for role in ("booking", "departure", "arrival"):
-        keyed = keyed.withColumn(f"{role}_datetime_key", datetime_key(truncate_to_second(f"{role}_datetime")))
+        keyed = keyed.withColumn(f"{role}_datetime_key", datetime_key(f"{role}_datetime"))
     return keyed.select(*columns)
 
 

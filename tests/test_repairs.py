@@ -42,3 +42,9 @@ def test_a_date_of_spaces_fails_and_an_empty_one_does_not(spark, data_dir):
     retail.clean_purchase_lines(feed.withColumn("fecha", F.lit("")))
     with pytest.raises(retail.BadDateError):
         retail.clean_purchase_lines(feed.withColumn("fecha", F.lit("  ")))
+
+
+def test_feeds_are_cleaned_before_they_are_paired(spark, data_dir):
+    feeds = [read_named_feed(spark, f"{data_dir}/sf0.001", name) for name in ("flight_feed", "ticket_feed")]
+    plan = flights.clean_pairs(*feeds)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("gettimestamp") == 6 and plan.index("Join") < plan.index("gettimestamp")
