@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 #: Spellings that mean "no value" once a code is trimmed and upper-cased.
 NULL_TOKENS = ("", "NAN", "NONE", "NULL")
 
-# Leading or trailing Unicode white space.  (?U) makes \s the Unicode
-# White_Space class, so tabs and no-break spaces are removed too; plain
-# trim() strips only the ASCII space.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every character that Unicode counts as white space, tabs and no-break spaces included; plain trim() strips only the ASCII
+# space.  Trimming by a list of characters takes a fraction of the time of a regular expression.
+_SPACES = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def _col(c: str | Column) -> Column:
@@ -22,7 +21,7 @@ def _col(c: str | Column) -> Column:
 
 def normalize_text(c: str | Column) -> Column:
     """Strip leading and trailing Unicode white space and upper-case."""
-    return F.upper(F.regexp_replace(_col(c), _EDGE_SPACE, ""))
+    return F.upper(F.btrim(_col(c), F.lit(_SPACES)))
 
 
 def nullify_tokens(c: str | Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:

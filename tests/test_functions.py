@@ -31,6 +31,13 @@ def test_clean_code_trims_unicode_space_and_nulls_tokens(spark):
     assert _one_column(spark, values, clean_code("v")) == ["GUA", None, None, None, "WEB", None, None, "AIR FR"]
 
 
+def test_every_unicode_space_is_trimmed_and_no_other_character(spark):
+    codes = spark.range(1, 0xD800).select("id", F.decode(F.unhex(F.lpad(F.hex("id"), 4, "0")), "UTF-16BE").alias("c"))
+    edges = codes.select("id", F.col("c").rlike(r"(?U)^\s$").alias("space"), clean_code(F.concat("c", F.lit("x y"), "c")).alias("trimmed"))
+    assert edges.where("space <> (trimmed = 'X Y')").count() == 0
+    assert edges.where("space").count() == 25
+
+
 def test_gender_mapping(spark):
     values = ["masculino", "Female", "no_binario", "no binario", None, " m ", "NULL", "nb", "otro"]
     expr = map_categories(clean_code("v"), GENDER_CODES, UNKNOWN_GENDER)
@@ -46,6 +53,13 @@ def test_timestamps_day_first_then_month_first(spark):
     ]
 
 
+def test_timestamps_are_only_parsed_by_formats_whose_separators_they_hold(spark):
+    values = ["3.4.2025 13h05", "2025-04-03 13:05", "13:05 03/04/2025", "03-04-2025 01:05 PM"]
+    assert _one_column(spark, values, parse_timestamp("v", ["d.M.yyyy H'h'mm", "yyyy-M-d H:mm", "H:mm[ d/M/yyyy]"])) == [
+        dt.datetime(2025, 4, 3, 13, 5), dt.datetime(2025, 4, 3, 13, 5), dt.datetime(2025, 4, 3, 13, 5), None,
+    ]
+
+
 def test_decimal_comma_and_numbers(spark):
     assert _one_column(spark, ["77,60", "77.60", "1.234,56", None], parse_decimal_comma("v")) == [
         Decimal("77.60"), Decimal("77.60"), None, None,
