@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import decontamination, mixing, near_duplicates, quality, token_files
 from starloom.llm.jobs import MIX_POWERS, read_table, tokenizer_file
-from starloom.llm.storage import written
+from starloom.llm.storage import passing_tables, written
 from starloom.session import scratch_path
 
 
@@ -24,7 +24,9 @@ def _rows(docs: DataFrame, *names: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules of their language and source reject; one without text has no words and goes."""
     measured = written(_rows(docs, "lang", "source").withColumn("measures", quality.measure(F.col("row.text"))), "measured")
-    judged = quality.apply_rules(measured, quality.thresholds(measured, "measures", "lang", "source"))
+    # Once the thresholds are stored, Spark knows how few they are, and sends them to the documents instead of moving these.
+    fences = written(quality.thresholds(measured, "measures", "lang", "source"), "thresholds")
+    judged = quality.apply_rules(measured, fences)
     return judged.where("quality.kept").select("row.*")
 
 
@@ -34,11 +36,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows are told apart by a number of their own, as ids can be missing or repeated; documents without text all stay.
     """
     rows = written(_rows(docs, "doc_id", "text").withColumn("number", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates.group_documents(rows.select("number", "text"), "number")
-    named = groups.join(rows.select("number", "doc_id"), "number")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))
-    kept = named.groupBy("component_id").agg(first.alias("first")).select("first.number")
-    extra = written(groups.select("number").join(kept, "number", "left_anti"), "copies")
+    with passing_tables(spark) as lasting:
+        groups = near_duplicates.group_documents(rows.select("number", "text"), "number")
+        named = groups.join(rows.select("number", "doc_id"), "number")
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))
+        kept = named.groupBy("component_id").agg(first.alias("first")).select("first.number")
+        extra = lasting(groups.select("number").join(kept, "number", "left_anti"), "copies")
     return rows.join(extra, "number", "left_anti").select("row.*")
 
 
@@ -54,7 +57,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Documents without words go, as they add nothing to any share.
     """
-    topic = mixing.topic_of(F.col("row.text"), mixing.learn_topics(docs))
+    with passing_tables(spark):
+        topics = mixing.learn_topics(docs)
+    topic = mixing.topic_of(F.col("row.text"), topics)
     sized = _rows(docs, "doc_id", "text", "source", "lang").withColumns({"topic": topic, "n_words": mixing.word_count(F.col("text"))})
     sized = written(sized.withColumn("text", F.xxhash64("text")), "sized")
     targets = mixing.flattened_targets(sized, MIX_POWERS, F.col("n_words"))

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import components
 from starloom.llm.slots import SLOTS, slot_counts
-from starloom.llm.storage import written
+from starloom.llm.storage import passing_tables, written
 from starloom.llm.words import SPACES, Block, Words, blocks, byte_values, mix
 
 #: Random orders whose first shingles bring texts together in the first step.
@@ -291,10 +291,11 @@ def group_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts = written(
         members.where(F.col("n") > 0).groupBy("text_id").agg(*[F.min(c).alias(c) for c in members.columns if c not in ("text_id", "bins")]), "texts"
     )
-    links = written(_verified(_placed(written(_meetings(texts, rule), "pairs"), texts, members, rule), docs, doc_id, text, rule), "links")
-    groups = components(links)
-    more = _verified(_candidates(docs, texts, members, groups, levels, doc_id, text, rule), docs, doc_id, text, rule)
-    groups = components(written(links.unionByName(more), "links"))
+    # Tables of shingles and pairs can take more room than the documents, so they go as soon as the links are known.
+    with passing_tables(docs.sparkSession) as lasting:
+        links = written(_verified(_placed(written(_meetings(texts, rule), "pairs"), texts, members, rule), docs, doc_id, text, rule), "links")
+        more = _verified(_candidates(docs, texts, members, components(links), levels, doc_id, text, rule), docs, doc_id, text, rule)
+        groups = lasting(components(written(links.unionByName(more), "links")), "groups")
 
     roots = texts.select("text_id", "document").join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
     roots = roots.withColumn("root", F.coalesce("root", "text_id"))

@@ -120,3 +120,19 @@ def test_topics_are_learned_from_every_document(spark):
     model = mixing.learn_topics(docs, topics=2, rounds=2)
     more = mixing.learn_topics(docs.union(docs.limit(1).withColumn("text", F.lit("one more"))), topics=2, rounds=2)
     assert (model.weights != more.weights).any() and model.weights.shape == more.weights.shape
+
+
+def test_grouping_leaves_no_tables_of_pairs_behind(spark):
+    from pathlib import Path
+
+    from starloom.llm import near_duplicates
+    from starloom.session import checkpoint_root
+
+    rng = random.Random(9)
+    text = _prose(rng, 60)
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, _prose(rng, 60))], "doc_id long, text string")
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    found = {r.doc_id: r.component_id for r in near_duplicates.group_documents(docs).collect()}
+    assert found == {1: 1, 2: 1, 3: 3}
+    assert sorted(p.name.split("-")[1] for p in set(folder.iterdir()) - before) == ["groups", "members", "texts"]
