@@ -15,6 +15,7 @@ from starloom.plans import retail
 from starloom.sources.warehouse import Warehouse
 
 GROUP = ["product_key", "branch_key"]
+YEAR = [*GROUP, "year"]
 #: Units in a piece.
 PIECE = 2048
 MONEY = "decimal(24,2)"
@@ -23,13 +24,13 @@ MONEY = "decimal(24,2)"
 def stretches(lines: DataFrame) -> DataFrame:
     """Add ``first`` and ``past``: where each line's units begin and end among those of its product and branch.
 
-    Units are added up per day first; a window then holds one day of one product at one branch, or the days of one.
+    Units are added up per year first; a window then holds one year of one product at one branch, or the years of one.
     """
-    days = lines.groupBy(*GROUP, "date_key").agg(F.sum("units").alias("_day"))
-    earlier = Window.partitionBy(*GROUP).orderBy("date_key").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*GROUP, "date_key", F.coalesce(F.sum("_day").over(earlier), F.lit(0)).alias("_before"))
-    same_day = Window.partitionBy(*GROUP, "date_key").orderBy("line_no", "load_id").rowsBetween(Window.unboundedPreceding, 0)
-    placed = lines.join(days, [*GROUP, "date_key"]).withColumn("past", F.col("_before") + F.sum("units").over(same_day))
+    years = lines.groupBy(*YEAR).agg(F.sum("units").alias("_year"))
+    earlier = Window.partitionBy(*GROUP).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    years = years.select(*YEAR, F.coalesce(F.sum("_year").over(earlier), F.lit(0)).alias("_before"))
+    so_far = Window.partitionBy(*YEAR).orderBy("date_key", "line_no", "load_id").rowsBetween(Window.unboundedPreceding, 0)
+    placed = lines.join(years, YEAR).withColumn("past", F.col("_before") + F.sum("units").over(so_far))
     return placed.withColumn("first", F.col("past") - F.col("units")).drop("_before")
 
 

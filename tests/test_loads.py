@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import extend_dimensions
-from starloom.plans import flights, jobs, retail
+from starloom.plans import flights, jobs, margins, retail
 from starloom.plans.retail_reports import bought_vs_sold
 from starloom.sources.feeds import FeedFormatError, read_named_feed
 
@@ -127,3 +127,14 @@ def test_attributes_are_fetched_without_moving_all_rows(spark, warehouse, monkey
     extend_dimensions(warehouse, rows, "line_no", retail.member_sources("customer"))
     assert "BroadcastHashJoin" in plans[-1] and "LeftSemi" in plans[-1]
     assert {(r.cod_cliente, r.customer_key, r.nombre_cliente) for r in retail.table(warehouse, "customer").collect()} == {(f"c{i}", i + 1, f"name {i}") for i in range(5)}
+
+
+def test_margins_sum_units_per_year_first(spark, data_dir):
+    wh = jobs.retail_warehouse(spark, f"{data_dir}/sf0.001")
+    lines = retail.purchases(wh)
+    placed = margins.stretches(lines)
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [product_key" in plan and "date_key" not in plan[plan.rindex("Aggregate [product_key"):].split("\n")[0]
+    ends = placed.groupBy("product_key", "branch_key").agg(F.min("first").alias("a"), F.max("past").alias("b"))
+    sums = lines.groupBy("product_key", "branch_key").agg(F.sum("units").alias("n"))
+    assert all(r.a == 0 and r.b == r.n for r in ends.join(sums, ["product_key", "branch_key"]).collect())
