@@ -294,7 +294,9 @@ def load_sales(feed: DataFrame, wh: Warehouse, load_id: str | None = None) -> Re
         raise RuntimeError("load purchases first: products and branches come from purchase lines")
     facts = _checked(feed, SALES_FIELD_WIDTHS, SALES_NUMBER_FIELDS)
     load_id = load_id or facts["contents"]
-    lines = stage_lines(wh, clean_sales_lines(feed, check=False), f"_sales_staging/{load_id}")
+    # Products and branches are known from purchases, so what sales lines say about them is not stored.
+    described = [a for source in member_sources("product", "branch") for a in source.attributes]
+    lines = stage_lines(wh, clean_sales_lines(feed, check=False).drop("fecha", *described), f"_sales_staging/{load_id}")
     product = wh.read("product", PRODUCT_SCHEMA)
     try:
         keyed = lookup_strict(lines, product, {"cod_producto": "cod_producto"}, "product_key")

@@ -129,6 +129,14 @@ def test_attributes_are_fetched_without_moving_all_rows(spark, warehouse, monkey
     assert {(r.cod_cliente, r.customer_key, r.nombre_cliente) for r in retail.table(warehouse, "customer").collect()} == {(f"c{i}", i + 1, f"name {i}") for i in range(5)}
 
 
+def test_staged_sales_lines_leave_out_what_purchases_describe(spark, data_dir):
+    wh = jobs.fresh_warehouse(spark, "staged-sales")
+    jobs.load_retail(spark, f"{data_dir}/sf0.001", wh)
+    staged = spark.read.parquet(wh.path("_sales_staging/*")).columns
+    assert {"cod_producto", "cod_sucursal", "nombre_cliente", "nombre_vendedor"} <= set(staged)
+    assert not {"fecha", "nombre_producto", "marca_producto", "categoria", "nombre_sucursal", "region", "departamento"} & set(staged)
+
+
 def test_margins_sum_units_per_year_first(spark, data_dir):
     wh = jobs.retail_warehouse(spark, f"{data_dir}/sf0.001")
     lines = retail.purchases(wh)
