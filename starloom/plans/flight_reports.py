@@ -246,15 +246,13 @@ def dashboard_refresh(wh: Warehouse, slicers: Sequence[str] = DASHBOARD_SLICERS)
         return F.struct(F.lit(name).alias("slicer"), value.cast("string").alias("slicer_value"))
 
     choices = F.array(choice("none", F.lit(None)), *[choice(s, F.col(s)) for s in slicers])
-    charted = {"_month": _month_text(), "_airline": F.col("airline_name"), "_gender": F.col("passenger_gender")}
-    rows = ticket_attributes(wh).select(
-        "ticket_price_usd_est", "delay_min", "status", *[c.alias(n) for n, c in charted.items()], F.inline(choices)
-    )
+    charted = ["booking_year", "booking_month", "airline_name", "passenger_gender"]
+    rows = ticket_attributes(wh).select("ticket_price_usd_est", "delay_min", "status", *charted, F.inline(choices))
     fine = rows.groupBy("slicer", "slicer_value", *charted).agg(*_card_sums())
     charts = F.array(*[
         F.struct(F.lit(chart).alias("chart"), item.cast("string").alias("item"))
         for chart, item in (
-            ("card", F.lit(None)), ("month", F.col("_month")), ("airline", F.col("_airline")), ("gender", F.col("_gender")),
+            ("card", F.lit(None)), ("month", _month_text()), ("airline", F.col("airline_name")), ("gender", F.col("passenger_gender")),
         )
     ])
     parts = ("tickets", "revenue_usd", "delay_min_total", "delays", "cancelled")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import extend_dimensions
+from starloom.plans import flight_reports as fr
 from starloom.plans import flights, jobs, margins, retail
 from starloom.plans.retail_reports import bought_vs_sold
 from starloom.sources.feeds import FeedFormatError, read_named_feed
@@ -146,3 +147,8 @@ def test_margins_sum_units_per_year_first(spark, data_dir):
     ends = placed.groupBy("product_key", "branch_key").agg(F.min("first").alias("a"), F.max("past").alias("b"))
     sums = lines.groupBy("product_key", "branch_key").agg(F.sum("units").alias("n"))
     assert all(r.a == 0 and r.b == r.n for r in ends.join(sums, ["product_key", "branch_key"]).collect())
+
+
+def test_months_are_spelled_out_after_tickets_are_summed(spark, data_dir):
+    plan = fr.dashboard_refresh(jobs.flight_warehouse(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "format_string" in plan and "format_string" not in plan[plan.rindex("Aggregate ["):]
