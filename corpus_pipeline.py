@@ -35,9 +35,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows are told apart by a number of their own, as ids can be missing or repeated; documents without text all stay.
     """
-    rows = written(_rows(docs, "doc_id", "text").withColumn("number", F.monotonically_increasing_id()), "rows")
+    rows = written(_rows(docs, "doc_id").withColumn("number", F.monotonically_increasing_id()), "rows")
     with passing_tables(spark) as lasting:
-        groups = near_duplicates.group_documents(rows.select("number", "text"), "number")
+        groups = near_duplicates.group_documents(rows.select("number", "row.text"), "number")
         named = groups.join(rows.select("number", "doc_id"), "number")
         first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))
         kept = named.groupBy("component_id").agg(first.alias("first")).select("first.number")

@@ -136,3 +136,19 @@ def test_grouping_leaves_no_tables_of_pairs_behind(spark):
     found = {r.doc_id: r.component_id for r in near_duplicates.group_documents(docs).collect()}
     assert found == {1: 1, 2: 1, 3: 3}
     assert sorted(p.name.split("-")[1] for p in set(folder.iterdir()) - before) == ["groups", "members", "texts"]
+
+
+def test_texts_are_stored_once_while_near_copies_are_found(spark, tmp_path):
+    from pathlib import Path
+
+    from starloom.session import checkpoint_root
+
+    size = lambda folder: sum(p.stat().st_size for p in folder.rglob("*.parquet"))
+    rng = random.Random(12)
+    rows = [(i, _prose(rng, 3000)) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    docs.write.option("compression", "zstd").parquet(str(tmp_path / "docs"))
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    assert corpus_pipeline.drop_near_copies(spark, spark.read.parquet(str(tmp_path / "docs")), "").count() == 40
+    assert sum(map(size, set(folder.iterdir()) - before)) < 1.5 * size(tmp_path / "docs")
